@@ -80,7 +80,12 @@ def active_bookings(bookings: DataFrame) -> DataFrame:
     return bookings.filter(F.coalesce(F.col("active_flag"), F.lit(False)))
 
 
-def in_allowed_prisons(bookings: DataFrame, allowed: Sequence[str]) -> DataFrame:
+def in_allowed_prisons(bookings: DataFrame, allowed: Sequence[str] | DataFrame) -> DataFrame:
+    """Bookings at an allowed prison. ``allowed`` is a list of codes (empty
+    passes everything) or a table of codes in ``agency_id`` (semi-joined, so
+    a long list never goes through the driver)."""
+    if isinstance(allowed, DataFrame):
+        return bookings.join(allowed.select("agency_id").distinct(), "agency_id", "left_semi")
     return bookings.filter(allowed_prison(F.col("agency_id"), allowed))
 
 
@@ -212,3 +217,49 @@ def admit(messages: DataFrame, bookings: DataFrame, sentence_details: DataFrame,
     ]
     admitted = status.select(*keep).unionByName(changes.select(*keep)).filter("admitted")
     return enqueue(admitted, policy)
+
+
+ADMITTED = "admitted"
+DROPPED = "dropped"
+STILL_DEAD = "still_dead"
+PURGED = "purged"
+
+
+def replay_dead_letters(dead: DataFrame, bookings: DataFrame, sentence_details: DataFrame,
+                        identifiers: DataFrame, purge: bool = False,
+                        policy: Policy = Policy()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Feed dead letters (delivery_id, received_at, reason, raw) back through
+    admission, or purge them.
+
+    Returns (one outcome per letter: admitted / dropped / still_dead /
+    purged, with the message id of admitted letters; the new ledger rows; the
+    letters that are still dead, with their new reason).
+    """
+    from custodylink.sources.envelopes import decode_envelopes, decoded_messages
+
+    letters = dead.select("delivery_id", "received_at", F.col("raw").alias("body"))
+    if purge:
+        outcomes = letters.select(
+            "delivery_id", "received_at", F.lit(PURGED).alias("outcome"), F.lit(None).cast("string").alias("message_id")
+        )
+        nothing = decoded_messages(decode_envelopes(letters.limit(0)))
+        return outcomes, admit(nothing, bookings, sentence_details, identifiers, policy), dead.limit(0)
+    decoded = decode_envelopes(letters)
+    still_dead = quarantine_events(decoded, bookings, sentence_details)
+    ledger_rows = admit(decoded_messages(decoded), bookings, sentence_details, identifiers, policy)
+    admitted_ids = ledger_rows.select(F.col("id").alias("message_id"), F.lit(True).alias("_admitted"))
+    judged = lookup(
+        lookup(decoded.select("delivery_id", "received_at", "message_id"), admitted_ids, ["message_id"], "_in_ledger"),
+        still_dead.select("delivery_id", "received_at", F.lit(True).alias("_dead_again")),
+        ["delivery_id", "received_at"], "_still_dead",
+    )
+    outcome = (
+        F.when(F.col("_still_dead"), F.lit(STILL_DEAD))
+        .when(F.col("_in_ledger"), F.lit(ADMITTED))
+        .otherwise(F.lit(DROPPED))
+    )
+    outcomes = judged.select(
+        "delivery_id", "received_at", outcome.alias("outcome"),
+        F.when(F.col("_in_ledger") & ~F.col("_still_dead"), F.col("message_id")).alias("message_id"),
+    )
+    return outcomes, ledger_rows, still_dead

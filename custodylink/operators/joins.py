@@ -1,17 +1,15 @@
 """Keyed lookups that keep every row and flag misses.
 
 A lookup never drops the looked-up row: a miss is a flag, not an inner-join
-loss. Rows whose key is null cannot match anything, so they bypass the join
-instead of hashing into one shuffle partition (at scale a null key behaves like
-one very hot key). Spark picks a broadcast only when its size estimate of the
-lookup side is under the broadcast threshold, and a sort-merge join beyond it;
-adaptive execution splits the partition of a hot booking.
+loss. Spark picks a broadcast only when its size estimate of the lookup side
+is under the broadcast threshold, and a sort-merge join beyond it. A hot key
+on the preserved side (the busiest booking, or null keys, which cannot match)
+is split into several tasks by adaptive execution's skew-join handling, which
+supports the preserved side of a left outer join.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +20,4 @@ def lookup(df: DataFrame, table: DataFrame, keys: list[str], found: str) -> Data
     The columns of ``table`` other than the keys must not clash with ``df``.
     """
     marked = table.withColumn(found, F.lit(True))
-    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    keyed = df.filter(has_key).join(marked, keys, "left")
-    unkeyed = df.filter(~has_key)
-    for field in marked.schema.fields:
-        if field.name not in keys:
-            unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(unkeyed).withColumn(found, F.coalesce(F.col(found), F.lit(False)))
+    return df.join(marked, keys, "left").withColumn(found, F.coalesce(F.col(found), F.lit(False)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from custodylink.functions.columns import blank_to_null, join_sorted
 from custodylink.operators.admission import allowed_prison
 from custodylink.operators.joins import lookup
+from custodylink.session import materialize
 from custodylink.policy import (
     ALL_SUPPLIED,
     ALL_SUPPLIED_ALIAS,
@@ -266,7 +267,7 @@ def linkage_statistics(bookings: DataFrame, prisoners: DataFrame, cases: DataFra
     """
     scope = bookings if only_bookings is None else bookings.join(only_bookings, "booking_id", "left_semi")
     requests = match_requests(scope.filter(F.coalesce(F.col("active_flag"), F.lit(False))), prisoners).filter("found")
-    candidates = match_candidates(requests, cases)
+    candidates = materialize(match_candidates(requests, cases))
     dates = latest_primary_sentence(terms)
     confirmed = sentence_date_matches(candidates, dates, custodial_sentence_dates(convictions), policy.tolerance_days)
     stats = match_statistics(candidates, confirmed)

@@ -8,7 +8,7 @@ for the probation service's own and are kept replaceable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodylink.operators.joins import lookup
@@ -24,7 +24,8 @@ CONFLICT = "CONFLICT"
 
 def winning_links(links: DataFrame, prefer: list[str]) -> DataFrame:
     """One link per CRN: the one with the greatest ``prefer`` columns."""
-    best = F.max(F.struct(*prefer, "offender_no", "booking_id")).alias("_best")
+    keys = [F.col(c).alias(f"_p{i}") for i, c in enumerate(prefer)]
+    best = F.max(F.struct(*keys, "offender_no", "booking_id")).alias("_best")
     return links.groupBy("crn").agg(best).select(
         "crn",
         F.col("_best.offender_no").alias("offender_no"),
@@ -107,50 +108,48 @@ def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: D
     return updated, results
 
 
-def replace_offender_numbers(cases: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def replace_offender_numbers(cases: DataFrame, pairs: DataFrame,
+                             claim: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Re-key every case holding a former offender number to the current one.
 
-    ``pairs`` is (booking_id, old_offender_no, new_offender_no). When several
-    bookings claim one old number, the largest booking_id wins and the others
-    are NOT_FOUND. For a winning pair: no case holding the old number is
-    NOT_FOUND, a case already holding the new one makes every holder a
-    CONFLICT, otherwise each holder is UPDATED. Judged on the table as read,
-    one hop per pass.
+    ``pairs`` holds ``old_offender_no``, ``new_offender_no`` and ``booking_id``
+    (and any further columns, such as a message ``id``). When several pairs
+    claim one old number, the pair with the smallest ``claim`` wins (by
+    default the largest booking_id) and the others are NOT_FOUND. For a
+    winning pair: no case holding the old number is NOT_FOUND, a case already
+    holding the new one makes every holder a CONFLICT, otherwise each holder
+    is UPDATED. Judged on the table as read, one hop per pass.
 
-    Returns (cases with ``changed``, one result per pair, one result per case).
+    Returns (cases with ``changed``, one result per pair, one result per
+    case: pair columns plus ``crn`` and ``result``).
     """
-    winners = pairs.groupBy("old_offender_no").agg(
-        F.max(F.struct("booking_id", "new_offender_no")).alias("_w")
-    ).select("old_offender_no", F.col("_w.booking_id").alias("booking_id"), F.col("_w.new_offender_no").alias("new_offender_no"))
-    losers = pairs.join(winners.select("old_offender_no", "booking_id"), ["old_offender_no", "booking_id"], "left_anti")
-
-    holders = cases.filter(F.col("noms_number").isNotNull()).groupBy(
-        F.col("noms_number").alias("old_offender_no")
-    ).agg(F.count(F.lit(1)).alias("_holders"))
-    taken = cases.filter(F.col("noms_number").isNotNull()).select(
-        F.col("noms_number").alias("new_offender_no")
-    ).distinct()
+    claim = claim if claim is not None else -F.col("booking_id")
+    payload = [c for c in pairs.columns if c != "old_offender_no"]
+    winners = pairs.withColumn("_claim", claim).groupBy("old_offender_no").agg(
+        F.min(F.struct("_claim", *payload)).alias("_w")
+    ).select("old_offender_no", *[F.col(f"_w.{c}").alias(c) for c in payload])
+    losers = pairs.join(winners, ["old_offender_no", *payload], "left_anti")
+
+    held = cases.filter(F.col("noms_number").isNotNull())
+    holders = held.groupBy(F.col("noms_number").alias("old_offender_no")).agg(F.count(F.lit(1)).alias("_holders"))
+    taken = held.select(F.col("noms_number").alias("new_offender_no")).distinct()
     judged = lookup(lookup(winners, holders, ["old_offender_no"], "_held"), taken, ["new_offender_no"], "_taken")
     pair_result = (
         F.when(~F.col("_held"), F.lit(NOT_FOUND)).when(F.col("_taken"), F.lit(CONFLICT)).otherwise(F.lit(UPDATED))
     )
-    pair_results = judged.select(
-        "booking_id", "old_offender_no", "new_offender_no", pair_result.alias("result")
-    ).unionByName(
-        losers.select("booking_id", "old_offender_no", "new_offender_no", F.lit(NOT_FOUND).alias("result"))
+    pair_results = judged.select("old_offender_no", *payload, pair_result.alias("result")).unionByName(
+        losers.select("old_offender_no", *payload, F.lit(NOT_FOUND).alias("result"))
     )
-    per_case = (
-        cases.filter(F.col("noms_number").isNotNull())
-        .select("crn", F.col("noms_number").alias("old_offender_no"))
-        .join(pair_results.filter(F.col("result") != NOT_FOUND), "old_offender_no")
+    per_case = held.select("crn", F.col("noms_number").alias("old_offender_no")).join(
+        pair_results.filter(F.col("result") != NOT_FOUND), "old_offender_no"
     )
-    case_results = per_case.select("crn", "booking_id", "old_offender_no", "new_offender_no", "result").unionByName(
-        pair_results.filter(F.col("result") == NOT_FOUND).select(
-            F.lit(None).cast("string").alias("crn"), "booking_id", "old_offender_no", "new_offender_no", "result"
-        )
+    case_results = per_case.unionByName(
+        pair_results.filter(F.col("result") == NOT_FOUND).withColumn("crn", F.lit(None).cast("string"))
     )
     rekeys = per_case.filter(F.col("result") == UPDATED).select(
-        "crn", F.col("new_offender_no").alias("_new"), F.col("old_offender_no").alias("previous_offender_no"),
+        "crn",
+        F.col("new_offender_no").alias("_new"),
+        F.col("old_offender_no").alias("previous_offender_no"),
         F.col("booking_id").alias("rekey_booking_id"),
     )
     updated = lookup(cases, rekeys, ["crn"], "changed").withColumn(

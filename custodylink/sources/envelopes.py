@@ -54,15 +54,18 @@ def _integer(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
-def decode_envelopes(raw: DataFrame) -> DataFrame:
-    """One row per distinct (delivery_id, received_at, body), decoded.
+def decode_envelopes(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per distinct (delivery_id, received_at, body), decoded; with
+    ``distinct=False`` one row per delivery row, exact repeats included.
 
     ``ok`` is false when the body or its Message is not a JSON object; every
     decoded column is then null. An absent status sequence reads as 0. The
     raw ``body`` and the payload's ``event_datetime`` are kept for callers
     that quarantine or time the deliveries.
     """
-    deliveries = raw.select("delivery_id", "received_at", "body").dropDuplicates()
+    deliveries = raw.select("delivery_id", "received_at", "body")
+    if distinct:
+        deliveries = deliveries.dropDuplicates()
     env = F.from_json("body", ENVELOPE_SCHEMA, _JSON_OPTIONS)
     staged = deliveries.withColumn("_env", env).withColumn(
         "_msg", F.from_json(F.col("_env.Message"), PAYLOAD_SCHEMA, _JSON_OPTIONS)

@@ -1,0 +1,55 @@
+"""Idempotent per-micro-batch folders for ``foreachBatch`` sinks.
+
+Each micro-batch writes one new folder named by its batch id. A batch that is
+replayed after a restart finds its committed folder (it carries Spark's
+``_SUCCESS`` marker) and writes nothing, so outputs are exactly-once without
+deleting anything. Readers take one committed folder per batch id and ignore
+folders of attempts that never committed.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "batch-"
+
+
+def _fs_glob(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    statuses = path.getFileSystem(conf).globStatus(path) or []
+    return sorted(str(s.getPath().getParent().toString()) for s in statuses)
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> the first committed folder written for it."""
+    found: dict[int, str] = {}
+    for folder in _fs_glob(spark, f"{root.rstrip('/')}/{_PREFIX}*/_SUCCESS"):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        batch_id = int(name[len(_PREFIX):].split("-", 1)[0])
+        found.setdefault(batch_id, folder)
+    return found
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+    """Write one micro-batch's rows unless that batch already committed.
+
+    Returns True when the rows were written now.
+    """
+    if batch_id in committed_batches(df.sparkSession, root):
+        return False
+    target = f"{root.rstrip('/')}/{_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """All committed batches (only those with a smaller id when ``before`` is
+    given) as one DataFrame; empty with ``schema`` when there are none."""
+    folders = [f for b, f in sorted(committed_batches(spark, root).items()) if before is None or b < before]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
