@@ -9,10 +9,10 @@ conviction updates, outbound events and audit rows are all projections of
 it.
 
 Matching is done once per distinct booking and joined back to the ledger
-rows, so a booking with many pending rows is matched once. Writes that the
-reference makes one message at a time happen here in phases over the whole
-pass: links first, then booking numbers on the linked cases, then
-re-keying.
+rows, so a booking with many pending rows is matched once. Writes happen
+in phases over the whole pass: links first, then booking numbers on the
+linked cases, then re-keying; each phase sees the table the previous one
+produced.
 """
 
 from __future__ import annotations
