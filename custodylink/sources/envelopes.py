@@ -102,7 +102,7 @@ def decoded_messages(decoded: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct(
         "received_at", "delivery_id", "event_type", "booking_id",
-        "status_seq", "movement_seq", "payload", "body",
+        "status_seq", "movement_seq", "payload",
     )).alias("_first")
     return (
         decoded.filter("ok")
@@ -117,6 +117,5 @@ def decoded_messages(decoded: DataFrame) -> DataFrame:
             F.col("_first.status_seq").alias("status_seq"),
             F.col("_first.movement_seq").alias("movement_seq"),
             F.col("_first.payload").alias("payload"),
-            F.col("_first.body").alias("body"),
         )
     )

@@ -30,12 +30,12 @@ def _norm(value):
         return round(value, 6)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat(sep=" ")
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return _norm(tuple(value))
     return value
 
 
