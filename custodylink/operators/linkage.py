@@ -12,7 +12,7 @@ specified; they are kept in one place so they can be replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodylink.functions.columns import blank_to_null, join_sorted
@@ -147,8 +147,11 @@ def match_candidates(requests: DataFrame, cases: DataFrame) -> DataFrame:
         by_number.unionByName(by_pnc).unionByName(by_cro)
         .groupBy("booking_id", "crn").agg(F.min("tier").alias("tier"))
     )
-    best = Window.partitionBy("booking_id")
-    winners = pairs.withColumn("_best", F.min("tier").over(best)).filter(F.col("tier") == F.col("_best"))
+    # Best tier per request as an aggregate joined back (a join that adaptive
+    # execution can split), not a window that would hold a request's every
+    # candidate in one task.
+    best = pairs.groupBy("booking_id").agg(F.min("tier").alias("_best"))
+    winners = pairs.join(best, "booking_id").filter(F.col("tier") == F.col("_best"))
     label = F.element_at(F.array(*[F.lit(t) for t in TIERS]), F.col("tier"))
     found = winners.select("booking_id", label.alias("matched_by"), "crn")
     nothing = requests.select("booking_id").join(pairs.select("booking_id"), "booking_id", "left_anti").select(
