@@ -127,3 +127,47 @@ class Tables:
 
     def convictions(self) -> DataFrame:
         return self.read("convictions")
+
+
+# Timestamp layouts of exported ledger items: ISO local date-times, where a
+# zero seconds field may be left out ("2020-12-09T15:15").
+_LEDGER_TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mm")
+
+
+def _export_time(column: str):
+    text = F.col(column)
+    parsed = [F.try_to_timestamp(F.substring(text, 1, 26), F.lit(fmt)) for fmt in _LEDGER_TIME_FORMATS]
+    return F.coalesce(text.try_cast("timestamp_ntz"), *[p.cast("timestamp_ntz") for p in parsed])
+
+
+def read_ledger_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read exported ledger items (JSON lines, camelCase attributes, times as
+    ISO text) into typed ledger rows. Only the entity's own default is
+    applied: ``reportable`` is true when absent."""
+    text_schema = (
+        "id STRING, bookingId BIGINT, retryCount INT, createdDate STRING, deleteBy BIGINT, eventType STRING, "
+        "message STRING, processedDate STRING, reportable BOOLEAN, offenderNo STRING, bookingNo STRING, "
+        "locationId STRING, locationDescription STRING, recall BOOLEAN, legalStatus STRING, status STRING, "
+        "matchingCrns STRING"
+    )
+    raw = spark.read.schema(text_schema).json(path)
+    rows = raw.select(
+        "id",
+        F.col("bookingId").alias("booking_id"),
+        F.col("retryCount").alias("retry_count"),
+        _export_time("createdDate").alias("created_date"),
+        F.col("deleteBy").alias("delete_by"),
+        F.col("eventType").alias("event_type"),
+        "message",
+        _export_time("processedDate").alias("processed_date"),
+        F.coalesce(F.col("reportable"), F.lit(True)).alias("reportable"),
+        F.col("offenderNo").alias("offender_no"),
+        F.col("bookingNo").alias("booking_no"),
+        F.col("locationId").alias("location_id"),
+        F.col("locationDescription").alias("location_description"),
+        "recall",
+        F.col("legalStatus").alias("legal_status"),
+        "status",
+        F.col("matchingCrns").alias("matching_crns"),
+    )
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in table_schema(spark, "ledger").fields])

@@ -110,3 +110,24 @@ def test_first_pass_records_outcomes_links_and_rekeys(spark):
         ("probation-case.prison-identifier.updated", "C20"): {"bookingNumber": "B20", "previousNomsNumber": "OLD20"},
     }
     assert out["attempts"].filter(F.col("status") == "ERROR").count() == 3
+
+
+def test_audit_events_name_each_outcome(spark):
+    from custodylink.operators import audit
+
+    refs, ledger = build(spark)
+    policy = Policy(allowed=("MDI",), hold_back=timedelta(minutes=60))
+    decisions = process_status_changes(ledger, refs, AS_OF, policy)["decisions"]
+    events = audit.audit_events(decisions, refs.sentence_details).collect()
+    names = {}
+    for e in events:
+        names.setdefault(e["id"], []).append(e["name"])
+    assert names["r11"] == ["P2PImprisonmentStatusNotSequenceZero"]
+    assert set(names["r10"]) == {"P2POffenderMatch", "P2POffenderNumberSet", "P2PImprisonmentStatusUpdated"}
+    assert set(names["r4"]) == {"P2POffenderMatch", "P2POffenderNoMatch"}
+    assert set(names["r6"]) == {"P2POffenderMatch", "P2POffenderTooManyMatches"}
+    assert "r14" not in names
+    updated = [e for e in events if e["id"] == "r10" and e["name"] == "P2PImprisonmentStatusUpdated"][0]
+    assert updated["attributes"]["releaseDate"] == "not present" and updated["attributes"]["sentenceStartDate"] == "2020-01-30"
+    summary = audit.successful_match_count(spark.createDataFrame(events)).first()
+    assert summary["successful"] == summary["matches"] - summary["no_matches"] - summary["too_many_matches"]
