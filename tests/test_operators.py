@@ -109,6 +109,7 @@ def cases_frame(spark, rows):
 
 
 def test_candidates_take_the_best_tier_and_confirm_by_date(spark):
+    # Made-up people and cases for the test.
     requests = spark.createDataFrame(
         [(1, "ann", "SMITH ", date(1980, 1, 1), "A1", "P1", None), (2, "Bob", "Jones", date(1970, 5, 5), "B2", "P2", None),
          (3, "Cy", "Lee", None, "C3", None, None)],
@@ -247,6 +248,7 @@ def test_age_histogram_counts_whole_days(spark):
 
 
 def test_replace_offender_numbers_results(spark):
+    # Made-up cases and numbers for the test.
     cases = cases_frame(spark, [
         dict(crn="C1", noms_number="OLD1"), dict(crn="C2", noms_number="OLD1"),
         dict(crn="C3", noms_number="OLD2"), dict(crn="C4", noms_number="NEW2"),
@@ -263,6 +265,7 @@ def test_replace_offender_numbers_results(spark):
 
 
 def test_assign_booking_numbers_outcomes(spark):
+    # Made-up cases and convictions for the test.
     cases = cases_frame(spark, [dict(crn="C1", noms_number="A1"), dict(crn="C2", noms_number="A2"), dict(crn="C3", noms_number="A3")])
     custody = "STRUCT<institution: STRUCT<description: STRING>, booking_number: STRING>"
     convictions = spark.createDataFrame(
@@ -286,6 +289,7 @@ def test_assign_booking_numbers_outcomes(spark):
 
 
 def test_report_csv_layout(spark, tmp_path):
+    # Made-up ledger rows for the test.
     rows = ledger_rows(spark, [
         dict(booking_id=98, created_date=datetime(2020, 12, 9, 15, 15, 50), delete_by=1608390950),
         dict(booking_id=99, created_date=datetime(2020, 12, 9, 15, 15, 50), delete_by=1608390950, booking_no="12345V",
