@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodylink.functions.columns import from_epoch_seconds, ntz
+from custodylink.functions.columns import epoch_seconds, from_epoch_seconds, ntz
 from custodylink.functions.ranking import sequence_rank
 from custodylink.policy import (
     FAILURE_CATEGORIES,
@@ -109,6 +109,38 @@ def summary_json(summary: DataFrame) -> DataFrame:
     return summary.select(F.to_json(document).alias("json"))
 
 
+def summary_by_prison(ledger: DataFrame, as_of: datetime, sla_days: int = 7) -> DataFrame:
+    """The match summary's counters per prison (``location_id``; null is its
+    own group): one grouped aggregation, so prisons are counted in parallel."""
+    rows = _status_rows(ledger, None, None, None)
+    finished, waiting, exceeded = _buckets(as_of, sla_days)
+    status = F.col("status")
+    rejected = status.eqNullSafe(NO_LONGER_VALID)
+    counters = [
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(finished & ~rejected).alias("completed_success"),
+        F.count_if(finished & rejected).alias("completed_rejected"),
+        F.count_if(waiting).alias("waiting_total"),
+        F.count_if(exceeded).alias("exceeded_total"),
+        F.min(F.when(~finished, F.col("created_date"))).alias("oldest_unfinished"),
+    ]
+    return rows.groupBy("location_id").agg(*counters)
+
+
+def expiring_unfinished(ledger: DataFrame, as_of: datetime, within_days: int = 7) -> DataFrame:
+    """Unfinished rows that will expire (and so be removed unprocessed) within
+    ``within_days`` after ``as_of``, per prison, event type and state."""
+    start = epoch_seconds(ntz(as_of))
+    end = epoch_seconds(ntz(as_of + timedelta(days=within_days)))
+    soon = ledger.filter(
+        F.col("processed_date").isNull() & (F.col("delete_by") >= start) & (F.col("delete_by") < end)
+    )
+    return soon.groupBy("location_id", "event_type", "status").agg(
+        F.count(F.lit(1)).alias("n"),
+        from_epoch_seconds(F.min("delete_by")).alias("first_expiry"),
+    )
+
+
 def sla_breakdown(ledger: DataFrame, as_of: datetime, sla_days: int = 7) -> DataFrame:
     """(bucket, category, n) over status-change rows, only where n > 0."""
     finished, waiting, exceeded = _buckets(as_of, sla_days)

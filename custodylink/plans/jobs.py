@@ -363,6 +363,14 @@ def processed_report_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def summary_by_prison_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.summary_by_prison(Tables(spark, folder).ledger(), TICK)
+
+
+def expiring_unfinished_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.expiring_unfinished(Tables(spark, folder).ledger(), TICK)
+
+
 def backlog_by_prison_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.backlog_by_prison(Tables(spark, folder).ledger())
 
