@@ -43,8 +43,9 @@ INSPECTED_BOOKING = 1000000
 LIVE = Policy(hold_back=LIVE_HOLD_BACK)
 
 
-def _messages(t: Tables) -> DataFrame:
-    return decoded_messages(decode_envelopes(t.envelopes()))
+def messages_of(t: Tables) -> DataFrame:
+    """One row per distinct message id of the folder's decodable envelopes."""
+    return decodedmessages_of(decode_envelopes(t.envelopes()))
 
 
 # Admission ---------------------------------------------------------------
@@ -54,11 +55,11 @@ def decode_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    return admission.route_events(_messages(Tables(spark, folder)))
+    return admission.route_events(messages_of(Tables(spark, folder)))
 
 
 def significant_changes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return admission.significant_changes(_messages(Tables(spark, folder)))
+    return admission.significant_changes(messages_of(Tables(spark, folder)))
 
 
 def active_bookings_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +76,12 @@ def in_allowed_prisons_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_status_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return admission.validate_status_changes(_messages(t), t.bookings(), t.sentence_details())
+    return admission.validate_status_changes(messages_of(t), t.bookings(), t.sentence_details())
 
 
 def validate_booking_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return admission.validate_booking_changes(_messages(t), t.bookings(), t.booking_identifiers())
+    return admission.validate_booking_changes(messages_of(t), t.bookings(), t.booking_identifiers())
 
 
 def with_booking_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,12 +101,12 @@ def merged_identifiers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_movement_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return lookups.with_movement(_messages(t), t.movements())
+    return lookups.with_movement(messages_of(t), t.movements())
 
 
 def admit_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    admitted = admission.admit(_messages(t), t.bookings(), t.sentence_details(), t.booking_identifiers())
+    admitted = admission.admit(messages_of(t), t.bookings(), t.sentence_details(), t.booking_identifiers())
     return admitted.select(*admission.ADMITTED_COLUMNS)
 
 
@@ -163,7 +164,7 @@ def processing_order_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def superseded_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     pending = _review_pending(Tables(spark, folder))
-    superseded = coalesce.superseded_messages(pending, coalesce.coalesce_latest(pending))
+    superseded = coalesce.supersededmessages_of(pending, coalesce.coalesce_latest(pending))
     return superseded.select("id", "booking_id", "event_type", "retry_count")
 
 
@@ -172,7 +173,7 @@ def retry_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_messages_job(spark: SparkSession, folder: str) -> DataFrame:
-    found = ledger.find_messages(
+    found = ledger.findmessages_of(
         Tables(spark, folder).ledger(), booking_id=INSPECTED_BOOKING, event_type=STATUS, processed=False
     )
     return found.select("id", "booking_id", "event_type", "retry_count", "status")
@@ -436,7 +437,7 @@ def envelope_to_report_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     refs = processing.Refs.read(t)
     current = t.ledger()
-    admitted = admission.admit(_messages(t), refs.bookings, refs.sentence_details, refs.booking_identifiers)
+    admitted = admission.admit(messages_of(t), refs.bookings, refs.sentence_details, refs.booking_identifiers)
     fresh = admitted.join(current.select("id"), "id", "left_anti").select(*current.columns)
     checkpoint_root(spark)
     # Each pass reads the ledger the previous one wrote; materialising it in

@@ -323,3 +323,26 @@ def test_ledger_export_accepts_times_without_seconds(spark, tmp_path):
     assert rows["a"]["created_date"] == datetime(2020, 12, 9, 15, 15) and rows["a"]["reportable"] is True
     assert rows["b"]["created_date"] == datetime(2020, 12, 9, 15, 15, 50, 123000)
     assert rows["b"]["processed_date"] == datetime(2020, 12, 10, 1, 2, 3) and rows["b"]["reportable"] is False
+
+
+def test_new_event_supersedes_a_retrying_row_of_its_type(spark):
+    built = ledger_rows(spark, [
+        dict(event_type=STATUS, created_date=AS_OF - timedelta(days=3), retry_count=7),
+        dict(event_type=STATUS, created_date=AS_OF - timedelta(minutes=30), retry_count=0),
+    ])
+    due = coalesce.due_bookings(coalesce.due_first_attempts(built, AS_OF, timedelta(minutes=10)))
+    pending = coalesce.pending_for_due_bookings(built, due)
+    survivors = coalesce.coalesce_latest(pending)
+    assert [r["id"] for r in survivors.collect()] == ["id001"]
+    assert [r["id"] for r in coalesce.superseded_messages(pending, survivors).collect()] == ["id000"]
+
+
+def test_buckets_add_up_to_the_total(spark, sf001):
+    from custodylink.sources.tables import Tables
+
+    summary = reports.match_summary(Tables(spark, sf001).ledger(), AS_OF).first()
+    assert summary["completed_total"] + summary["waiting_total"] + summary["exceeded_total"] == summary["total"]
+    assert summary["completed_success"] + summary["completed_rejected"] == summary["completed_total"]
+    assert summary["waiting_new"] + summary["waiting_retry"] == summary["waiting_total"]
+    breakdown = reports.sla_breakdown(Tables(spark, sf001).ledger(), AS_OF).agg(F.sum("n")).first()[0]
+    assert breakdown == summary["total"]
