@@ -208,14 +208,27 @@ def enqueue(admitted: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def admit(messages: DataFrame, bookings: DataFrame, sentence_details: DataFrame,
           identifiers: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Validate status and booking-number messages and enqueue the admitted ones
-    as full ledger rows. Every other type is dropped."""
-    status = status_verdicts(messages, bookings, sentence_details, policy.allowed)
-    changes = booking_verdicts(messages, bookings, identifiers, policy.allowed)
-    keep = [
-        "message_id", "booking_id", "created_date", "event_type", "payload", "admitted",
-        "agency_id", "offender_no", "booking_no", "location_description", "recall", "legal_status",
-    ]
-    admitted = status.select(*keep).unionByName(changes.select(*keep)).filter("admitted")
+    as full ledger rows. Every other type is dropped.
+
+    Both types are judged in one pass over the messages (one lookup of each
+    table), with the same rules as ``validate_status_changes`` and
+    ``validate_booking_changes``.
+    """
+    handled = messages.filter(F.col("event_type").isin(STATUS, BOOKING))
+    judged = lookup(handled, _booking_snapshot(bookings), ["booking_id"], "_booking_found")
+    judged = lookup(judged, sentence_details.select("booking_id", "sentence_start_date"), ["booking_id"], "_detail_found")
+    judged = lookup(judged, merged_bookings(identifiers), ["booking_id"], "_has_merged")
+    is_status = F.col("event_type") == STATUS
+    status_ok = (
+        F.col("status_seq").eqNullSafe(0)
+        & F.col("_booking_found") & F.col("_detail_found")
+        & F.col("sentence_start_date").isNotNull()
+        & F.coalesce(F.col("active_flag"), F.lit(False))
+    )
+    booking_ok = F.col("_booking_found") & F.col("_has_merged")
+    admitted = judged.filter(
+        F.when(is_status, status_ok).otherwise(booking_ok) & allowed_prison(F.col("agency_id"), policy.allowed)
+    )
     return enqueue(admitted, policy)
 
 
