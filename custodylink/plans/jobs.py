@@ -44,8 +44,13 @@ LIVE = Policy(hold_back=LIVE_HOLD_BACK)
 
 
 def messages_of(t: Tables) -> DataFrame:
-    """One row per distinct message id of the folder's decodable envelopes."""
-    return decoded_messages(decode_envelopes(t.envelopes()))
+    """One row per distinct message id of the folder's decodable envelopes.
+
+    Exact repeats of a delivery cannot change a message (it is taken from its
+    earliest delivery), so the envelopes are not de-duplicated first: the
+    per-message aggregation is the only shuffle.
+    """
+    return decoded_messages(decode_envelopes(t.envelopes(), distinct=False))
 
 
 # Admission ---------------------------------------------------------------
