@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from custodylink.functions.columns import blank_to_null, join_sorted
 from custodylink.operators.admission import allowed_prison
-from custodylink.operators.joins import lookup
+from custodylink.operators.joins import band_join, lookup
 from custodylink.session import materialize
 from custodylink.policy import (
     ALL_SUPPLIED,
@@ -178,8 +178,8 @@ def sentence_date_matches(candidates: DataFrame, booking_dates: DataFrame, custo
     """Candidates confirmed by a custodial sentence within the tolerance, inclusive.
 
     ``booking_dates`` is (booking_id, start_date); bookings without a date
-    confirm nothing. The band is a residual condition on the CRN equi-join,
-    evaluated as a semi-join, so no pairs are materialised.
+    confirm nothing. A band semi-join on CRN and date bucket: no pairs are
+    materialised, and a CRN with very many sentences is compared per bucket.
     """
     dated = (
         candidates.filter(F.col("crn").isNotNull())
@@ -192,11 +192,10 @@ def sentence_date_matches(candidates: DataFrame, booking_dates: DataFrame, custo
             "booking_id",
         )
     )
-    dates = custodial.select(F.col("crn").alias("_crn"), F.col("start_date").alias("_conviction_date"))
-    within = (F.col("crn") == F.col("_crn")) & (
-        F.abs(F.datediff(F.col("_conviction_date"), F.col("_booking_date"))) <= tolerance_days
-    )
-    return dated.join(dates, within, "left_semi").select("booking_id", "crn")
+    dates = custodial.select("crn", F.col("start_date").alias("_conviction_date"))
+    return band_join(
+        dated, dates, ["crn"], "_booking_date", "_conviction_date", tolerance_days, "left_semi"
+    ).select("booking_id", "crn")
 
 
 def match_statistics(candidates: DataFrame, confirmed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodylink.operators.joins import lookup
+from custodylink.operators.joins import band_join, lookup
 from custodylink.sources.tables import one_copy
 
 INSERTED = "INSERTED"
@@ -68,10 +68,8 @@ def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: D
         F.col("custody.booking_number").alias("previous"),
     )
     dated = requests.filter(F.col("start_date").isNotNull() & F.col("offender_no").isNotNull())
-    targets = (
-        dated.join(holders, "offender_no")
-        .join(custodial, "crn")
-        .filter(F.abs(F.datediff(F.col("_conviction_date"), F.col("start_date"))) <= tolerance_days)
+    targets = band_join(
+        dated.join(holders, "offender_no"), custodial, ["crn"], "start_date", "_conviction_date", tolerance_days
     )
     per_request = targets.groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -1,8 +1,8 @@
 """Spark session settings and the shared work folder.
 
 Jobs that must cut lineage or keep streaming state write under the folder the
-cluster names in ``spark.checkpoint.dir``. Only when it is unset (a local run
-or a test) do we choose a fresh folder ourselves.
+cluster names in ``spark.checkpoint.dir``. Only a local session without it (a
+test, or a run on one machine) gets a fresh folder of our choosing.
 """
 
 from __future__ import annotations
@@ -40,12 +40,19 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local folder only if unset."""
+    """The shared checkpoint folder named by the session.
+
+    Only a local session (a test or a run on one machine) without one gets a
+    fresh local folder; on a cluster a local folder would not be shared by
+    the executors, so an unset ``spark.checkpoint.dir`` is an error there.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="custodylink-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root

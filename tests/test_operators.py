@@ -346,3 +346,37 @@ def test_buckets_add_up_to_the_total(spark, sf001):
     assert summary["waiting_new"] + summary["waiting_retry"] == summary["waiting_total"]
     breakdown = reports.sla_breakdown(Tables(spark, sf001).ledger(), AS_OF).agg(F.sum("n")).first()[0]
     assert breakdown == summary["total"]
+
+
+@pytest.mark.parametrize("days", [0, 1, 7])
+def test_band_join_equals_brute_force_pairs(spark, days):
+    from custodylink.operators.joins import band_join
+
+    def day(offset):
+        return None if offset is None else date(1970, 1, 1) + timedelta(days=offset)
+
+    # Made-up rows: dates on both sides of 1970, exactly on the band's edges,
+    # across bucket boundaries, null dates and keys, and a repeated right row.
+    offsets = [-400, -16, -15, -8, -7, -1, 0, 1, 6, 7, 8, 14, 15, 16, 29, 30, 365]
+    left_rows = [(key, offset) for key in ("a", "b") for offset in offsets] + [("a", None), (None, 0)]
+    left = [(i, key, day(offset)) for i, (key, offset) in enumerate(left_rows)]
+    right_rows = [("a", -9), ("a", 0), ("a", 7), ("a", 15), ("a", 15), ("a", 22), ("b", 8), ("c", 0),
+                  ("a", None), (None, 0)]
+    right = [(key, day(offset), n) for n, (key, offset) in enumerate(right_rows)]
+    ldf = spark.createDataFrame(left, "id int, key string, ldate date")
+    rdf = spark.createDataFrame(right, "key string, rdate date, n int")
+
+    def near(l_row, r_row):
+        return (
+            l_row[1] is not None and l_row[1] == r_row[0] and l_row[2] is not None and r_row[1] is not None
+            and abs((l_row[2] - r_row[1]).days) <= days
+        )
+
+    expected_pairs = sorted((l_row[0], r_row[2]) for l_row in left for r_row in right if near(l_row, r_row))
+    joined = band_join(ldf, rdf, ["key"], "ldate", "rdate", days)
+    assert joined.columns == ["id", "key", "ldate", "rdate", "n"]
+    assert sorted((r["id"], r["n"]) for r in joined.collect()) == expected_pairs
+
+    semi = band_join(ldf, rdf, ["key"], "ldate", "rdate", days, "left_semi")
+    assert semi.columns == ldf.columns
+    assert sorted(r["id"] for r in semi.collect()) == sorted({pair[0] for pair in expected_pairs})
