@@ -2,7 +2,8 @@
 
 Each chain is walked breadth-first by repeated equi-joins of the still-open
 walks with the edge table: one join per step, over the open walks only, so
-the work shrinks as chains end. Each walk carries the nodes it has visited,
+the work shrinks as chains end. Whether an edge's target exists is joined to
+the edges once, before the walk, so a step is a single join. Each walk carries the nodes it has visited,
 which detects a cycle without ever looping; the visited list is bounded by
 the chain's own length. Lineage is cut with ``checkpoint()`` in the shared
 checkpoint folder at every step.
@@ -34,11 +35,17 @@ def walk_chains(starts: DataFrame, edges: DataFrame, keys: list[str]) -> DataFra
         F.lit(0).alias("steps"),
         F.array(F.col("node")).alias("visited"),
     )
-    step_edges = edges.select(*keys, F.col("node").alias("current"), F.col("next"), F.lit(True).alias("_exists"))
     node_exists = edges.select(*keys, F.col("node").alias("next"), F.lit(True).alias("_next_exists"))
+    # Each edge learns once whether its target exists and is stored once, so
+    # every step is a single join of the open walks with the stored edges.
+    step_edges = (
+        edges.select(*keys, F.col("node").alias("current"), F.col("next"), F.lit(True).alias("_exists"))
+        .join(node_exists, [*keys, "next"], "left")
+        .checkpoint(eager=True)
+    )
     finished = None
     while True:
-        joined = walks.join(step_edges, [*keys, "current"], "left").join(node_exists, [*keys, "next"], "left")
+        joined = walks.join(step_edges, [*keys, "current"], "left")
         end = (
             F.when(F.col("_exists").isNull(), F.lit("missing"))
             .when(F.col("next").isNull(), F.lit("root"))
