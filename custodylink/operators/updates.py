@@ -154,3 +154,39 @@ def replace_offender_numbers(cases: DataFrame, pairs: DataFrame,
         "noms_number", F.when(F.col("changed"), F.col("_new")).otherwise(F.col("noms_number"))
     ).drop("_new")
     return updated, pair_results, case_results
+
+
+def stale_offender_numbers(cases: DataFrame, pairs: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Probation cases still holding an offender number that a prison merge
+    replaced, with the number now in use: the re-keying backlog.
+
+    ``pairs`` is (booking_id, old_offender_no, new_offender_no), one per
+    booking and former number. A held number is stale when it is the former
+    number of a merge into another number and no booking uses it any more.
+    One row per (case, number now in use); ``bookings`` counts the bookings
+    whose merges point that way, and ``current_already_held`` says whether
+    some case already holds the number now in use (re-keying would then be
+    a conflict). Every step is an aggregate or an equi-join on a number.
+    """
+    in_use = bookings.select(F.col("offender_no").alias("held_offender_no")).distinct()
+    replaced = (
+        pairs.filter(
+            (F.length("old_offender_no") > 0) & ~F.col("old_offender_no").eqNullSafe(F.col("new_offender_no"))
+        )
+        .groupBy(
+            F.col("old_offender_no").alias("held_offender_no"),
+            F.col("new_offender_no").alias("current_offender_no"),
+        )
+        .agg(F.count(F.lit(1)).alias("bookings"))
+        .join(in_use, "held_offender_no", "left_anti")
+    )
+    held = cases.filter(F.col("noms_number").isNotNull()).select(
+        "crn", F.col("noms_number").alias("held_offender_no")
+    )
+    holders = cases.filter(F.col("noms_number").isNotNull()).select(
+        F.col("noms_number").alias("current_offender_no")
+    ).distinct()
+    stale = held.join(replaced, "held_offender_no")
+    return lookup(stale, holders, ["current_offender_no"], "current_already_held").select(
+        "crn", "held_offender_no", "current_offender_no", "bookings", "current_already_held"
+    )

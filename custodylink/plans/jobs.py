@@ -377,6 +377,13 @@ def expiring_unfinished_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.expiring_unfinished(Tables(spark, folder).ledger(), TICK)
 
 
+def stale_offender_numbers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases still holding a merged-away offender number (the re-keying backlog)."""
+    t = Tables(spark, folder)
+    pairs = lookups.merged_identifiers(t.bookings(), t.booking_identifiers())
+    return updates.stale_offender_numbers(t.probation_cases(), pairs, t.bookings())
+
+
 def backlog_by_prison_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.backlog_by_prison(Tables(spark, folder).ledger())
 

@@ -380,3 +380,31 @@ def test_band_join_equals_brute_force_pairs(spark, days):
     semi = band_join(ldf, rdf, ["key"], "ldate", "rdate", days, "left_semi")
     assert semi.columns == ldf.columns
     assert sorted(r["id"] for r in semi.collect()) == sorted({pair[0] for pair in expected_pairs})
+
+
+def test_stale_offender_numbers(spark):
+    # Made-up numbers: pairs are (booking_id, former number, number now in use).
+    pairs = spark.createDataFrame([
+        (1, "OLD1", "NEW1"),   # plain merge
+        (2, "OLD1", "NEW1"),   # a second booking merged the same way
+        (3, "OLD2", "NEW2"),   # merged two ways
+        (4, "OLD2", "NEW3"),
+        (5, "SAME", "SAME"),   # not a change
+        (6, "USED", "NEW4"),   # former number still used by a booking
+        (7, "", "NEW5"),       # blank former number
+    ], "booking_id long, old_offender_no string, new_offender_no string")
+    bookings = spark.createDataFrame(
+        [(b, n) for b, n in [(1, "NEW1"), (2, "NEW1"), (3, "NEW2"), (4, "NEW3"), (5, "SAME"), (6, "NEW4"),
+                             (7, "NEW5"), (8, "USED")]],
+        "booking_id long, offender_no string",
+    )
+    cases = spark.createDataFrame([
+        ("C1", "OLD1"), ("C2", "OLD2"), ("C3", "SAME"), ("C4", "USED"), ("C5", ""), ("C6", None),
+        ("C7", "NEW2"),
+    ], "crn string, noms_number string")
+    got = sorted(tuple(r) for r in updates.stale_offender_numbers(cases, pairs, bookings).collect())
+    assert got == [
+        ("C1", "OLD1", "NEW1", 2, False),
+        ("C2", "OLD2", "NEW2", 1, True),
+        ("C2", "OLD2", "NEW3", 1, False),
+    ]
