@@ -16,6 +16,7 @@ BATCH = [
     "coalesce_latest", "processing_order", "superseded_messages", "match_candidates", "sentence_date_matches",
     "match_statistics", "classify_matches", "assign_booking_numbers", "replace_offender_numbers", "match_summary",
     "sla_breakdown", "backlog_by_prison", "duplicate_deliveries", "linkage_coverage_by_prison",
+    "stale_offender_numbers",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -50,3 +51,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert as_multiset(few) == as_multiset(many)
+
+
+@pytest.mark.parametrize("name", ["sentence_date_matches", "assign_booking_numbers"])
+def test_date_bands_join_on_key_and_bucket(spark, data_dir, name):
+    """Without broadcasts, the date band is a sort-merge join keyed by the
+    CRN and the date bucket, never a join on the CRN alone."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = plan_text(getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    band_joins = [line for line in text.split("\n") if "SortMergeJoin" in line and "_right_band" in line]
+    assert band_joins
+    assert all("_right_crn" in line for line in band_joins)
