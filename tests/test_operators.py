@@ -408,3 +408,66 @@ def test_stale_offender_numbers(spark):
         ("C2", "OLD2", "NEW2", 1, True),
         ("C2", "OLD2", "NEW3", 1, False),
     ]
+
+
+def test_metric_range_totals_equal_brute_force_sums(spark):
+    end = datetime(2024, 4, 1)
+    start = end - timedelta(hours=24)
+    epoch = datetime(1970, 1, 1)
+
+    def seconds(ts):
+        return int((ts - epoch).total_seconds())
+
+    # Made-up attempts: both range edges, rows outside it, other types, an
+    # error and a null status, and retries on either side of their last day.
+    rows = [
+        ("a", STATUS, end, True, "COMPLETED", 3, end - timedelta(days=2, hours=5), seconds(end) + 30 * 86400),
+        ("b", STATUS, start, True, "COMPLETED", 1, start - timedelta(days=1), seconds(start) + 86400),
+        ("c", STATUS, start + timedelta(seconds=1), False, "NO_MATCH", 2, start - timedelta(days=9),
+         seconds(start) + 3600),
+        ("d", STATUS, end - timedelta(hours=1), False, "NO_MATCH", 4, start - timedelta(days=3),
+         seconds(end) + 10 * 86400),
+        ("e", STATUS, end - timedelta(hours=2), False, "ERROR", 0, start, seconds(end)),
+        ("f", STATUS, end - timedelta(hours=3), True, None, 0, end - timedelta(hours=4), seconds(end) + 86400),
+        ("g", BOOKING, end - timedelta(hours=3), True, "COMPLETED", 0, start, seconds(end)),
+        ("h", STATUS, end + timedelta(seconds=1), True, "COMPLETED", 5, start, seconds(end)),
+        ("i", STATUS, end - timedelta(hours=23), False, "TOO_MANY_MATCHES", 7, start - timedelta(days=20),
+         seconds(end - timedelta(hours=23)) + 86400),
+    ]
+    attempts = spark.createDataFrame(
+        rows,
+        "id string, event_type string, attempted_at timestamp_ntz, done boolean, status string, "
+        "retry_count int, created_date timestamp_ntz, delete_by long",
+    )
+    got = {
+        (r["metric"], r["type"]): r["n"]
+        for r in metrics.metric_range_totals(metrics.metric_increments(attempts), end).collect()
+    }
+
+    expected: dict[tuple[str, str], float] = {}
+
+    def add(key, amount):
+        expected[key] = expected.get(key, 0.0) + amount
+
+    for _, event_type, attempted, done, status, retries, created, delete_by in rows:
+        if event_type != STATUS or status == "ERROR" or not (start < attempted <= end):
+            continue
+        failed = not done and delete_by - 86400 < seconds(attempted)
+        if done or failed:
+            add(("status_change_total", "counter"), 1.0)
+        if done:
+            add(("status_change_success", "counter"), 1.0)
+            add(("retries_at_success", "count"), 1.0)
+            add(("retries_at_success", "sum"), float(retries))
+            add(("days_to_success", "count"), 1.0)
+            add(("days_to_success", "sum"), float((attempted - created).days + 1))
+        if failed:
+            add(("status_change_fail", "counter"), 1.0)
+    assert got == expected
+
+
+def test_movement_counters_count_independently(spark):
+    # Made-up movement outcomes, one of them undecided.
+    outcomes = spark.createDataFrame([(True,), (True,), (False,), (None,)], "succeeded boolean")
+    row = metrics.movement_counters(outcomes).collect()[0]
+    assert (row["received"], row["succeeded"], row["failed"]) == (4, 2, 1)

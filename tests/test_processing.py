@@ -131,3 +131,30 @@ def test_audit_events_name_each_outcome(spark):
     assert updated["attributes"]["releaseDate"] == "not present" and updated["attributes"]["sentenceStartDate"] == "2020-01-30"
     summary = audit.successful_match_count(spark.createDataFrame(events)).first()
     assert summary["successful"] == summary["matches"] - summary["no_matches"] - summary["too_many_matches"]
+
+
+def test_retry_pass_updates_only_its_tier(spark, sf001):
+    from custodylink.plans.processing import retry_pass
+    from custodylink.sources.tables import Tables
+
+    tables = Tables(spark, sf001)
+    ledger = tables.ledger()
+    out = retry_pass(ledger, Refs.read(tables), "short", AS_OF, Policy(hold_back=timedelta(minutes=60)))
+    before = {r["id"]: r for r in ledger.collect()}
+    after = {r["id"]: r for r in out["ledger"].collect()}
+    attempts = {r["id"]: r for r in out["attempts"].collect()}
+
+    tier = {i for i, r in before.items() if r["processed_date"] is None and 1 <= r["retry_count"] <= 4}
+    assert tier and set(attempts) == tier
+    assert len({a["status"] for a in attempts.values()}) > 2
+    assert set(after) == set(before)
+    for row_id, row in before.items():
+        if row_id not in tier:
+            assert after[row_id] == row
+    for row_id, attempt in attempts.items():
+        old, new = before[row_id], after[row_id]
+        assert new["status"] == attempt["status"]
+        if attempt["done"]:
+            assert (new["processed_date"], new["retry_count"]) == (AS_OF, old["retry_count"])
+        else:
+            assert (new["processed_date"], new["retry_count"]) == (None, old["retry_count"] + 1)
