@@ -158,3 +158,43 @@ def test_retry_pass_updates_only_its_tier(spark, sf001):
             assert (new["processed_date"], new["retry_count"]) == (AS_OF, old["retry_count"])
         else:
             assert (new["processed_date"], new["retry_count"]) == (None, old["retry_count"] + 1)
+
+
+def test_end_to_end_run_finishes_rows_and_keeps_buckets_whole(spark, data_dir):
+    import os
+
+    from custodylink.operators.reports import match_summary
+    from custodylink.plans import jobs
+    from custodylink.sources.tables import Tables
+
+    folder = os.path.join(data_dir, "sf0.001")
+    before = match_summary(Tables(spark, folder).ledger(), jobs.TICK).first()
+    after = jobs.envelope_to_report_job(spark, folder).first()
+    assert after["completed_total"] + after["waiting_total"] + after["exceeded_total"] == after["total"]
+    assert after["completed_success"] + after["completed_rejected"] == after["completed_total"]
+    assert after["waiting_new"] + after["waiting_retry"] == after["waiting_total"]
+    assert after["completed_total"] > before["completed_total"]
+
+
+def test_audit_event_counts_equal_brute_force(spark):
+    from custodylink.operators.audit import PREFIX, ROLE, audit_event_counts
+
+    end = AS_OF
+    # Made-up audit rows: another role, a name without the prefix, both edges
+    # of the 24-hour range and rows outside it.
+    rows = [
+        (f"{PREFIX}-match", ROLE, end),
+        (f"{PREFIX}-match", ROLE, end - timedelta(hours=24)),
+        (f"{PREFIX}-match", ROLE, end - timedelta(hours=23, minutes=59)),
+        (f"{PREFIX}-no-match", ROLE, end - timedelta(hours=1)),
+        (f"{PREFIX}-no-match", "another-service", end - timedelta(hours=1)),
+        ("other-event", ROLE, end - timedelta(hours=1)),
+        (f"{PREFIX}-match", ROLE, end + timedelta(seconds=1)),
+    ]
+    audit = spark.createDataFrame(rows, "name string, role string, ts timestamp_ntz")
+    got = {r["name"]: r["n"] for r in audit_event_counts(audit, end).collect()}
+    expected: dict[str, int] = {}
+    for name, role, ts in rows:
+        if role == ROLE and name.startswith(PREFIX) and end - timedelta(hours=24) < ts <= end:
+            expected[name] = expected.get(name, 0) + 1
+    assert got == expected == {f"{PREFIX}-match": 2, f"{PREFIX}-no-match": 1}
