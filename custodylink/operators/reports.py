@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custodylink.functions.columns import epoch_seconds, from_epoch_seconds, ntz
@@ -250,6 +250,35 @@ def backlog_by_prison(ledger: DataFrame) -> DataFrame:
     )
 
 
+def busiest_bookings(ledger: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` bookings with the most unfinished ledger rows, for triage.
+
+    Per booking: unfinished and retrying rows, distinct event types, the
+    highest retry count, the oldest and newest creation times, and ``rank``
+    (most unfinished first, ties by booking id). The per-booking counts
+    combine map-side, and the top rows are picked in each partition before
+    they are merged, so a hot booking is never gathered in one task and only
+    ``top`` rows per partition move.
+    """
+    per_booking = (
+        ledger.filter(F.col("processed_date").isNull())
+        .groupBy("booking_id")
+        .agg(
+            F.count(F.lit(1)).alias("unfinished"),
+            F.count_if(F.col("retry_count") >= 1).alias("retrying"),
+            F.count_distinct("event_type").alias("event_types"),
+            F.max("retry_count").alias("max_retries"),
+            F.min("created_date").alias("oldest"),
+            F.max("created_date").alias("newest"),
+        )
+    )
+    order = [F.col("unfinished").desc(), F.col("booking_id")]
+    # The window runs over the ``top`` rows the limit kept, never the table.
+    return per_booking.orderBy(*order).limit(top).withColumn(
+        "rank", F.row_number().over(Window.orderBy(*order)).cast("int")
+    )
+
+
 def recent_log_entries(entries: DataFrame, ts: str = "received_at", tiebreak: str = "delivery_id") -> DataFrame:
     """Entries newest first, numbered by ``rank`` (ties by ``tiebreak``)."""
     return sequence_rank(entries, [F.col(ts).desc(), F.col(tiebreak)])

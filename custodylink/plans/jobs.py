@@ -39,6 +39,8 @@ PROCESSED_BEFORE = datetime(2024, 3, 1)
 
 # The booking the ledger lookup job inspects (the busiest one).
 INSPECTED_BOOKING = 1000000
+# Bookings listed by the busiest-bookings report.
+BUSIEST_TOP = 20
 
 LIVE = Policy(hold_back=LIVE_HOLD_BACK)
 
@@ -384,6 +386,11 @@ def stale_offender_numbers_job(spark: SparkSession, folder: str) -> DataFrame:
     return updates.stale_offender_numbers(t.probation_cases(), pairs, t.bookings())
 
 
+def busiest_bookings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty bookings with the most unfinished ledger rows."""
+    return reports.busiest_bookings(Tables(spark, folder).ledger(), BUSIEST_TOP)
+
+
 def backlog_by_prison_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.backlog_by_prison(Tables(spark, folder).ledger())
 

@@ -16,7 +16,7 @@ BATCH = [
     "coalesce_latest", "processing_order", "superseded_messages", "match_candidates", "sentence_date_matches",
     "match_statistics", "classify_matches", "assign_booking_numbers", "replace_offender_numbers", "match_summary",
     "sla_breakdown", "backlog_by_prison", "duplicate_deliveries", "linkage_coverage_by_prison",
-    "stale_offender_numbers",
+    "stale_offender_numbers", "busiest_bookings",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -39,7 +39,10 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "message" not in scan.split("ReadSchema:")[1]
 
 
-@pytest.mark.parametrize("name", ["match_statistics", "coalesce_latest", "in_progress_report"])
+@pytest.mark.parametrize("name", [
+    "match_statistics", "coalesce_latest", "in_progress_report", "sentence_date_matches",
+    "assign_booking_numbers", "busiest_bookings",
+])
 def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
     before = spark.conf.get("spark.sql.shuffle.partitions")
