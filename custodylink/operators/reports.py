@@ -207,32 +207,41 @@ def processed_report(ledger: DataFrame, location_id: str | None = None, event_ty
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write a row report as CSV in rank order.
+    """Write a row report as CSV text in rank order.
 
     Headers are the column names upper-cased without underscores, in
-    alphabetical order; every field is quoted, nulls are written as "", and
-    timestamps always print seconds (``yyyy-MM-ddTHH:mm:ss``).
+    alphabetical order; every field is quoted (a quote inside doubled), nulls
+    are written as "", and timestamps always print seconds
+    (``yyyy-MM-ddTHH:mm:ss``). Lines are rendered by Spark and written in
+    order, so the part files read in name order make one document: a single
+    header line first (Spark's CSV writer would repeat it in every part), and
+    nothing at all for an empty report.
     """
     columns = sorted((c for c in report.columns if c != "rank"), key=lambda c: c.replace("_", "").upper())
     types = dict(report.dtypes)
 
-    def text(name: str) -> Column:
+    def field(name: str) -> Column:
         value = F.col(name)
         if types[name].startswith("timestamp"):
             value = F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss")
-        return F.coalesce(value.cast("string"), F.lit("")).alias(name.replace("_", "").upper())
-
-    ordered = report.orderBy("rank") if "rank" in report.columns else report
+        text = F.coalesce(value.cast("string"), F.lit(""))
+        return F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+
+    header = ",".join(f'"{c.replace("_", "").upper()}"' for c in columns)
+    position = F.col("rank") if "rank" in report.columns else F.lit(0)
+    body = report.select(
+        F.concat_ws(",", *[field(c) for c in columns]).alias("value"),
+        F.lit(1).alias("_block"),
+        position.alias("_position"),
+    )
+    # The header comes from the first row found, so an empty report has none.
+    head = report.limit(1).select(F.lit(header).alias("value"), F.lit(0).alias("_block"), F.lit(0).alias("_position"))
     (
-        ordered.select(*[text(c) for c in columns])
+        head.unionByName(body)
+        .orderBy("_block", "_position")
+        .select("value")
         .write.mode("errorifexists")
-        .option("header", True)
-        .option("quoteAll", True)
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .text(path)
     )
 
 

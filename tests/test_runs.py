@@ -42,14 +42,25 @@ def test_admission_tick_retry_expiry_and_reports(spark, data_dir, tmp_path):
     retry = runs.run_tick(spark, folder, out, ledger_root, TICK, tier="short")
     assert spark.read.parquet(retry.ledger).count() == after.count()
 
-    expiry = runs.run_expiry(spark, folder, out, ledger_root, datetime(2024, 6, 1))
-    assert spark.read.parquet(expiry.ledger).count() + spark.read.parquet(expiry.path("expired")).count() == after.count()
+    def report_lines(run) -> list[str]:
+        parts = sorted((tmp_path / "out").glob(f"{run.root.rsplit('/', 1)[-1]}/in_progress/part-*"))
+        return [line for part in parts for line in part.read_text().splitlines()]
 
     report = runs.run_reports(spark, folder, out, ledger_root, TICK)
     summary = spark.read.text(report.path("match_summary")).first()["value"]
     assert '"exceeded-sla"' in summary
-    header = next((tmp_path / "out").glob("reports-*/in_progress/part-*.csv")).read_text().splitlines()[0]
-    assert header.startswith('"BOOKINGID","BOOKINGNO","CREATEDDATE"')
+    unfinished = spark.read.parquet(retry.ledger).filter(F.col("processed_date").isNull()).count()
+    lines = report_lines(report)
+    assert unfinished > 0 and len(lines) == unfinished + 1
+    assert lines[0].startswith('"BOOKINGID","BOOKINGNO","CREATEDDATE"')
+    assert sum(line.startswith('"BOOKINGID"') for line in lines) == 1
+
+    expiry = runs.run_expiry(spark, folder, out, ledger_root, datetime(2024, 6, 1))
+    kept = spark.read.parquet(expiry.ledger)
+    assert kept.count() + spark.read.parquet(expiry.path("expired")).count() == after.count()
+    emptied = runs.run_reports(spark, folder, out, ledger_root, TICK)
+    remaining = kept.filter(F.col("processed_date").isNull()).count()
+    assert len(report_lines(emptied)) == (remaining + 1 if remaining else 0)
 
 
 def test_replay_admits_letters_once_bookings_exist(spark, data_dir, tmp_path):
