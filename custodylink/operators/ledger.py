@@ -7,6 +7,8 @@ Attempts are the outcome rows of a processing pass, in this layout:
 
 from __future__ import annotations
 
+import time
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -176,9 +178,6 @@ def write_snapshot(ledger: DataFrame, root: str) -> str:
     atomic: a failed or running write is never seen. Old snapshots are left
     for the retention process.
     """
-    import time
-    import uuid
-
     target = f"{root.rstrip('/')}/snapshot-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
     ledger.write.mode("errorifexists").parquet(target)
     return target
