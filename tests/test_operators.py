@@ -489,3 +489,25 @@ def test_movement_counters_count_independently(spark):
     outcomes = spark.createDataFrame([(True,), (True,), (False,), (None,)], "succeeded boolean")
     row = metrics.movement_counters(outcomes).collect()[0]
     assert (row["received"], row["succeeded"], row["failed"]) == (4, 2, 1)
+
+
+def test_checkpoint_folder_must_be_shared_on_a_cluster():
+    from custodylink.session import checkpoint_root
+
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        # A stand-in for a cluster session that names no checkpoint folder.
+        sparkContext = Context()
+        conf = Conf()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(Session())
