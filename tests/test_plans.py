@@ -41,7 +41,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 
 @pytest.mark.parametrize("name", [
     "match_statistics", "coalesce_latest", "in_progress_report", "sentence_date_matches",
-    "assign_booking_numbers", "busiest_bookings",
+    "assign_booking_numbers", "busiest_bookings", "stale_offender_numbers",
 ])
 def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
