@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from custodylink.session import checkpoint_root
 
 
-def sequence_rank(df: DataFrame, order: list[Column | str], name: str = "rank") -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order``, which must be a total order."""
+def sequence_rank(df: DataFrame, order: list[Column | str], name: str = "rank",
+                  kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1, 2, ... of type ``kind`` following ``order``, which must be a total order."""
     checkpoint_root(df.sparkSession)
     ordered = (
         df.orderBy(*order)
@@ -33,6 +34,6 @@ def sequence_rank(df: DataFrame, order: list[Column | str], name: str = "rank")
     )
     return (
         ordered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast(kind))
         .drop("_part", "_pos", "_first", "_offset")
     )
