@@ -8,13 +8,12 @@ encoded. Every stage but the last returns the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from custodylink.llm.credentials import redact_secrets
 from custodylink.llm.encoding import encode_documents
 from custodylink.llm.mixing import repeat_to_mix
 from custodylink.llm.simhash import drop_near_duplicates
-from custodylink.llm.toxicity import THRESHOLD, score_documents
+from custodylink.llm.toxicity import THRESHOLD, document_score
 from custodylink.llm.vocabulary import tokenizer_file
 from custodylink.session import work_dir
 
@@ -22,7 +21,7 @@ from custodylink.session import work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below the toxicity threshold; the lexicon comes from ``labels``."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return score_documents(docs, labels).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    return docs.where(document_score(docs, labels) < THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -158,11 +158,15 @@ def redact_secrets(docs: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> Dat
             start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))),
         )
 
-    columns = docs.columns
-    marked = docs.withColumn("row_key", _key(docs, "doc_id", "source", "text")).join(found, "row_key", "left")
-    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(write(F.col("text")))
-    length = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-    return marked.withColumn("text", clean).withColumn("n_chars", length).select(*columns)
+    # The document travels as one column, so its own columns may have any name.
+    marked = docs.select(_key(docs, "doc_id", "source", "text").alias("row_key"), F.struct("*").alias("doc")).join(
+        found, "row_key", "left"
+    )
+    changed = {"text": write(F.col("doc.text")), "n_chars": F.length(write(F.col("doc.text"))).cast("long")}
+    return marked.select(*[
+        F.when(F.col("spans").isNull(), F.col("doc")[name]).otherwise(changed[name]).alias(name) if name in changed
+        else F.col("doc")[name].alias(name) for name in docs.columns
+    ])
 
 
 def documents_secrets(spark, folder: str) -> DataFrame:

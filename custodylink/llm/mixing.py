@@ -63,7 +63,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text: 0), ``source_size``, ``target`` and ``copies``. ``preference`` is a
     positive column over ``size`` that multiplies a document's odds of being
     drawn beyond its whole copies; by default documents of under 100 words are
-    drawn less, in proportion. Repeated rows are drawn apart. Null sources form
+    drawn less, in proportion. Repeated rows share one random number. Null sources form
     one source. Documents without words are never taken.
     """
     if preference is None:
@@ -79,7 +79,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     whole = F.floor(factor + 1e-9)
     rest = F.greatest(F.lit(0.0), F.col("target") - whole * F.col("source_size"))
     chance = F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), rest / F.greatest("source_size", F.lit(1))))
-    number = _random(F.col("doc_id"), F.col("text_key"), F.col("row"), seed=seed)
+    number = _random(F.col("doc_id"), F.col("text_key"), seed=seed)
     order = (number / (1 - number)) / (chance / (1 - chance) * preference)
     drawn = materialize(
         rows.withColumn("row", F.monotonically_increasing_id())
@@ -130,19 +130,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def repeat_to_mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it; columns are unchanged."""
-    # Repeated rows have one key: what they take together is dealt out evenly,
-    # the first of them taking the remainder.
+    # Repeated rows have one key: one of them is written as often as all are taken.
     taken = mix_sources(docs, **options).groupBy("doc_id", "text_key").agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("rows")
-    ).where("copies > 0").withColumnsRenamed({"doc_id": "taken_id", "text_key": "taken_key"})
-    keyed = docs.join(
+        F.sum("copies").cast("int").alias("copies"), F.count("*").alias("rows")
+    ).where("copies > 0")
+    # The document travels as one column, so its own columns may have any name.
+    keyed = docs.select(F.struct("*").alias("doc")).join(
         taken,
-        F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("taken_key")),
+        F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(F.coalesce("doc.text", F.lit(""))) == F.col("text_key")),
     )
-    single = keyed.where("rows = 1")
-    again = keyed.where("rows > 1").dropDuplicates(["taken_id", "taken_key"])
-    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return single.unionByName(again).withColumn("_time", times).select(*docs.columns)
+    again = keyed.where("rows > 1").dropDuplicates(["doc_id", "text_key"])
+    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return keyed.where("rows = 1").unionByName(again).withColumn("time", times).select("doc.*")
 
 
 def documents_mix(spark, folder: str) -> DataFrame:

@@ -160,17 +160,13 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``toxicity``, by a lexicon learned from the labels that are not held out."""
-    lexicon = learn_lexicon(docs, labels.where(~held_out()))
-    return docs.withColumn("toxicity", toxicity_score(F.col("text"), lexicon))
+def document_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The toxicity of ``text``, by a lexicon learned from the labels that are not held out."""
+    return toxicity_score(F.col("text"), learn_lexicon(docs, labels.where(~held_out())))
 
 
 def documents_toxicity(spark, folder: str) -> DataFrame:
     """Toxicity of every document, with the fold it belongs to."""
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    scored = score_documents(docs.select("doc_id", "text"), labels)
-    return scored.select(
-        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
-    )
+    scored = docs.select("doc_id", held_out().alias("held_out"), document_score(docs, labels).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
