@@ -28,26 +28,31 @@ def block_ends(lengths: np.ndarray) -> np.ndarray:
 
 def pack(values: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, the first word of each block, and the escaped values, for ``values`` in blocks with these ends."""
-    values = values.astype(np.uint64)
+    values = values.astype(np.uint64, copy=False)
     n = len(values)
     if not n:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    place = np.arange(n)
-    end = np.repeat(ends, np.diff(ends, prepend=0))
-    selector, following = np.zeros(n, np.int8), place + 1
-    for s in range(len(LAYOUTS) - 1, 0, -1):
+    # No word runs past its block.
+    room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)
+    selector = np.full(n, len(LAYOUTS) - 1, np.int8)
+    selector[values >> np.uint64(60) > 0] = 0
+    # highest[i] is the largest of the values a layout would take from i on;
+    # each layout takes at most twice as many as the one after it.
+    highest, taken = np.minimum(values, 1 << 31).astype(np.uint32), 1
+    for s in range(len(LAYOUTS) - 2, 0, -1):
         count, bits = LAYOUTS[s]
-        wide = np.where(values >> np.uint64(bits) > 0, place, n)
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        fits = (next_wide - place >= count) | (next_wide >= end)
+        if count > n:
+            break
+        step, taken = count - taken, count
+        highest = np.maximum(highest[:-step], highest[step:])
+        fits = (highest < 1 << bits) & (room[:len(highest)] >= count)
         if not fits.any():
-            break  # narrower layouts cannot fit either
-        selector[fits] = s
-        following[fits] = np.minimum(place[fits] + count, end[fits])
-    jumps, starts, at = following.tolist(), [], 0
+            break  # layouts of more and narrower values cannot fit either
+        selector[:len(fits)][fits] = s
+    jumps, starts, at = memoryview(COUNTS[selector]), [], 0
     while at < n:
         starts.append(at)
-        at = jumps[at]
+        at += jumps[at]
     starts = np.array(starts)
     chosen = selector[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
@@ -56,28 +61,25 @@ def pack(values: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         if s == 0:
             words[at] |= np.arange(len(at), dtype=np.uint64)
             continue
+        first, packed = starts[at], words[at]
         for k in range(count):
-            index = starts[at] + k
-            inside = index < end[starts[at]]
-            words[at[inside]] |= values[index[inside]] << np.uint64(k * bits)
+            packed |= values[first + k] << np.uint64(k * bits)
+        words[at] = packed
     return words, np.searchsorted(starts, np.concatenate([[0], ends[:-1]])), values[starts[chosen == 0]]
 
 
-def unpack(words: np.ndarray, first_words: np.ndarray, ends: np.ndarray, escaped: np.ndarray) -> np.ndarray:
-    """The values of whole blocks, given each block's first word and where its values end."""
-    out = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint64)
+def unpack(words: np.ndarray, escaped: np.ndarray) -> np.ndarray:
+    """The values of any run of whole words, with the values that escape in it."""
     selector = (words >> np.uint64(60)).astype(np.int64)
-    before = np.cumsum(COUNTS[selector]) - COUNTS[selector]
-    block = np.repeat(np.arange(len(ends)), np.diff(first_words, append=len(words)))
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    start = before - before[first_words][block] + starts[block] if len(words) else before
+    counts = COUNTS[selector]
+    start = np.cumsum(counts) - counts
+    out = np.empty(int(counts.sum()), np.uint64)
     for s in np.unique(selector):
         at, (count, bits) = np.flatnonzero(selector == s), LAYOUTS[s]
         if s == 0:
             out[start[at]] = escaped
             continue
+        packed, first = words[at], start[at]
         for k in range(count):
-            index = start[at] + k
-            inside = index < ends[block[at]]
-            out[index[inside]] = (words[at[inside]] >> np.uint64(k * bits)) & np.uint64((1 << bits) - 1)
+            out[first + k] = (packed >> np.uint64(k * bits)) & np.uint64((1 << bits) - 1)
     return out

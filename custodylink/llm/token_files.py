@@ -79,13 +79,9 @@ def _stored(doc_ids: list, ids: list[np.ndarray], before: int) -> pa.RecordBatch
 
 def read_ids(rows: list[dict]) -> list[np.ndarray]:
     """The ids of stored documents, decoded together."""
-    lengths = np.array([row["n_tokens"] for row in rows])
-    words = [np.frombuffer(row["words"], np.uint64) for row in rows]
-    starts = np.cumsum([0, *map(len, words)])
-    first_words = np.concatenate([np.array(row["blocks"], np.int64) + at for row, at in zip(rows, starts)])
-    escaped = np.concatenate([np.frombuffer(row["escaped"], np.uint64) for row in rows])
-    ids = simple8b.unpack(np.concatenate(words), first_words, simple8b.block_ends(lengths), escaped)
-    return np.split(ids, np.cumsum(lengths)[:-1])
+    words = np.frombuffer(b"".join(row["words"] for row in rows), np.uint64)
+    escaped = np.frombuffer(b"".join(row["escaped"] for row in rows), np.uint64)
+    return np.split(simple8b.unpack(words, escaped), np.cumsum([row["n_tokens"] for row in rows])[:-1])
 
 
 def read_positions(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,16 +21,11 @@ from functools import lru_cache
 import numpy as np
 import regex
 
+from custodylink.llm.vocabulary import byte_symbols
 from custodylink.llm.words import Remembered, word_blocks
 
 NO_RANK = 1 << 60
-
-
-def byte_symbols() -> list[str]:
-    """The character that stands for each byte: itself if printable, else the next one from 256 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = iter(range(256, 512))
-    return [chr(byte if byte in printable else next(hidden)) for byte in range(256)]
+MARKS = b".,;:!?"
 
 
 def sufficient_lookahead(merges: list[tuple[str, str]], suffix: str = "") -> int:
@@ -72,7 +67,7 @@ class Transducer:
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.names = {number: token for token, number in {**self.vocab, **self.special}.items()}
-        self.known = Remembered(lambda words: list(map(self._new_word, words)))
+        self.known = Remembered(self._new_word)
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Join the pair of lowest rank, the leftmost first, until none is left."""
@@ -111,6 +106,11 @@ class Transducer:
             held = held[done:]
 
     def _new_word(self, word: bytes) -> bytes:
+        letters = word.rstrip(MARKS)
+        plain = letters.lower()
+        if plain != word and plain.isalpha():
+            # The split parts signs from letters, so both have their own codes.
+            return self.known[plain] + (self.known[word[len(letters):]] if letters != word else b"")
         ids: list[int] = []
         text = word.decode()
         for part in self.specials.split(text) if any(special in text for special in self.special) else [text]:
@@ -125,7 +125,7 @@ class Transducer:
     def encode(self, text: str) -> Iterator[np.ndarray]:
         """The ids of a text, block by block."""
         for words in word_blocks(text.encode()):
-            yield np.frombuffer(b"".join(self.known.codes(words)), "<u4")
+            yield np.frombuffer(self.known.join(words), "<u4")
 
     def decoder(self, readable: bool = False) -> Decoder:
         return Decoder(self, readable)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,8 @@ from custodylink.llm.words import Remembered
 # The byte-level split pattern gives a single space before a word to that word,
 # so encoding can restart at every such space.
 _CUT = re.compile(r" (?=\S)")
+# Signs that the pattern always parts from the letters before them.
+_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,6 +29,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte: itself if printable, else the next one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return [chr(byte if byte in printable else next(hidden)) for byte in range(256)]
+
+
 class WordEncoder:
     """Ids of byte-level BPE without special tokens added, as little-endian 32-bit integers."""
 
@@ -33,15 +43,27 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = Remembered(lambda words: self._library([" " + word for word in words]))
+        self.model, self.symbols = self.tokenizer.model, byte_symbols()
+        self.known, self.marks = Remembered(self._word), Remembered(self._text, 10_000)
+
+    def _text(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in encoded]
+    def _word(self, word: str) -> bytes:
+        """A word and the space before it."""
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            return self._text(" " + word)
+        if letters != word:
+            return self.known[letters] + self.marks[word[len(letters):]]
+        # Letters are never split, so they can go to the model at once.
+        ids = [token.id for token in self.model.tokenize("".join([self.symbols[byte] for byte in (" " + word).encode()]))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> np.ndarray:
         first, *words = _CUT.split(text)
-        return np.frombuffer(b"".join([*self._library([first]), *self.known.codes(words)]), "<u4")
+        return np.frombuffer(self._text(first) + self.known.join(words), "<u4")
 
 
 @lru_cache(maxsize=2)

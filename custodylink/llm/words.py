@@ -54,27 +54,29 @@ def shingle_hashes(data: bytes, width: int, seed: int = 42) -> Iterator[np.ndarr
         yield np.array([xxh64_intdigest(b" ".join(carry), seed)], dtype=np.uint64)
 
 
-class Remembered:
+class Remembered(dict):
     """Codes of words met before; only new words go through ``encode``.
 
     Two generations bound the memory: when the recent one is full it becomes
     the earlier one, and words not met again by the next change are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list], list[bytes]], limit: int = 400_000, longest: int = 64):
+    def __init__(self, encode: Callable[[Hashable], bytes], limit: int = 700_000, longest: int = 64):
+        super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
-        self.recent: dict[Hashable, bytes] = {}
         self.earlier: dict[Hashable, bytes] = {}
 
-    def codes(self, words: list) -> list[bytes]:
-        codes = list(map(self.recent.get, words))
-        if None not in codes:
-            return codes
-        missing = {word for word, code in zip(words, codes) if code is None}
-        found = {word: self.earlier[word] for word in missing if word in self.earlier}
-        new = [word for word in missing if word not in found]
-        found.update(zip(new, self.encode(new)))
-        self.recent.update((word, code) for word, code in found.items() if len(word) <= self.longest)
-        if len(self.recent) > self.limit:
-            self.earlier, self.recent = self.recent, {}
-        return [found[word] if code is None else code for word, code in zip(words, codes)]
+    def __missing__(self, word: Hashable) -> bytes:
+        code = self.earlier.get(word)
+        if code is None:
+            code = self.encode(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.limit:
+                self.earlier = dict(self)
+                self.clear()
+            self[word] = code
+        return code
+
+    def join(self, words: list) -> bytes:
+        """The codes of all words, one after the other."""
+        return b"".join(map(self.__getitem__, words))

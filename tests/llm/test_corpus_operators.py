@@ -207,7 +207,11 @@ def test_simple8b_round_trip():
         values = wide >> pick.integers(0 if turn % 2 else 48, 64, lengths.sum()).astype(np.uint64)
         ends = simple8b.block_ends(lengths)
         words, first, escaped = simple8b.pack(values, ends)
-        assert (simple8b.unpack(words, first, ends, escaped) == values).all()
+        assert (simple8b.unpack(words, escaped) == values).all()
+        # Decoding can start at any block.
+        block = pick.integers(len(ends))
+        skipped = (words[:first[block]] >> np.uint64(60) == 0).sum()
+        assert (simple8b.unpack(words[first[block]:], escaped[skipped:]) == values[ends[block - 1] if block else 0:]).all()
 
 
 def test_empty_tables(spark, tmp_path):
