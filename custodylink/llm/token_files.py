@@ -60,21 +60,23 @@ def _stored(doc_ids: list, ids: list[np.ndarray], before: int) -> pa.RecordBatch
     lengths = np.array([len(one) for one in ids])
     words, first_words, escaped = simple8b.pack(np.concatenate(ids), simple8b.block_ends(lengths))
     blocks = np.cumsum(-(-lengths // simple8b.BLOCK))
-    rows = []
-    for doc_id, length, start, low, high in zip(doc_ids, lengths, np.cumsum(lengths) - lengths, [0, *blocks], blocks):
-        first, last = first_words[low], first_words[high] if high < len(first_words) else len(words)
-        own = words[first:last]
-        escapes = (own >> np.uint64(60)) == 0
-        # Escapes are numbered within the document.
-        taken, escaped = escaped[:escapes.sum()], escaped[escapes.sum():]
-        rows.append({
-            "doc_id": doc_id, "before": before + int(start), "n_tokens": int(length), "words": own.tobytes(),
-            "blocks": (first_words[low:high] - first).tolist(), "escaped": taken.tobytes(),
-        })
-    return pa.RecordBatch.from_pylist(rows, pa.schema([
-        ("doc_id", pa.int64()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("words", pa.binary()),
-        ("blocks", pa.list_(pa.int32())), ("escaped", pa.binary()),
-    ]))
+    cuts = np.append(first_words, len(words))[np.append(0, blocks)]
+    # Escapes are numbered within the batch; each document keeps its own.
+    escapes = np.searchsorted(np.flatnonzero(words >> np.uint64(60) == 0), cuts)
+    columns = [
+        pa.array(doc_ids, pa.int64()), pa.array(before + np.cumsum(lengths) - lengths), pa.array(lengths), _slices(words, cuts),
+        pa.ListArray.from_arrays(
+            pa.array(np.append(0, blocks), pa.int32()), pa.array(first_words - np.repeat(cuts[:-1], np.diff(blocks, prepend=0)), pa.int32())
+        ),
+        _slices(escaped, escapes),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "before", "n_tokens", "words", "blocks", "escaped"])
+
+
+def _slices(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One binary value per stretch of 64-bit words between the cuts."""
+    data = [pa.py_buffer((8 * cuts).astype(np.int32)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *data])
 
 
 def read_ids(rows: list[dict]) -> list[np.ndarray]:

@@ -19,6 +19,8 @@ from custodylink.llm.words import Remembered
 # The byte-level split pattern gives a single space before a word to that word,
 # so encoding can restart at every such space.
 _CUT = re.compile(r" (?=\S)")
+# Spaces that end the text or stand before more white space.
+_GAP = re.compile(r" (?:\s|$)")
 # Signs that the pattern always parts from the letters before them.
 _MARKS = ".,;:!?"
 
@@ -44,7 +46,8 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model, self.symbols = self.tokenizer.model, byte_symbols()
-        self.known, self.marks = Remembered(self._word), Remembered(self._text, 10_000)
+        self.known = Remembered(self._word)
+        self.marks, self.first = Remembered(self._text, 10_000), Remembered(self._text, 10_000)
 
     def _text(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -62,8 +65,8 @@ class WordEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> np.ndarray:
-        first, *words = _CUT.split(text)
-        return np.frombuffer(self._text(first) + self.known.join(words), "<u4")
+        first, *words = text.split(" ") if _GAP.search(text) is None else _CUT.split(text)
+        return np.frombuffer(self.first[first] + self.known.join(words), "<u4")
 
 
 @lru_cache(maxsize=2)
