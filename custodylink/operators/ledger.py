@@ -11,7 +11,7 @@ import time
 import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,24 +170,68 @@ def expire_ledger(ledger: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFr
     return ledger.filter(~F.coalesce(expired, F.lit(False))), ledger.filter(F.coalesce(expired, F.lit(False)))
 
 
-def write_snapshot(ledger: DataFrame, root: str) -> str:
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write committed (they have the ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    statuses = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(str(status.getPath().getParent().toString()) for status in statuses)
+
+
+def _stamp() -> str:
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+
+
+def _name(folder: str) -> str:
+    return folder.rstrip("/").rsplit("/", 1)[-1]
+
+
+def append_rows(rows: DataFrame, root: str) -> str:
+    """Add new ledger rows under ``root`` without touching a snapshot; the next pass folds them in."""
+    target = f"{root.rstrip('/')}/added-{_stamp()}"
+    rows.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def additions(spark: SparkSession, root: str) -> list[str]:
+    """Committed folders of rows added since the newest snapshot read the ledger.
+
+    Both kinds count: those of ``append_rows`` and the stream's micro-batches,
+    one folder for each batch id.
+    """
+    root = root.rstrip("/")
+    batches = {_name(folder).rsplit("-", 1)[0]: folder for folder in reversed(_committed(spark, f"{root}/batch-*"))}
+    latest = latest_snapshot(spark, root)
+    folded: set[str] = set()
+    if latest:
+        record = f"{root}/{_name(latest).replace('snapshot-', 'folded-')}"
+        folded = {row["value"] for row in spark.read.text(record).collect()} if _committed(spark, record) else set()
+    found = [*_committed(spark, f"{root}/added-*"), *sorted(batches.values())]
+    return [folder for folder in found if _name(folder) not in folded]
+
+
+def write_snapshot(ledger: DataFrame, root: str, folded: list[str] | None = None) -> str:
     """Write a ledger snapshot to a new, versioned folder under ``root``.
 
-    Readers take the newest folder whose write committed (it has the
-    ``_SUCCESS`` marker), so the switch from the old snapshot to the new one is
-    atomic: a failed or running write is never seen. Old snapshots are left
-    for the retention process.
+    ``folded`` names the additions the snapshot took in (``additions`` at the
+    time the ledger was read); rows added later stay for the next pass. Readers
+    take the newest committed folder, so the switch from the old snapshot to the
+    new one is atomic: a failed or running write is never seen. Old snapshots
+    are left for the retention process.
     """
-    target = f"{root.rstrip('/')}/snapshot-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    spark, stamp = ledger.sparkSession, _stamp()
+    before = {_name(folder) for folder in [*_committed(spark, f"{root.rstrip('/')}/added-*"), *_committed(spark, f"{root.rstrip('/')}/batch-*")]}
+    open_now = {_name(folder) for folder in additions(spark, root)}
+    # What earlier snapshots took in stays recorded. The record comes first, so
+    # a committed snapshot always has one.
+    names = sorted((before - open_now) | {_name(folder) for folder in folded or []})
+    spark.createDataFrame([(name,) for name in names], "value string").coalesce(1).write.text(f"{root.rstrip('/')}/folded-{stamp}")
+    target = f"{root.rstrip('/')}/snapshot-{stamp}"
     ledger.write.mode("errorifexists").parquet(target)
     return target
 
 
-def latest_snapshot(spark, root: str) -> str | None:
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The newest committed snapshot folder under ``root``, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/snapshot-*/_SUCCESS")
-    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
-    folders = sorted(str(status.getPath().getParent().toString()) for status in statuses)
+    folders = _committed(spark, f"{root.rstrip('/')}/snapshot-*")
     return folders[-1] if folders else None

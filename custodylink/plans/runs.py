@@ -40,18 +40,32 @@ def _run_root(out: str, kind: str) -> RunOutput:
     return RunOutput(f"{out.rstrip('/')}/{kind}-{uuid.uuid4().hex[:12]}")
 
 
-def current_ledger(spark: SparkSession, folder: str, ledger_root: str | None) -> DataFrame:
-    """The newest committed ledger snapshot under ``ledger_root``, else the
-    folder's exported ledger."""
+def read_ledger(spark: SparkSession, folder: str, ledger_root: str | None) -> tuple[DataFrame, list[str]]:
+    """The ledger as of now, and the additions it includes.
+
+    That is the newest snapshot under ``ledger_root`` (else the folder's exported
+    ledger) with every row that admission or the stream added since. An id that
+    is already there, or was added twice, counts once.
+    """
     latest = ledger.latest_snapshot(spark, ledger_root) if ledger_root else None
-    return spark.read.parquet(latest) if latest else Tables(spark, folder).ledger()
+    base = spark.read.parquet(latest) if latest else Tables(spark, folder).ledger()
+    added = ledger.additions(spark, ledger_root) if ledger_root else []
+    if not added:
+        return base, []
+    rows = spark.read.schema(base.schema).parquet(*added).dropDuplicates(["id"])
+    return base.unionByName(rows.join(base.select("id"), "id", "left_anti").select(*base.columns)), added
+
+
+def current_ledger(spark: SparkSession, folder: str, ledger_root: str | None) -> DataFrame:
+    return read_ledger(spark, folder, ledger_root)[0]
 
 
 def run_admission(spark: SparkSession, folder: str, out: str, ledger_root: str,
                   policy: Policy = Policy()) -> RunOutput:
     """Admit the folder's envelopes: dead letters (raw body, arrival time and
-    reason) to this run's folder; admitted rows appended to a new ledger
-    snapshot. A message id already in the ledger is never added again."""
+    reason) to this run's folder; admitted rows are only appended, so a tick
+    that runs meanwhile loses none. A message id already in the ledger is
+    never added again."""
     t = Tables(spark, folder)
     run = _run_root(out, "admission")
     decoded = materialize(decode_envelopes(t.envelopes()))
@@ -59,7 +73,7 @@ def run_admission(spark: SparkSession, folder: str, out: str, ledger_root: str,
     current = current_ledger(spark, folder, ledger_root)
     admitted = admission.admit(decoded_messages(decoded), t.bookings(), t.sentence_details(), t.booking_identifiers(), policy)
     fresh = admitted.join(current.select("id"), "id", "left_anti").select(*current.columns)
-    run.ledger = ledger.write_snapshot(current.unionByName(fresh), ledger_root)
+    run.ledger = ledger.append_rows(fresh, ledger_root)
     return run
 
 
@@ -70,7 +84,7 @@ def run_tick(spark: SparkSession, folder: str, out: str, ledger_root: str, as_of
     outbound events (by event type) and audit rows, then the new ledger."""
     t = Tables(spark, folder)
     refs = processing.Refs.read(t)
-    current = current_ledger(spark, folder, ledger_root)
+    current, added = read_ledger(spark, folder, ledger_root)
     run = _run_root(out, "tick" if tier is None else f"retry-{tier}")
     result = (
         processing.first_pass(current, refs, as_of, policy)
@@ -84,17 +98,17 @@ def run_tick(spark: SparkSession, folder: str, out: str, ledger_root: str, as_of
     status_audit = audit.audit_events(result["status_decisions"])
     booking_audit = audit.booking_change_audit(result["case_results"], as_of)
     status_audit.unionByName(booking_audit).write.parquet(run.path("audit"))
-    run.ledger = ledger.write_snapshot(result["ledger"], ledger_root)
+    run.ledger = ledger.write_snapshot(result["ledger"], ledger_root, added)
     return run
 
 
 def run_expiry(spark: SparkSession, folder: str, out: str, ledger_root: str, as_of: datetime) -> RunOutput:
     """Retention: write the expired rows and a new ledger without them."""
-    current = current_ledger(spark, folder, ledger_root)
+    current, added = read_ledger(spark, folder, ledger_root)
     kept, expired = ledger.expire_ledger(current, as_of)
     run = _run_root(out, "expiry")
     expired.write.parquet(run.path("expired"))
-    run.ledger = ledger.write_snapshot(kept, ledger_root)
+    run.ledger = ledger.write_snapshot(kept, ledger_root, added)
     return run
 
 
@@ -116,7 +130,7 @@ def run_replay(spark: SparkSession, folder: str, dead_letters: str, out: str, le
                purge: bool = False, policy: Policy = Policy()) -> RunOutput:
     """Replay a dead-letter folder against the current tables: letters that
     fail again are written to this run's dead-letter folder, admitted rows are
-    appended to a new ledger snapshot; with ``purge`` nothing is admitted."""
+    appended to the ledger; with ``purge`` nothing is admitted."""
     t = Tables(spark, folder)
     dead = spark.read.parquet(dead_letters)
     outcomes, admitted, still_dead = admission.replay_dead_letters(
@@ -128,5 +142,5 @@ def run_replay(spark: SparkSession, folder: str, dead_letters: str, out: str, le
     if not purge:
         current = current_ledger(spark, folder, ledger_root)
         fresh = admitted.join(current.select("id"), "id", "left_anti").select(*current.columns)
-        run.ledger = ledger.write_snapshot(current.unionByName(fresh), ledger_root)
+        run.ledger = ledger.append_rows(fresh, ledger_root)
     return run

@@ -20,9 +20,8 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("MessageId", T.StringType()),
     T.StructField("Message", T.StringType()),
-    T.StructField("MessageAttributes", T.StructType([
-        T.StructField("eventType", T.StructType([T.StructField("Value", T.StringType())])),
-    ])),
+    # As text: attributes of another shape leave the rest of the body readable.
+    T.StructField("MessageAttributes", T.StringType()),
     T.StructField(_CORRUPT, T.StringType()),
 ])
 
@@ -45,7 +44,7 @@ def _is_object(text: Column, parsed: Column) -> Column:
     return (
         parsed.isNotNull()
         & parsed[_CORRUPT].isNull()
-        & F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+        & F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
     )
 
 
@@ -82,7 +81,7 @@ def decode_envelopes(raw: DataFrame, distinct: bool = True) -> DataFrame:
         "received_at",
         "ok",
         keep(F.col("_env.MessageId")).alias("message_id"),
-        keep(F.col("_env.MessageAttributes.eventType.Value")).alias("event_type"),
+        keep(F.get_json_object("_env.MessageAttributes", "$.eventType.Value")).alias("event_type"),
         keep(_integer(F.col("_msg.bookingId"))).alias("booking_id"),
         keep(F.when(seq_text.isNull(), F.lit(0).cast("bigint")).otherwise(_integer(seq_text))).alias("status_seq"),
         keep(_integer(F.col("_msg.movementSeq"))).alias("movement_seq"),
@@ -96,7 +95,8 @@ def decoded_messages(decoded: DataFrame) -> DataFrame:
     """One row per distinct message id of the decodable deliveries.
 
     Redeliveries carry the same message id; the message is taken from its
-    earliest delivery and ``created_date`` is that delivery's arrival time.
+    earliest delivery and ``created_date`` is that delivery's arrival time. A
+    body without a message id gets a hash of itself as its id.
     This is an aggregation, so a message delivered very many times is
     combined map-side before the shuffle.
     """
@@ -105,9 +105,11 @@ def decoded_messages(decoded: DataFrame) -> DataFrame:
         "status_seq", "movement_seq", "payload",
     )).alias("_first")
     return (
-        decoded.filter("ok")
-        .groupBy("message_id")
-        .agg(first)
+        decoded.groupBy(F.coalesce("message_id", F.sha2("body", 256)).alias("message_id"))
+        # Filtered after the grouping: a filter before it would be pushed below
+        # the decoding and parse every body again.
+        .agg(first, F.max("ok").alias("_ok"))
+        .filter("_ok")
         .select(
             "message_id",
             F.col("_first.received_at").alias("created_date"),

@@ -7,8 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from custodylink.operators.ledger import latest_snapshot
+from custodylink.operators.ledger import append_rows, latest_snapshot, write_snapshot
 from custodylink.plans import runs
+from custodylink.streaming.sinks import write_batch
 
 TICK = datetime(2024, 4, 1)
 
@@ -18,16 +19,19 @@ def test_admission_tick_retry_expiry_and_reports(spark, data_dir, tmp_path):
     out, ledger_root = str(tmp_path / "out"), str(tmp_path / "ledger")
 
     first = runs.run_admission(spark, folder, out, ledger_root)
-    admitted = spark.read.parquet(first.ledger)
+    admitted = runs.current_ledger(spark, folder, ledger_root)
+    fresh = spark.read.parquet(first.ledger)
+    assert fresh.count() > 0 and admitted.join(fresh, "id", "left_semi").count() == fresh.count()
     assert admitted.count() == admitted.select("id").distinct().count()
     dead = spark.read.parquet(first.path("dead_letters"))
     assert set(dead.columns) == {"delivery_id", "received_at", "reason", "raw"} and dead.count() > 0
 
     again = runs.run_admission(spark, folder, out, ledger_root)
-    assert spark.read.parquet(again.ledger).count() == admitted.count()
-    assert latest_snapshot(spark, ledger_root).rsplit("/", 1)[-1] == again.ledger.rsplit("/", 1)[-1]
+    assert spark.read.parquet(again.ledger).count() == 0
+    assert runs.current_ledger(spark, folder, ledger_root).count() == admitted.count()
 
     tick = runs.run_tick(spark, folder, out, ledger_root, TICK)
+    assert latest_snapshot(spark, ledger_root).rsplit("/", 1)[-1] == tick.ledger.rsplit("/", 1)[-1]
     after = spark.read.parquet(tick.ledger)
     attempts = spark.read.parquet(tick.path("attempts"))
     assert attempts.count() > 0
@@ -80,3 +84,24 @@ def test_replay_admits_letters_once_bookings_exist(spark, data_dir, tmp_path):
     assert spark.read.parquet(run.ledger).join(admitted_ids, "id", "left_semi").count() == admitted_ids.distinct().count()
     purged = runs.run_replay(spark, folder, str(tmp_path / "dead"), str(tmp_path / "out"), str(tmp_path / "ledger"), purge=True)
     assert {r["outcome"] for r in spark.read.parquet(purged.path("outcomes")).collect()} == {"purged"}
+
+
+def test_rows_added_during_a_pass_are_not_lost(spark, data_dir, tmp_path):
+    folder, root = os.path.join(data_dir, "sf0.001"), str(tmp_path / "ledger")
+    row = runs.current_ledger(spark, folder, None).limit(1)
+
+    def new(name: str):
+        return row.withColumn("id", F.lit(name))
+
+    append_rows(new("before"), root)
+    current, added = runs.read_ledger(spark, folder, root)
+    # While the pass runs, admission and the stream both add rows.
+    append_rows(new("meanwhile"), root)
+    write_batch(new("streamed"), root, 0)
+    write_snapshot(current.filter("id != 'before'"), root, added)
+    found = {r["id"] for r in runs.current_ledger(spark, folder, root).select("id").collect()}
+    assert {"meanwhile", "streamed"} <= found and "before" not in found
+    current, added = runs.read_ledger(spark, folder, root)
+    write_snapshot(current, root, added)
+    assert runs.read_ledger(spark, folder, root)[1] == []
+    assert runs.current_ledger(spark, folder, root).count() == current.count() == len(found)
