@@ -198,6 +198,52 @@ def sentence_date_matches(candidates: DataFrame, booking_dates: DataFrame, custo
     ).select("booking_id", "crn")
 
 
+def tolerance_effect(candidates: DataFrame, booking_dates: DataFrame, custodial: DataFrame,
+                     widest_days: int = 30) -> DataFrame:
+    """Requests that fail, link or match too often at every tolerance from 0 to ``widest_days``.
+
+    Only requests found through a PNC or CRO depend on a sentence date. What
+    decides at any tolerance is how far the nearest and the second nearest
+    candidate are, so each request is compared once, not once per tolerance.
+    """
+    dependent = candidates.filter(F.col("matched_by") == EXTERNAL_KEY).select("booking_id", "crn").distinct()
+    dated = dependent.join(
+        booking_dates.select("booking_id", F.col("start_date").alias("_booking_date")), "booking_id"
+    )
+    near = band_join(
+        dated, custodial.select("crn", F.col("start_date").alias("_conviction_date")), ["crn"],
+        "_booking_date", "_conviction_date", widest_days,
+    )
+    apart = near.groupBy("booking_id", "crn").agg(
+        F.min(F.abs(F.datediff("_conviction_date", "_booking_date"))).alias("days")
+    )
+    # At most one entry per day of the widest tolerance.
+    at = F.array_sort(F.collect_list(F.struct("days", "n")))
+    nearest = apart.groupBy("booking_id", "days").agg(F.count(F.lit(1)).alias("n")).groupBy("booking_id").agg(at.alias("at"))
+    first = F.get("at", F.lit(0))
+    pairs = (
+        dependent.select("booking_id").distinct().join(nearest, "booking_id", "left")
+        .select(
+            first["days"].alias("first"),
+            F.when(first["n"] > 1, first["days"]).otherwise(F.get("at", F.lit(1))["days"]).alias("second"),
+        )
+        .groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    )
+    none = candidates.sparkSession.range(1).select(
+        F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("second"), F.lit(0).cast("bigint").alias("n")
+    )
+    tolerance = F.explode(F.sequence(F.lit(0), F.lit(widest_days))).alias("tolerance_days")
+    enough = F.coalesce(F.col("first") <= F.col("tolerance_days"), F.lit(False))
+    several = F.coalesce(F.col("second") <= F.col("tolerance_days"), F.lit(False))
+
+    def total(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("n")).otherwise(0))
+
+    return pairs.unionByName(none).select("first", "second", "n", tolerance).groupBy("tolerance_days").agg(
+        total(~enough).alias("unconfirmed"), total(enough & ~several).alias("new_links"), total(several).alias("too_many")
+    )
+
+
 def match_statistics(candidates: DataFrame, confirmed: DataFrame) -> DataFrame:
     """Per request: label, candidate and confirmed counts and sorted CRN lists.
 

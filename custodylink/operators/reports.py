@@ -158,6 +158,42 @@ def sla_breakdown(ledger: DataFrame, as_of: datetime, sla_days: int = 7) -> Data
     return rows.groupBy(bucket.alias("bucket"), category.alias("category")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def daily_backlog(ledger: DataFrame, sla_days: int = 7) -> DataFrame:
+    """Status changes created, finished, open and past their SLA at the end of every day.
+
+    Days run from the first row's to the last one created or finished, without
+    gaps. Each row adds to the day it becomes open or late and takes away from
+    the day that ends it; running totals over the days, one row each, do the
+    rest, so no row is compared with every day it was open.
+    """
+    rows = ledger.filter(F.col("event_type") == STATUS).select(
+        F.to_date("created_date").alias("created"), F.to_date("processed_date").alias("finished")
+    )
+    late = F.date_add("created", sla_days)
+    # greatest() skips nulls, which must stay: an unfinished row never closes.
+    closed = F.when(F.col("finished").isNotNull() & F.col("created").isNotNull(), F.greatest("created", "finished"))
+    closed_late = F.when(closed.isNotNull(), F.greatest(late, "finished"))
+    kinds = ("created", "finished", "opened", "late")
+
+    def change(day: Column, **by: int) -> Column:
+        return F.struct(day.alias("day"), *[F.lit(by.get(kind, 0)).alias(kind) for kind in kinds])
+
+    changes = rows.select(F.inline(F.array(
+        change(F.col("created"), created=1, opened=1), change(F.col("finished"), finished=1),
+        change(closed, opened=-1), change(late, late=1), change(closed_late, late=-1),
+    ))).filter(F.col("day").isNotNull())
+    per_day = changes.groupBy("day").agg(*[F.sum(kind).alias(kind) for kind in kinds])
+    days = rows.agg(F.min("created").alias("low"), F.greatest(F.max("created"), F.max("finished")).alias("high")).filter(
+        F.col("low").isNotNull()
+    ).select(F.explode(F.sequence("low", "high")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(per_day, "day", "left").select(
+        "day", F.coalesce("created", F.lit(0)).alias("created"), F.coalesce("finished", F.lit(0)).alias("finished"),
+        F.coalesce(F.sum("opened").over(so_far), F.lit(0)).alias("open"),
+        F.coalesce(F.sum("late").over(so_far), F.lit(0)).alias("past_sla"),
+    )
+
+
 def _report_rows(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     selected = rows.select(
         "id", "booking_id", "booking_no", "created_date",

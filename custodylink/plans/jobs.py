@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodylink.operators import admission, audit, chains, coalesce, ledger, linkage, lookups, metrics, reports, traffic
+from custodylink.operators import admission, audit, chains, coalesce, identifiers, ledger, linkage, lookups, metrics, reports, traffic
 from custodylink.operators import updates
 from custodylink.operators.outbox import OUTBOX_COLUMNS, identifier_added_events, identifier_updated_events
 from custodylink.plans import processing
@@ -235,6 +235,24 @@ def classify_matches_job(spark: SparkSession, folder: str) -> DataFrame:
     return _classified(Tables(spark, folder)).select("booking_id", "outcome", "crn", "matching_crns")
 
 
+def tolerance_effect_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings that would link, fail or match too often at other date tolerances."""
+    t = Tables(spark, folder)
+    chain = _chain(t)
+    return linkage.tolerance_effect(chain["candidates"], chain["dates"], linkage.custodial_sentence_dates(t.convictions()))
+
+
+def shared_identifiers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """PNC and CRO numbers, such as placeholders, that make matching return too many candidates."""
+    t = Tables(spark, folder)
+    return identifiers.shared_identifiers(t.prisoners(), t.probation_cases())
+
+
+def duplicate_case_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Probation cases that are probably one person."""
+    return identifiers.duplicate_case_groups(Tables(spark, folder).probation_cases())
+
+
 def _new_links(t: Tables) -> DataFrame:
     return _classified(t).filter(F.col("outcome") == linkage.NEW_LINK).join(
         t.bookings().select("booking_id", "offender_no", "booking_no"), "booking_id"
@@ -391,6 +409,11 @@ def busiest_bookings_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.busiest_bookings(Tables(spark, folder).ledger(), BUSIEST_TOP)
 
 
+def daily_backlog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the matching backlog grows or shrinks, day by day."""
+    return reports.daily_backlog(Tables(spark, folder).ledger())
+
+
 def backlog_by_prison_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.backlog_by_prison(Tables(spark, folder).ledger())
 
