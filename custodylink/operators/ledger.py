@@ -193,6 +193,39 @@ def append_rows(rows: DataFrame, root: str) -> str:
     return target
 
 
+def append_changes(changes: DataFrame, root: str, kind: str) -> None:
+    """Keep what a pass changed in a probation table, beside the ledger, for the passes after it."""
+    stamp = _stamp()
+    changes.withColumn("written", F.lit(stamp)).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{kind}-{stamp}")
+
+
+def latest_changes(spark: SparkSession, root: str, kind: str, keys: list[str], value: str) -> DataFrame | None:
+    """The last ``value`` that any pass gave each key, or None before the first pass."""
+    folders = _committed(spark, f"{root.rstrip('/')}/{kind}-*")
+    if not folders:
+        return None
+    return spark.read.parquet(*folders).groupBy(*keys).agg(F.max_by(value, "written").alias(value))
+
+
+def message_fates(added: DataFrame, attempts: DataFrame, after: DataFrame) -> DataFrame:
+    """What a pass did with each row of ``added``, given its ``attempts`` and the ledger ``after`` it.
+
+    ``fate`` is processed (attempted), superseded (no longer in the ledger) or
+    waiting (its booking was not due).
+    """
+    outcome = attempts.select("id", F.struct("done", "status", "matching_crns").alias("_outcome"))
+    found = lookup(lookup(added.select("id", "booking_id", "event_type", "status"), outcome, ["id"], "_tried"),
+                   after.select("id"), ["id"], "_kept")
+    waiting = ~F.col("_tried") & F.col("_kept")
+    return found.select(
+        "id", "booking_id", "event_type",
+        F.when(F.col("_tried"), "processed").when(F.col("_kept"), "waiting").otherwise("superseded").alias("fate"),
+        F.when(waiting, False).otherwise(F.col("_outcome.done")).alias("done"),
+        F.when(waiting, F.col("status")).otherwise(F.col("_outcome.status")).alias("status"),
+        F.col("_outcome.matching_crns").alias("matching_crns"),
+    )
+
+
 def additions(spark: SparkSession, root: str) -> list[str]:
     """Committed folders of rows added since the newest snapshot read the ledger.
 

@@ -306,16 +306,24 @@ def classify_matches(stats: DataFrame, policy: Policy = Policy(), agency: str |
 
 def linkage_statistics(bookings: DataFrame, prisoners: DataFrame, cases: DataFrame, terms: DataFrame,
                        convictions: DataFrame, policy: Policy = Policy(),
-                       only_bookings: DataFrame | None = None) -> dict[str, DataFrame]:
+                       only_bookings: DataFrame | None = None,
+                       known_candidates: DataFrame | None = None) -> dict[str, DataFrame]:
     """The matching chain for active bookings with a prisoner record.
 
     Returns the intermediate frames by name (requests, candidates, dates,
     confirmed, stats) so callers can reuse them in one plan.
     ``only_bookings`` (booking_id) restricts the work to those bookings.
+    ``known_candidates`` (booking_id, matched_by, crn), the answers of a matching
+    service, replace the search; a request without any has no match.
     """
     scope = bookings if only_bookings is None else bookings.join(only_bookings, "booking_id", "left_semi")
     requests = match_requests(scope.filter(F.coalesce(F.col("active_flag"), F.lit(False))), prisoners).filter("found")
-    candidates = materialize(match_candidates(requests, cases))
+    if known_candidates is None:
+        candidates = materialize(match_candidates(requests, cases))
+    else:
+        candidates = requests.select("booking_id").join(
+            known_candidates.select("booking_id", "matched_by", "crn"), "booking_id", "left"
+        ).withColumn("matched_by", F.coalesce("matched_by", F.lit(NOTHING)))
     dates = latest_primary_sentence(terms)
     confirmed = sentence_date_matches(candidates, dates, custodial_sentence_dates(convictions), policy.tolerance_days)
     stats = match_statistics(candidates, confirmed)

@@ -48,6 +48,31 @@ def link_offender_numbers(cases: DataFrame, links: DataFrame, prefer: list[str]
     return joined.withColumn("noms_number", F.coalesce(F.col("_linked_no"), F.col("noms_number"))).drop("_linked_no")
 
 
+def number_writes(results: DataFrame) -> DataFrame:
+    """The booking numbers that ``assign_booking_numbers`` wrote: ``crn``,
+    ``conviction_index`` and ``booking_number``; the largest booking id wins."""
+    return results.filter(F.col("result").isin(INSERTED, UPDATED)).groupBy("crn", "conviction_index").agg(
+        F.max(F.struct("booking_id", "booking_no"))["booking_no"].alias("booking_number")
+    )
+
+
+def apply_conviction_changes(convictions: DataFrame, writes: DataFrame) -> DataFrame:
+    """``convictions`` with the booking numbers of ``writes`` on their custody records."""
+    written = writes.withColumnRenamed("booking_number", "_new_number")
+    number = F.col("custody").withField("booking_number", F.col("_new_number"))
+    return lookup(convictions, written, ["crn", "conviction_index"], "_written").withColumn(
+        "custody", F.when(F.col("_written"), number).otherwise(F.col("custody"))
+    ).drop("_written", "_new_number")
+
+
+def apply_case_changes(cases: DataFrame, changes: DataFrame) -> DataFrame:
+    """``cases`` with the offender numbers of ``changes`` (``crn``, ``noms_number``)."""
+    changed = changes.select("crn", F.col("noms_number").alias("_new"))
+    return lookup(cases, changed, ["crn"], "_changed").withColumn(
+        "noms_number", F.when(F.col("_changed"), F.col("_new")).otherwise(F.col("noms_number"))
+    ).drop("_changed", "_new")
+
+
 def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: DataFrame,
                            tolerance_days: int = 7) -> tuple[DataFrame, DataFrame]:
     """Write the booking number onto the custody record it belongs to.
@@ -91,19 +116,7 @@ def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: D
         F.when(single, F.col("_one.crn")).alias("crn"),
         F.when(single, F.col("_one.conviction_index")).alias("conviction_index"),
     )
-    writes = (
-        results.filter(F.col("result").isin(INSERTED, UPDATED))
-        .groupBy("crn", "conviction_index")
-        .agg(F.max(F.struct("booking_id", "booking_no")).alias("_w"))
-        .select("crn", "conviction_index", F.col("_w.booking_no").alias("_new_number"))
-    )
-    updated = lookup(convictions, writes, ["crn", "conviction_index"], "_written")
-    updated = updated.withColumn(
-        "custody",
-        F.when(F.col("_written"), F.col("custody").withField("booking_number", F.col("_new_number")))
-        .otherwise(F.col("custody")),
-    ).drop("_written", "_new_number")
-    return updated, results
+    return apply_conviction_changes(convictions, number_writes(results)), results
 
 
 def replace_offender_numbers(cases: DataFrame, pairs: DataFrame,

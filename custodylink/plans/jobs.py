@@ -485,9 +485,13 @@ def envelope_to_report_job(spark: SparkSession, folder: str) -> DataFrame:
     # Each pass reads the ledger the previous one wrote; materialising it in
     # the shared checkpoint folder keeps every pass's plan one pass deep.
     current = current.unionByName(fresh).checkpoint(eager=True)
-    current = processing.first_pass(current, refs, TICK, LIVE)["ledger"].checkpoint(eager=True)
-    for tier, _, _ in LIVE.retry_tiers:
-        current = processing.retry_pass(current, refs, tier, TICK, LIVE)["ledger"].checkpoint(eager=True)
+    for tier in [None, *[name for name, _, _ in LIVE.retry_tiers]]:
+        done = (
+            processing.first_pass(current, refs, TICK, LIVE) if tier is None
+            else processing.retry_pass(current, refs, tier, TICK, LIVE)
+        )
+        current = done["ledger"].checkpoint(eager=True)
+        refs = refs.after(done["case_changes"], done["conviction_changes"])
     return reports.match_summary(current, TICK)
 
 

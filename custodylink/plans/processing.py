@@ -17,7 +17,7 @@ produced.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,8 +26,9 @@ from pyspark.sql import types as T
 
 from custodylink.functions.columns import EPOCH, ntz
 from custodylink.operators import coalesce as co
+from custodylink.operators.admission import in_allowed_prisons
 from custodylink.operators.joins import lookup
-from custodylink.operators.ledger import apply_attempts, merge_ledger, retry_candidates
+from custodylink.operators.ledger import BOOKING_NOT_FOUND, apply_attempts, merge_ledger, retry_candidates
 from custodylink.operators.linkage import (
     LINKED,
     NEW_LINK,
@@ -41,9 +42,13 @@ from custodylink.operators.outbox import identifier_added_events, identifier_upd
 from custodylink.operators.updates import (
     DUPLICATES,
     NOT_FOUND,
+    apply_case_changes,
+    apply_conviction_changes,
     assign_booking_numbers,
     link_offender_numbers,
+    number_writes,
     replace_offender_numbers,
+    winning_links,
 )
 from custodylink.policy import (
     BOOKING,
@@ -84,6 +89,9 @@ class Refs:
     booking_identifiers: DataFrame
     probation_cases: DataFrame
     convictions: DataFrame
+    # Candidates a matching service found (booking_id, matched_by, crn); without
+    # them the pass searches the cases itself.
+    candidates: DataFrame | None = None
 
     @classmethod
     def read(cls, tables: Tables) -> Refs:
@@ -92,6 +100,25 @@ class Refs:
             tables.booking_identifiers(), tables.probation_cases(), tables.convictions(),
         )
 
+    def for_bookings(self, rows: DataFrame) -> Refs:
+        """Only what concerns the bookings of ``rows``, so a pass costs as much as the bookings it works on."""
+        due = materialize(rows.select("booking_id").distinct())
+
+        def of_due(table: DataFrame) -> DataFrame:
+            return table.join(due, "booking_id", "left_semi")
+
+        return replace(
+            self, bookings=of_due(self.bookings), sentence_details=of_due(self.sentence_details),
+            sentence_terms=of_due(self.sentence_terms), booking_identifiers=of_due(self.booking_identifiers),
+        )
+
+    def after(self, case_changes: DataFrame, conviction_changes: DataFrame) -> Refs:
+        """The tables as a pass left them, for the pass after it."""
+        return replace(
+            self, probation_cases=apply_case_changes(self.probation_cases, case_changes),
+            convictions=apply_conviction_changes(self.convictions, conviction_changes),
+        )
+
 
 def _parse_status_rows(rows: DataFrame) -> DataFrame:
     parsed = F.from_json("message", _PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt"})
@@ -140,12 +167,16 @@ def process_status_changes(rows: DataFrame, refs: Refs, as_of: datetime, policy:
     or outside the prisons of interest (7), finished as no longer valid for a
     trusted match outside them (8), retried when the booking number could not
     be assigned (9), or completed (10). A bad message, a missing booking or
-    a missing prisoner record is an ERROR retry.
+    a missing prisoner record is an ERROR retry. When several bookings would
+    link one case, the one with the latest message does; ``linked_now`` marks
+    the oldest of its rows, which made the link.
 
     Returns frames: ``decisions`` (per row), ``cases`` and ``convictions``
     (updated), ``links`` (applied), ``booking_results`` and ``outbox``.
     """
-    staged = _parse_status_rows(rows.filter(F.col("event_type") == STATUS))
+    rows = rows.filter(F.col("event_type") == STATUS)
+    refs = refs.for_bookings(rows)
+    staged = _parse_status_rows(rows)
     booking_cols = refs.bookings.select(
         "booking_id", "active_flag", "agency_id", F.col("offender_no").alias("current_offender_no"),
         F.col("booking_no").alias("current_booking_no"),
@@ -160,7 +191,7 @@ def process_status_changes(rows: DataFrame, refs: Refs, as_of: datetime, policy:
     pre_rule = (
         F.when(~F.col("_good_message"), F.lit("bad_message"))
         .when(~F.col("status_seq").eqNullSafe(0), F.lit("1"))
-        .when(~F.col("_booking_found"), F.lit("booking_not_found"))
+        .when(~F.col("_booking_found"), F.lit(BOOKING_NOT_FOUND))
         .when(F.col("sentence_start_date").isNull(), F.lit("2"))
         .when(~F.coalesce(F.col("active_flag"), F.lit(False)), F.lit("3"))
         .when(~F.coalesce(F.col("_prisoner"), F.lit(False)), F.lit("prisoner_not_found"))
@@ -168,19 +199,25 @@ def process_status_changes(rows: DataFrame, refs: Refs, as_of: datetime, policy:
     )
     staged = materialize(staged.withColumn("_pre", pre_rule))
 
-    to_match = staged.filter(F.col("_pre") == "match").select("booking_id").distinct()
+    # Of a booking's rows the oldest makes the link; its latest message decides between bookings.
+    to_match = staged.filter(F.col("_pre") == "match").groupBy("booking_id").agg(
+        F.min(F.struct("created_date", "id"))["id"].alias("link_row"), F.max("created_date").alias("claimed_at")
+    )
     chain = linkage_statistics(
         refs.bookings, refs.prisoners, refs.probation_cases, refs.sentence_terms, refs.convictions,
-        policy, only_bookings=to_match,
+        policy, only_bookings=to_match, known_candidates=refs.candidates,
     )
     stats = chain["stats"].join(refs.bookings.select("booking_id", "agency_id", "offender_no", "booking_no"), "booking_id")
     classified = materialize(classify_matches(stats, policy, agency="agency_id"))
 
-    links = classified.filter(F.col("outcome") == NEW_LINK).select("crn", "offender_no", "booking_id", "booking_no")
-    cases = materialize(link_offender_numbers(refs.probation_cases, links))
-    applied = cases.filter("linked").select("crn", F.col("linked_booking_id").alias("booking_id")).join(
-        links.select("booking_id", "offender_no", "booking_no", "crn"), ["crn", "booking_id"]
+    links = classified.filter(F.col("outcome") == NEW_LINK).join(to_match, "booking_id").select(
+        "crn", "offender_no", "booking_id", "booking_no", "link_row", "claimed_at"
+    )
+    applied = materialize(
+        links.join(winning_links(links, ["claimed_at", "booking_id"]).select("crn", "booking_id"), ["crn", "booking_id"])
+        .select("booking_id", "offender_no", "booking_no", "crn", "link_row")
     )
+    cases = link_offender_numbers(refs.probation_cases, applied)
 
     needs_number = classified.filter(F.col("outcome").isin(LINKED, NEW_LINK)).join(
         dates.select("booking_id", F.col("sentence_start_date").alias("start_date")), "booking_id"
@@ -193,7 +230,7 @@ def process_status_changes(rows: DataFrame, refs: Refs, as_of: datetime, policy:
         classified,
         booking_results.select("booking_id", F.col("result").alias("booking_number_result")),
         ["booking_id"], "_numbered",
-    ).join(applied.select("booking_id", F.lit(True).alias("linked_now")), "booking_id", "left")
+    ).join(applied.select("booking_id", "link_row"), "booking_id", "left")
     trusted = F.col("matched_by").isin(list(policy.trusted))
     rule = (
         F.when(F.col("outcome") == NO_MATCH, 4)
@@ -206,8 +243,7 @@ def process_status_changes(rows: DataFrame, refs: Refs, as_of: datetime, policy:
     )
     per_booking = per_booking.select(
         "booking_id", rule.alias("_match_rule"), "matched_by", "matches", "crns", "filtered_matches",
-        "filtered_crns", "crn", F.coalesce(F.col("linked_now"), F.lit(False)).alias("linked_now"),
-        "booking_number_result",
+        "filtered_crns", "crn", "link_row", "booking_number_result",
     )
     decided = staged.join(per_booking, "booking_id", "left")
     rule_col = (
@@ -223,27 +259,28 @@ def process_status_changes(rows: DataFrame, refs: Refs, as_of: datetime, policy:
         "rule", "status_seq", "active_flag", "agency_id",
         F.col("current_offender_no").alias("offender_no"), F.col("current_booking_no").alias("booking_no"),
         "sentence_start_date", "matched_by", "matches", "crns", "filtered_matches", "filtered_crns", "crn",
-        "linked_now", "booking_number_result",
+        F.coalesce(F.col("id") == F.col("link_row"), F.lit(False)).alias("linked_now"), "booking_number_result",
     )
     outbox = identifier_added_events(applied, as_of)
     return {
         "decisions": decisions,
         "cases": cases,
         "convictions": convictions,
-        "links": applied,
+        "links": applied.drop("link_row"),
         "booking_results": booking_results,
         "outbox": outbox,
     }
 
 
 def process_booking_changes(rows: DataFrame, refs: Refs, as_of: datetime,
-                            cases: DataFrame | None = None) -> dict[str, DataFrame]:
+                            cases: DataFrame | None = None, policy: Policy = Policy()) -> dict[str, DataFrame]:
     """Re-key probation cases for booking-number-changed ledger rows.
 
-    Rows whose booking exists yield (old, new) pairs from the booking's MERGED
+    Rows whose booking is at an allowed prison yield (old, new) pairs from the booking's MERGED
     identifiers. When several rows claim one old number, the latest
     ``created_date`` wins, then the smallest id; the others are NOT_FOUND.
-    Every row completes. ``cases`` defaults to the table as read; pass the
+    A row whose booking does not exist is an ERROR retry; every other row
+    completes, also where the prison is not allowed. ``cases`` defaults to the table as read; pass the
     cases updated earlier in the pass to chain the phases.
 
     Returns frames: ``results`` (id, old_offender_no, new_offender_no, crn,
@@ -251,7 +288,9 @@ def process_booking_changes(rows: DataFrame, refs: Refs, as_of: datetime,
     """
     cases = refs.probation_cases if cases is None else cases
     changes = rows.filter(F.col("event_type") == BOOKING)
-    existing = changes.join(refs.bookings.select("booking_id"), "booking_id", "left_semi")
+    refs = refs.for_bookings(changes)
+    allowed = in_allowed_prisons(refs.bookings, policy.allowed)
+    existing = changes.join(allowed.select("booking_id"), "booking_id", "left_semi")
     pairs = merged_identifiers(refs.bookings, refs.booking_identifiers).join(
         existing.select("id", "booking_id", "created_date"), "booking_id"
     ).dropDuplicates(["id", "old_offender_no"])
@@ -259,15 +298,14 @@ def process_booking_changes(rows: DataFrame, refs: Refs, as_of: datetime,
     claim = F.struct((-micros).alias("newest"), F.col("id").alias("id"))
     updated, pair_results, case_results = replace_offender_numbers(cases, pairs, claim)
     results = case_results.select("id", "old_offender_no", "new_offender_no", "crn", "result")
-    decisions = changes.select(
-        *[c for c in ATTEMPT_COLUMNS if c in changes.columns],
-    ).withColumns({
+    found = F.col("_found")
+    decisions = lookup(changes, refs.bookings.select("booking_id"), ["booking_id"], "_found").withColumns({
         "attempted_at": ntz(as_of),
-        "done": F.lit(True),
-        "status": F.lit(COMPLETED),
+        "done": found,
+        "status": F.when(found, COMPLETED).otherwise(ERROR),
         "matching_crns": F.lit(None).cast("string"),
         "retry_until": F.lit(None).cast("date"),
-        "error_reason": F.lit(None).cast("string"),
+        "error_reason": F.when(~found, BOOKING_NOT_FOUND),
     })
     changed = case_results.filter(F.col("result") == "UPDATED").join(
         refs.bookings.select("booking_id", "booking_no"), "booking_id"
@@ -300,8 +338,9 @@ def process_rows(rows: DataFrame, refs: Refs, as_of: datetime, policy: Policy =
     """Status changes first, then booking-number changes on the cases the
     status phase updated, then every other type; one attempt per row."""
     status = process_status_changes(rows, refs, as_of, policy)
-    linked_cases = status["cases"].drop("linked", "linked_booking_id")
-    booking = process_booking_changes(rows, refs, as_of, cases=linked_cases)
+    linked_cases = status["cases"].drop("linked_booking_id")
+    booking = process_booking_changes(rows, refs, as_of, linked_cases, policy)
+    changed = booking["cases"].filter(F.col("linked") | F.col("changed")).select("crn", "noms_number")
     attempts = (
         status["decisions"].select(*ATTEMPT_COLUMNS)
         .unionByName(booking["decisions"])
@@ -314,8 +353,10 @@ def process_rows(rows: DataFrame, refs: Refs, as_of: datetime, policy: Policy =
         "links": status["links"],
         "replace_results": booking["pair_results"],
         "case_results": booking["case_results"],
-        "cases": booking["cases"].drop("changed", "previous_offender_no", "rekey_booking_id"),
+        "cases": booking["cases"].drop("linked", "changed", "previous_offender_no", "rekey_booking_id"),
+        "case_changes": materialize(changed),
         "convictions": status["convictions"],
+        "conviction_changes": materialize(number_writes(status["booking_results"])),
         "outbox": status["outbox"].unionByName(booking["outbox"]),
     }
 

@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from custodylink.operators import admission, audit, ledger, reports
 from custodylink.operators.outbox import write_outbox
@@ -22,7 +23,8 @@ from custodylink.plans import processing
 from custodylink.policy import Policy
 from custodylink.session import materialize
 from custodylink.sources.envelopes import decode_envelopes, decoded_messages
-from custodylink.sources.tables import Tables
+from custodylink.sources.tables import SCHEMAS, Tables
+from custodylink.streaming.ingest import ingest_stream
 
 
 @dataclass
@@ -77,13 +79,41 @@ def run_admission(spark: SparkSession, folder: str, out: str, ledger_root: str,
     return run
 
 
+def run_stream(spark: SparkSession, folder: str, source: str, out: str, ledger_root: str,
+               policy: Policy = Policy(), files_per_batch: int = 100, available_now: bool = True) -> StreamingQuery:
+    """Start admitting the envelopes that arrive as Parquet files in ``source``.
+
+    Admitted rows go to ``ledger_root``, where the next tick finds them, and dead
+    letters to ``out``. Started again, the stream carries on where it stopped;
+    with ``available_now`` it ends when it has read what is there.
+    """
+    t = Tables(spark, folder)
+    arriving = spark.readStream.schema(SCHEMAS["envelopes"]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return ingest_stream(
+        arriving, t.bookings(), t.sentence_details(), t.booking_identifiers(), ledger_root,
+        f"{out.rstrip('/')}/streamed-dead-letters", f"{ledger_root.rstrip('/')}/stream-checkpoint", policy, available_now,
+    )
+
+
+# The probation columns a pass changes, by table: the row's key and the column.
+CHANGES = {"case-changes": (["crn"], "noms_number"), "conviction-changes": (["crn", "conviction_index"], "booking_number")}
+
+
+def read_refs(spark: SparkSession, folder: str, ledger_root: str) -> processing.Refs:
+    """The folder's tables with everything that earlier passes changed."""
+    refs = processing.Refs.read(Tables(spark, folder))
+    cases, convictions = (ledger.latest_changes(spark, ledger_root, kind, *CHANGES[kind]) for kind in CHANGES)
+    return refs if cases is None or convictions is None else refs.after(cases, convictions)
+
+
 def run_tick(spark: SparkSession, folder: str, out: str, ledger_root: str, as_of: datetime,
              tier: str | None = None, policy: Policy = Policy()) -> RunOutput:
     """One processing tick: the first pass, or a retry pass when ``tier`` is
-    given. Writes the attempts, updated probation cases and convictions, the
-    outbound events (by event type) and audit rows, then the new ledger."""
-    t = Tables(spark, folder)
-    refs = processing.Refs.read(t)
+    given. Writes the attempts, the changed numbers of probation cases and
+    convictions, the outbound events (by event type) and audit rows, then the
+    new ledger. Later ticks see the changed numbers, so a case is linked and
+    announced once."""
+    refs = read_refs(spark, folder, ledger_root)
     current, added = read_ledger(spark, folder, ledger_root)
     run = _run_root(out, "tick" if tier is None else f"retry-{tier}")
     result = (
@@ -92,12 +122,14 @@ def run_tick(spark: SparkSession, folder: str, out: str, ledger_root: str, as_of
         else processing.retry_pass(current, refs, tier, as_of, policy)
     )
     result["attempts"].write.parquet(run.path("attempts"))
-    result["cases"].write.parquet(run.path("probation_cases"))
-    result["convictions"].write.parquet(run.path("convictions"))
+    result["case_changes"].write.parquet(run.path("case_changes"))
+    result["conviction_changes"].write.parquet(run.path("conviction_changes"))
     write_outbox(result["outbox"], run.path("outbox"))
     status_audit = audit.audit_events(result["status_decisions"])
     booking_audit = audit.booking_change_audit(result["case_results"], as_of)
     status_audit.unionByName(booking_audit).write.parquet(run.path("audit"))
+    ledger.append_changes(result["case_changes"], ledger_root, "case-changes")
+    ledger.append_changes(result["conviction_changes"], ledger_root, "conviction-changes")
     run.ledger = ledger.write_snapshot(result["ledger"], ledger_root, added)
     return run
 
@@ -113,15 +145,22 @@ def run_expiry(spark: SparkSession, folder: str, out: str, ledger_root: str, as_
 
 
 def run_reports(spark: SparkSession, folder: str, out: str, ledger_root: str | None, as_of: datetime,
-                sla_days: int = 7, days_old: int = 7) -> RunOutput:
+                sla_days: int = 7, days_old: int = 7, location_id: str | None = None, event_type: str | None = None,
+                processed_after: datetime | None = None, processed_before: datetime | None = None,
+                created_after: datetime | None = None, created_before: datetime | None = None) -> RunOutput:
     """The in-progress, not-matched and processed reports as CSV and the
-    match summary as a JSON document."""
+    match summary as a JSON document. The filters narrow the processed report;
+    prison and creation dates also narrow the summary."""
     current = current_ledger(spark, folder, ledger_root)
     run = _run_root(out, "reports")
     reports.write_report_csv(reports.in_progress_report(current), run.path("in_progress"))
     reports.write_report_csv(reports.not_matched_report(current, as_of, days_old), run.path("not_matched"))
-    reports.write_report_csv(reports.processed_report(current), run.path("processed"))
-    summary = reports.summary_json(reports.match_summary(current, as_of, sla_days=sla_days))
+    reports.write_report_csv(reports.processed_report(
+        current, location_id, event_type, processed_after, processed_before, created_after, created_before
+    ), run.path("processed"))
+    summary = reports.summary_json(reports.match_summary(
+        current, as_of, location_id=location_id, created_after=created_after, created_before=created_before, sla_days=sla_days
+    ))
     summary.select(F.col("json").alias("value")).write.text(run.path("match_summary"))
     return run
 

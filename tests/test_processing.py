@@ -4,12 +4,13 @@ a booking-number change, checked through first_pass."""
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from custodylink.plans.processing import Refs, first_pass, process_status_changes
+from custodylink.plans.processing import Refs, first_pass, process_booking_changes, process_status_changes, retry_pass
 from custodylink.policy import BOOKING, STATUS, Policy
 from custodylink.sources.tables import SCHEMAS
 
@@ -133,8 +134,64 @@ def test_audit_events_name_each_outcome(spark):
     assert summary["successful"] == summary["matches"] - summary["no_matches"] - summary["too_many_matches"]
 
 
+def ledger_row(row_id, booking_id, event_type=STATUS, **changed):
+    # A made-up message of the booking.
+    return dict(id=row_id, booking_id=booking_id, event_type=event_type, retry_count=1, delete_by=0, reportable=True,
+                created_date=AS_OF - timedelta(hours=2), message=json.dumps({"bookingId": booking_id, "imprisonmentStatusSeq": 0})) | changed
+
+
+def test_a_link_is_audited_once_for_all_rows_of_its_booking(spark):
+    from custodylink.operators import audit
+
+    refs, _ = build(spark)
+    rows = frame(spark, "ledger", [
+        ledger_row("second", 10), ledger_row("first", 10, created_date=AS_OF - timedelta(hours=3)),
+        ledger_row("other sequence", 10, created_date=AS_OF - timedelta(hours=4), message='{"bookingId": 10, "imprisonmentStatusSeq": 5}'),
+    ])
+    events = audit.audit_events(process_status_changes(rows, refs, AS_OF)["decisions"]).collect()
+    assert [e["id"] for e in events if e["name"] == "P2POffenderNumberSet"] == ["first"]
+
+
+def test_the_latest_message_links_a_case_that_two_bookings_claim(spark):
+    refs, _ = build(spark)
+    twin = [dict(offender_no="A4", ordinal=0, pnc_number="P10")]
+    others = refs.prisoners.filter("offender_no != 'A4'")
+    refs = replace(refs, prisoners=others.unionByName(frame(spark, "prisoners", twin)))
+    rows = frame(spark, "ledger", [ledger_row("late", 4, created_date=AS_OF - timedelta(hours=1)), ledger_row("early", 10)])
+    links = process_status_changes(rows, refs, AS_OF)["links"].collect()
+    assert [(row["crn"], row["booking_id"]) for row in links] == [("C10", 4)]
+
+
+def test_known_candidates_replace_the_search(spark):
+    refs, _ = build(spark)
+    refs = replace(refs, candidates=spark.createDataFrame([(4, "EXTERNAL_KEY", "C10")], "booking_id long, matched_by string, crn string"))
+    decisions = process_status_changes(frame(spark, "ledger", [ledger_row("a", 4), ledger_row("b", 10)]), refs, AS_OF)["decisions"]
+    assert {r["id"]: (r["crn"], r["status"]) for r in decisions.collect()} == {"a": ("C10", "COMPLETED"), "b": (None, "NO_MATCH")}
+
+
+def test_booking_change_outside_the_allowed_prisons_or_without_a_booking(spark):
+    refs, _ = build(spark)
+    rows = frame(spark, "ledger", [ledger_row("elsewhere", 20, BOOKING), ledger_row("unknown", 99, BOOKING)])
+    out = process_booking_changes(rows, refs, AS_OF, policy=Policy(allowed=("XXX",)))
+    assert out["cases"].filter("changed").count() == 0 and out["outbox"].count() == 0
+    outcomes = {r["id"]: (r["done"], r["status"], r["error_reason"]) for r in out["decisions"].collect()}
+    assert outcomes == {"elsewhere": (True, "COMPLETED", None), "unknown": (False, "ERROR", "booking_not_found")}
+
+
+def test_retries_see_the_links_of_earlier_passes(spark):
+    refs, _ = build(spark)
+    # The case of booking 10 has no active conviction, so its booking number always fails.
+    refs = replace(refs, convictions=refs.convictions.withColumn("active", F.lit(False)))
+    ledger, events = frame(spark, "ledger", [ledger_row("r10", 10)]), []
+    for _ in range(2):
+        out = retry_pass(ledger, refs, "short", AS_OF)
+        events += out["outbox"].collect()
+        assert [r["status"] for r in out["attempts"].collect()] == ["BOOKING_NUMBER_NOT_ASSIGNED"]
+        ledger, refs = out["ledger"], refs.after(out["case_changes"], out["conviction_changes"])
+    assert [event["crn"] for event in events] == ["C10"]
+
+
 def test_retry_pass_updates_only_its_tier(spark, sf001):
-    from custodylink.plans.processing import retry_pass
     from custodylink.sources.tables import Tables
 
     tables = Tables(spark, sf001)

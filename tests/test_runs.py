@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from custodylink.operators.ledger import append_rows, latest_snapshot, write_snapshot
+from custodylink.operators.ledger import append_rows, latest_snapshot, message_fates, write_snapshot
 from custodylink.plans import runs
 from custodylink.streaming.sinks import write_batch
 
@@ -105,3 +106,31 @@ def test_rows_added_during_a_pass_are_not_lost(spark, data_dir, tmp_path):
     write_snapshot(current, root, added)
     assert runs.read_ledger(spark, folder, root)[1] == []
     assert runs.current_ledger(spark, folder, root).count() == current.count() == len(found)
+
+
+def test_ticks_process_streamed_messages_once_and_announce_each_link_once(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    source, out, root = (str(tmp_path / name) for name in ("source", "out", "ledger"))
+    envelopes = spark.read.parquet(f"{folder}/envelopes.parquet")
+    cut = envelopes.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    for part in (F.col("received_at") <= cut, F.col("received_at") > cut):
+        # The second part arrives while the stream is stopped.
+        envelopes.filter(part).write.mode("append").parquet(source)
+        runs.run_stream(spark, folder, source, out, root).awaitTermination()
+    given = runs.current_ledger(spark, folder, None).select("id")
+    current = runs.current_ledger(spark, folder, root)
+    streamed = current.join(given, "id", "left_anti")
+    admission_root = str(tmp_path / "admission")
+    runs.run_admission(spark, folder, out, admission_root)
+    batch = runs.current_ledger(spark, folder, admission_root).join(given, "id", "left_anti")
+    ids = {r["id"] for r in streamed.select("id").collect()}
+    assert ids and ids == {r["id"] for r in batch.select("id").collect()} and streamed.count() == len(ids)
+
+    tick = runs.run_tick(spark, folder, out, root, datetime(2024, 4, 10))
+    fates = message_fates(streamed, spark.read.parquet(tick.path("attempts")), spark.read.parquet(tick.ledger)).collect()
+    assert {r["id"] for r in fates} == ids and any(r["fate"] == "processed" for r in fates)
+    runs.run_tick(spark, folder, out, root, datetime(2024, 4, 10), tier="short")
+    added = [line for part in (tmp_path / "out").glob("*/outbox/event_type=*.added/part-*") for line in part.read_text().splitlines()]
+    cases = [json.loads(line)["personReference"]["identifiers"][0]["value"] for line in added]
+    assert cases and len(cases) == len(set(cases))
+    assert all(json.loads(line)["description"] for line in added)
