@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -46,23 +46,38 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model, self.symbols = self.tokenizer.model, byte_symbols()
+        self.space = self.symbols[ord(" ")]
         self.known = Remembered(self._word)
-        self.marks, self.first = Remembered(self._text, 10_000), Remembered(self._text, 10_000)
+        self.marks, self.first = Remembered(self._text, 10_000), Remembered(self._first, 100_000)
 
     def _text(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, symbols: str) -> bytes:
+        """Letters are never split, so they can go to the model at once."""
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
 
     def _word(self, word: str) -> bytes:
         """A word and the space before it."""
+        if word.isalpha():
+            if word.isascii():
+                return self._letters(self.space + word)
+            return self._letters("".join([self.symbols[byte] for byte in (" " + word).encode()]))
         letters = word.rstrip(_MARKS)
-        if not letters.isalpha():
-            return self._text(" " + word)
-        if letters != word:
+        if letters != word and letters.isalpha():
             return self.known[letters] + self.marks[word[len(letters):]]
-        # Letters are never split, so they can go to the model at once.
-        ids = [token.id for token in self.model.tokenize("".join([self.symbols[byte] for byte in (" " + word).encode()]))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        # A single line break between two words stands for itself.
+        line, broken, rest = word.partition("\n")
+        if broken and line and rest and not line[-1].isspace() and not rest[0].isspace():
+            return self.known[line] + self.marks[broken] + self.first[rest]
+        return self._text(" " + word)
+
+    def _first(self, word: str) -> bytes:
+        """A word without a space before it, at the start of a text or line."""
+        letters = word.rstrip(_MARKS)
+        if letters.isascii() and letters.isalpha():
+            return self._letters(letters) + (self.marks[word[len(letters):]] if letters != word else b"")
+        return self._text(word)
 
     def encode(self, text: str) -> np.ndarray:
         first, *words = text.split(" ") if _GAP.search(text) is None else _CUT.split(text)
