@@ -153,6 +153,9 @@ def validate_booking_changes(messages: DataFrame, bookings: DataFrame, identifie
 def quarantine_events(decoded: DataFrame, bookings: DataFrame, sentence_details: DataFrame) -> DataFrame:
     """Deliveries that cannot be admitted safely, with the first reason and raw text.
 
+    Exact repeats of a delivery give one row. They are removed last, so only
+    the few failing bodies are shuffled for it.
+
     Only status and booking-number types are looked up; any other type, a
     lower-case spelling included, is unhandled rather than failed.
     """
@@ -174,6 +177,7 @@ def quarantine_events(decoded: DataFrame, bookings: DataFrame, sentence_details:
         looked.withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
         .select("delivery_id", "received_at", "reason", F.col("body").alias("raw"))
+        .distinct()
     )
 
 

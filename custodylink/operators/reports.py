@@ -242,16 +242,13 @@ def processed_report(ledger: DataFrame, location_id: str | None = None, event_ty
     return _report_rows(rows, ["processed_date"])
 
 
-def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write a row report as CSV text in rank order.
+def report_lines(report: DataFrame) -> DataFrame:
+    """A row report as CSV: ``line`` by ``position``, the header at 0.
 
     Headers are the column names upper-cased without underscores, in
     alphabetical order; every field is quoted (a quote inside doubled), nulls
     are written as "", and timestamps always print seconds
-    (``yyyy-MM-ddTHH:mm:ss``). Lines are rendered by Spark and written in
-    order, so the part files read in name order make one document: a single
-    header line first (Spark's CSV writer would repeat it in every part), and
-    nothing at all for an empty report.
+    (``yyyy-MM-ddTHH:mm:ss``). An empty report has no lines at all.
     """
     columns = sorted((c for c in report.columns if c != "rank"), key=lambda c: c.replace("_", "").upper())
     types = dict(report.dtypes)
@@ -264,21 +261,38 @@ def write_report_csv(report: DataFrame, path: str) -> None:
         return F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
 
     header = ",".join(f'"{c.replace("_", "").upper()}"' for c in columns)
-    position = F.col("rank") if "rank" in report.columns else F.lit(0)
-    body = report.select(
-        F.concat_ws(",", *[field(c) for c in columns]).alias("value"),
-        F.lit(1).alias("_block"),
-        position.alias("_position"),
-    )
+    position = F.col("rank") if "rank" in report.columns else F.lit(1)
+    body = report.select(position.cast("long").alias("position"), F.concat_ws(",", *[field(c) for c in columns]).alias("line"))
     # The header comes from the first row found, so an empty report has none.
-    head = report.limit(1).select(F.lit(header).alias("value"), F.lit(0).alias("_block"), F.lit(0).alias("_position"))
-    (
-        head.unionByName(body)
-        .orderBy("_block", "_position")
-        .select("value")
-        .write.mode("errorifexists")
-        .text(path)
-    )
+    return report.limit(1).select(F.lit(0).cast("long").alias("position"), F.lit(header).alias("line")).unionByName(body)
+
+
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write the lines of a row report in order.
+
+    The part files read in name order make one document with a single header
+    (Spark's CSV writer would repeat it in every part).
+    """
+    lines = report_lines(report).orderBy("position").select(F.col("line").alias("value"))
+    lines.write.mode("errorifexists").text(path)
+
+
+def report_documents(ledger: DataFrame, as_of: datetime, days_old: int = 7, sla_days: int = 7) -> DataFrame:
+    """All standard reports as text: ``report``, ``position`` and ``line``.
+
+    ``match_summary`` is one JSON line; ``in_progress``, ``not_matched`` and
+    ``processed`` are CSV.
+    """
+    summary = summary_json(match_summary(ledger, as_of, sla_days=sla_days))
+    documents = summary.select(F.lit("match_summary").alias("report"), F.lit(0).cast("long").alias("position"), F.col("json").alias("line"))
+    tables = {
+        "in_progress": in_progress_report(ledger),
+        "not_matched": not_matched_report(ledger, as_of, days_old),
+        "processed": processed_report(ledger),
+    }
+    for name, table in tables.items():
+        documents = documents.unionByName(report_lines(table).withColumn("report", F.lit(name)))
+    return documents
 
 
 def backlog_by_prison(ledger: DataFrame) -> DataFrame:

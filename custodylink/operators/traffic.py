@@ -34,11 +34,14 @@ def duplicate_deliveries(decoded_rows: DataFrame) -> DataFrame:
 def arrival_lag_quantiles(decoded: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of arrival delay (seconds)
     per event type, with the exact count. ``accuracy`` bounds the rank error
-    at 1/accuracy of the row count."""
+    at 1/accuracy of the row count. Exact repeats of a delivery count once;
+    they are told by a hash of the body, so no body is shuffled."""
     lag = F.timestamp_diff("MICROSECOND", F.col("event_datetime"), F.col("received_at")) / F.lit(1e6)
     timed = decoded.filter(
         F.col("ok") & F.col("event_type").isNotNull() & F.col("event_datetime").isNotNull()
-    ).select("event_type", lag.alias("lag_seconds"))
+    ).select(
+        "event_type", lag.alias("lag_seconds"), "delivery_id", "received_at", F.sha2("body", 256).alias("body_hash")
+    ).dropDuplicates(["delivery_id", "received_at", "body_hash"])
     quantiles = F.percentile_approx("lag_seconds", [0.5, 0.95, 0.99], accuracy)
     return timed.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"), quantiles.alias("_q")).select(
         "event_type", "n",

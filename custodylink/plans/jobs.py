@@ -119,7 +119,7 @@ def admit_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_events_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return admission.quarantine_events(decode_envelopes(t.envelopes()), t.bookings(), t.sentence_details())
+    return admission.quarantine_events(decode_envelopes(t.envelopes(), distinct=False), t.bookings(), t.sentence_details())
 
 
 def recent_log_entries_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,7 +450,7 @@ def duplicate_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_lag_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return traffic.arrival_lag_quantiles(decode_envelopes(Tables(spark, folder).envelopes()))
+    return traffic.arrival_lag_quantiles(decode_envelopes(Tables(spark, folder).envelopes(), distinct=False))
 
 
 def approx_bookings_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,7 +475,7 @@ def consecutive_term_chains_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def envelope_to_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Admit the envelopes into the ledger, run a first pass and every retry
-    tier, and summarise the resulting backlog."""
+    tier, and return the backlog summary and every report as text lines."""
     t = Tables(spark, folder)
     refs = processing.Refs.read(t)
     current = t.ledger()
@@ -492,7 +492,7 @@ def envelope_to_report_job(spark: SparkSession, folder: str) -> DataFrame:
         )
         current = done["ledger"].checkpoint(eager=True)
         refs = refs.after(done["case_changes"], done["conviction_changes"])
-    return reports.match_summary(current, TICK)
+    return reports.report_documents(current, TICK)
 
 
 # Reference SQL ------------------------------------------------------------

@@ -70,7 +70,7 @@ def run_admission(spark: SparkSession, folder: str, out: str, ledger_root: str,
     never added again."""
     t = Tables(spark, folder)
     run = _run_root(out, "admission")
-    decoded = materialize(decode_envelopes(t.envelopes()))
+    decoded = materialize(decode_envelopes(t.envelopes(), distinct=False))
     admission.quarantine_events(decoded, t.bookings(), t.sentence_details()).write.parquet(run.path("dead_letters"))
     current = current_ledger(spark, folder, ledger_root)
     admitted = admission.admit(decoded_messages(decoded), t.bookings(), t.sentence_details(), t.booking_identifiers(), policy)

@@ -69,3 +69,11 @@ def test_date_bands_join_on_key_and_bucket(spark, data_dir, name):
     band_joins = [line for line in text.split("\n") if "SortMergeJoin" in line and "_right_band" in line]
     assert band_joins
     assert all("_right_crn" in line for line in band_joins)
+
+
+def test_quarantine_removes_repeats_last(spark, data_dir):
+    """Only failing deliveries are shuffled to remove repeats, never every body."""
+    df = jobs.quarantine_events_job(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Aggregate [delivery_id")
+    assert plan.count("Aggregate [delivery_id") == 1

@@ -217,8 +217,10 @@ def test_retry_pass_updates_only_its_tier(spark, sf001):
             assert (new["processed_date"], new["retry_count"]) == (None, old["retry_count"] + 1)
 
 
-def test_end_to_end_run_finishes_rows_and_keeps_buckets_whole(spark, data_dir):
+def test_end_to_end_run_finishes_rows_and_reports_them(spark, data_dir):
+    import json
     import os
+    from collections import Counter
 
     from custodylink.operators.reports import match_summary
     from custodylink.plans import jobs
@@ -226,11 +228,18 @@ def test_end_to_end_run_finishes_rows_and_keeps_buckets_whole(spark, data_dir):
 
     folder = os.path.join(data_dir, "sf0.001")
     before = match_summary(Tables(spark, folder).ledger(), jobs.TICK).first()
-    after = jobs.envelope_to_report_job(spark, folder).first()
-    assert after["completed_total"] + after["waiting_total"] + after["exceeded_total"] == after["total"]
-    assert after["completed_success"] + after["completed_rejected"] == after["completed_total"]
-    assert after["waiting_new"] + after["waiting_retry"] == after["waiting_total"]
-    assert after["completed_total"] > before["completed_total"]
+    lines = jobs.envelope_to_report_job(spark, folder).collect()
+    after = json.loads(next(row["line"] for row in lines if row["report"] == "match_summary"))
+    completed, waiting = after["completed"], after["waiting"]
+    assert completed["total"] + waiting["total"] + after["exceeded-sla"]["total"] == after["total"]
+    assert completed["success"] + completed["rejected"] == completed["total"]
+    assert waiting["new"] + waiting["retry"] == waiting["total"]
+    assert completed["total"] > before["completed_total"]
+    # Every ledger row is in one of two reports; each report has one header.
+    rows = Counter(row["report"] for row in lines if row["position"] > 0)
+    headers = [row["report"] for row in lines if row["position"] == 0]
+    assert rows["in_progress"] + rows["processed"] >= after["total"] > rows["not_matched"]
+    assert sorted(headers) == ["in_progress", "match_summary", "not_matched", "processed"]
 
 
 def test_audit_event_counts_equal_brute_force(spark):
