@@ -13,6 +13,7 @@ most 3 ** rules rows); only a handful of sums per step reaches the driver.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,8 +141,14 @@ class VoteModel:
         prior = F.get(F.array(F.lit(math.log(self.good / (1 - self.good)))), F.lit(0))
         return 1 / (1 + F.exp(-F.aggregate(each, prior, lambda a, w: a + w)))
 
-    def fit(self, patterns: DataFrame, steps: int = 25, tolerance: float = 1e-3) -> VoteModel:
-        """Expectation maximisation over vote patterns and their counts ``n``. No rows: the starting model."""
+    def fit(self, patterns: DataFrame, tolerance: float = 1e-5, steps: int = 1000) -> VoteModel:
+        """Expectation maximisation over vote patterns and their counts ``n``. No rows: the starting model.
+
+        Ends when neither the share nor any rate of either class changes by more
+        than ``tolerance``: the share can stand still while the rates still move.
+        Votes without any pattern can keep the rates swinging for ever; a fit that
+        has not settled after ``steps`` gives a warning.
+        """
         for _ in range(steps):
             sums = (
                 patterns.select("n", self.posterior().alias("p"), F.posexplode("votes").alias("rule", "vote"))
@@ -152,14 +159,19 @@ class VoteModel:
                 return self
             counts = {(row["rule"], row["vote"], c): row[c] for row in sums for c in self.rates}
             totals = {c: sum(counts.get((0, vote, c), 0) for vote in (-1, 0, 1)) for c in self.rates}
-            before = self.good
             # One pseudo-document per vote keeps every rate above zero.
-            self.good = (totals["good"] + 1) / (totals["good"] + totals["bad"] + 2)
-            for c in self.rates:
-                for i, name in enumerate(self.names):
-                    self.rates[c][name] = tuple((counts.get((i, v, c), 0) + 1) / (totals[c] + 3) for v in (-1, 0, 1))
-            if abs(self.good - before) < tolerance:
-                break
+            good = (totals["good"] + 1) / (totals["good"] + totals["bad"] + 2)
+            rates = {
+                c: {name: tuple((counts.get((i, v, c), 0) + 1) / (totals[c] + 3) for v in (-1, 0, 1)) for i, name in enumerate(self.names)}
+                for c in self.rates
+            }
+            change = max(abs(good - self.good), *(
+                abs(new - old) for c in rates for name in self.names for new, old in zip(rates[c][name], self.rates[c][name])
+            ))
+            self.good, self.rates = good, rates
+            if change <= tolerance:
+                return self
+        warnings.warn(f"the vote model still changes by {change:.2g} after {steps} steps", RuntimeWarning, stacklevel=2)
         return self
 
 
