@@ -1,16 +1,15 @@
-"""Even shards that keep linked documents together, by balanced label propagation.
+"""Even shards that keep linked documents together.
 
-Every document starts in a shard drawn from its id. In each round the documents
-of a link move towards the shard that holds most of their neighbours, as far as
-that shard's quota goes. Documents of one link in one shard are alike, so the
-rounds work on their counts, not on pairs. At the end a ranked pass makes the
-sizes exact: what does not fit its shard fills the gaps elsewhere, documents
-without links first.
+Links part the documents into groups, so a placement needs only how many groups
+there are of each size. The largest groups choose first and take the shard they
+fill best; a group is divided only where no shard has room for all of it, and
+then over as few shards as possible. Documents without links fill the gaps, which
+makes the counts exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodylink.functions.ranking import sequence_rank
@@ -19,45 +18,39 @@ from custodylink.session import materialize
 SHARDS = 40
 
 
-def propagate(cells: DataFrame, room: float, rounds: int = 12) -> DataFrame:
-    """Move the rows of ``cells`` (``link``, ``home``, ``n``) between shards.
+def place_groups(sizes: dict[int, int], quotas: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """Deal groups, given as counts by size, into shards that hold ``quotas`` rows in all.
 
-    Returns the cells with their last ``shard``. ``room`` is how many linked
-    documents a shard may hold. A link's target is its fullest shard that has
-    room left; where more want to move in than fit, a share of the links does.
+    Returns runs of rows, numbered from 0 with the largest groups first: size of
+    the groups, first row, row after the last, shard and the first row's slot.
     """
-    state = materialize(cells.withColumn("shard", F.col("home")))
-    for turn in range(rounds):
-        held = state.groupBy("link", "shard").agg(F.sum("n").alias("held"))
-        # One row per shard, so safe to broadcast.
-        free = materialize(state.groupBy("shard").agg((F.lit(room) - F.sum("n")).alias("free")))
-        target = (
-            held.join(F.broadcast(free), "shard").where("free > 0")
-            .groupBy("link").agg(F.max(F.struct("held", (-F.col("shard")).alias("s"))).alias("best"))
-            .select("link", (-F.col("best.s")).alias("target"), F.col("best.held").alias("most"))
-        )
-        here = held.select("link", "shard", "held")
-        wish = (
-            state.join(here, ["link", "shard"]).join(target, "link", "left")
-            .withColumn("moves", F.coalesce((F.col("target") != F.col("shard")) & (F.col("most") >= F.col("held")), F.lit(False)))
-        )
-        wish = materialize(wish)
-        asked = wish.where("moves").groupBy("target").agg(F.sum("n").alias("asked"))
-        share = materialize(
-            asked.join(free.withColumnRenamed("shard", "target"), "target").select("target", (F.col("free") / F.col("asked")).alias("share"))
-        )
-        lot = F.pmod(F.xxhash64(F.lit(turn), "link", "home"), F.lit(1 << 20)) / float(1 << 20)
-        moves = F.col("moves") & (lot < F.col("share"))
-        after = wish.join(F.broadcast(share), "target", "left").withColumn("moved", F.coalesce(moves, F.lit(False)))
-        state = materialize(after.select("link", "home", "n", F.when(F.col("moved"), F.col("target")).otherwise(F.col("shard")).alias("shard"), "moved"))
-        moved = state.where("moved").limit(1).count()
-        state = state.drop("moved")
-        if not moved:
-            break
-    return state
+    free, runs, at = list(quotas), [], 0
 
+    def put(size: int, rows: int, shard: int) -> None:
+        nonlocal at
+        runs.append((size, at, at + rows, shard, quotas[shard] - free[shard]))
+        free[shard] -= rows
+        at += rows
 
-def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = 12) -> DataFrame:
+    for size in sorted(sizes, reverse=True):
+        groups = sizes[size]
+        for shard in sorted(range(len(free)), key=free.__getitem__):
+            whole = min(groups, free[shard] // size)
+            if whole:
+                put(size, whole * size, shard)
+                groups -= whole
+        # No shard has room for one of these. Each division fills a shard, so there are few.
+        for _ in range(groups):
+            left = size
+            while left:
+                shard = min(range(len(free)), key=lambda s: (free[s] < left, free[s] if free[s] >= left else -free[s]))
+                rows = min(left, free[shard])
+                put(size, rows, shard)
+                left -= rows
+    return runs
+
+
+def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``rows`` with ``shard`` and ``slot``: counts differ by one at most, slots run from 0 without gaps.
 
     ``rows`` needs ``doc_id`` and ``link``; rows of equal ``link`` are neighbours
@@ -65,37 +58,25 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = 12) ->
     and repeated ids are dealt like any others. The result is the same on every
     run, up to which of several equal rows gets which slot.
     """
-    home = F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")
-    placed = materialize(rows.withColumn("home", home))
+    # Counted in parts, so that a link of very many rows is not joined in one task.
+    placed = materialize(rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards))))
+    parts = placed.where("link is not null").groupBy("link", "part").agg(F.count("*").alias("n"))
+    groups = materialize(parts.groupBy("link").agg(F.sum("n").alias("copies")).where("copies > 1"))
+    # Sizes that differ add up to the rows at most, so there are few of them: under 50,000 for a billion rows.
+    sizes = {row["copies"]: row["count"] for row in groups.groupBy("copies").count().collect()}
     total = placed.count()
-    linked = placed.where("link is not null").groupBy("link", "home").agg(F.count("*").alias("n"))
-    several = linked.groupBy("link").agg(F.sum("n").alias("all")).where("all > 1").drop("all")
-    cells = propagate(linked.join(several, "link", "left_semi"), total / shards, rounds).select("link", "home", F.col("shard").alias("near"))
-    wanted = placed.join(cells, ["link", "home"], "left").withColumns(
-        {"shard": F.coalesce("near", "home"), "alone": F.col("near").isNull()}
-    ).drop("near", "home")
-
-    # Place within the wanted shard: linked documents first.
-    quota = F.lit(total // shards) + (F.col("shard") < total % shards).cast("long")
-    ranked = materialize(sequence_rank(wanted, ["shard", "alone", "link", "doc_id"], "place", "long"))
-    starts = ranked.groupBy("shard").agg(F.min("place").alias("first"), F.count("*").alias("wanted"))
-    every = rows.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    loads = materialize(every.join(starts, "shard", "left").withColumn("wanted", F.coalesce("wanted", F.lit(0))).withColumn("quota", quota))
-    slotted = ranked.join(F.broadcast(loads), "shard").withColumn("slot", F.col("place") - F.col("first"))
-    stay = slotted.where("slot < quota")
-    # One row per shard: how many slots are open before and in it.
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    gaps = loads.where("wanted < quota").select(
-        F.col("shard").alias("to"), F.col("wanted").alias("filled"), (F.col("quota") - F.col("wanted")).alias("open"),
-        F.coalesce(F.sum(F.col("quota") - F.col("wanted")).over(before), F.lit(0)).alias("skipped"),
+    alone = total - sum(size * count for size, count in sizes.items())
+    quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
+    runs = rows.sparkSession.createDataFrame(
+        place_groups(sizes | {1: alone}, quotas), "copies long, first long, after long, shard int, start long"
+    )
+    sized = placed.join(parts.join(groups, "link").select("link", "part", "copies"), ["link", "part"], "left").withColumn(
+        "copies", F.coalesce("copies", F.lit(1))
     )
-    over = sequence_rank(slotted.where("slot >= quota").drop("slot"), ["link", "doc_id", "place"], "turn", "long")
-    turn = F.col("turn") - 1
-    moved = over.join(F.broadcast(gaps), (turn >= F.col("skipped")) & (turn < F.col("skipped") + F.col("open"))).withColumns(
-        {"shard": F.col("to"), "slot": F.col("filled") + turn - F.col("skipped")}
+    ranked = sequence_rank(sized, [F.desc("copies"), "link", "doc_id"], "place", "long").withColumn("place", F.col("place") - 1)
+    return ranked.join(F.broadcast(runs), "copies").where("place >= first and place < after").select(
+        *rows.columns, "shard", (F.col("start") + F.col("place") - F.col("first")).alias("slot")
     )
-    columns = [*rows.columns, "shard", "slot"]
-    return stay.select(*columns).unionByName(moved.select(*columns))
 
 
 def documents_shards(spark, folder: str) -> DataFrame:

@@ -173,6 +173,19 @@ def test_shards(spark, tmp_path):
     assert len(copies) >= 60 and sum(len(own) == 1 for own in copies) > 0.7 * len(copies)
 
 
+def test_shards_keep_large_groups_and_pairs_together(spark):
+    """A third of all rows, two groups of thousands and pairs; then nothing but pairs."""
+    row = F.col("id")
+    mixed = F.when(row < 30_000, -1).when(row < 32_000, -2).when(row < 34_000, -3).when(row < 60_000, F.floor(row / 2))
+    for count, link, largest in ((90_000, mixed, 14), (8_000, F.floor(row / 2), 1)):
+        dealt = shards.balanced_shards(spark.range(count).select(row.alias("doc_id"), link.cast("long").alias("link"))).cache()
+        loads = dealt.groupBy("shard").agg(F.count("*").alias("n"), F.min("slot"), F.max("slot"), F.countDistinct("slot")).collect()
+        assert sorted(map(tuple, loads)) == [(shard, count // 40, 0, count // 40 - 1, count // 40) for shard in range(40)]
+        spread = {r.link: r.n for r in dealt.where("link is not null").groupBy("link").agg(F.countDistinct("shard").alias("n")).collect()}
+        assert spread.pop(-1, 1) == largest
+        assert set(spread.values()) == {1}
+
+
 def test_toxicity(spark, tmp_path):
     """Made-up insults in half of the labelled documents, some written with look-alikes."""
     pick, insults = random.Random(7), ["zorgle", "blimfar", "quandot"]
