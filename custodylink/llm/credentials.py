@@ -87,8 +87,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
     """Spans of every row and how widely each value is held.
 
     Returns ``repository``, ``row_key`` (a hash of repository, owner and text)
-    and ``spans``, an array of ``start``, ``kind``, ``end``, ``value_start`` and
-    ``shared``. ``shared`` marks copied examples. A span of kind ``token`` is
+    and ``spans``, an array of ``start``, ``kind``, ``end``, ``value_start``,
+    ``owners`` and ``repositories`` (how many hold the value) and ``shared``.
+    ``shared`` marks copied examples and goes by owners alone, as one owner may
+    keep a live value in many repositories. A span of kind ``token`` is
     kept only where it looks live; base spans always stay. Null texts have no
     spans; a null owner counts as one owner of its own. Repeated rows each give
     their result and count once. Values leave this function as hashes only in
@@ -114,16 +116,22 @@ def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
         .groupBy("value_hash", "owner").agg(F.sum("n").alias("repositories"))
         .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    examples = frequency.where(F.col("owners") >= example_owners).select("value_hash")
+    # Most values stand in one repository; only the others need their counts looked up.
     of_row = (
-        held.select("row_key", "value_hash").join(examples, "value_hash")
-        .groupBy("row_key").agg(F.collect_set("value_hash").alias("examples"))
+        held.select("row_key", "value_hash").join(frequency.where("repositories > 1"), "value_hash")
+        .groupBy("row_key").agg(F.map_from_entries(
+            F.collect_set(F.struct("value_hash", F.struct("owners", "repositories").alias("held")))
+        ).alias("holders"))
     )
+    once = F.struct(F.lit(1).cast("long").alias("owners"), F.lit(1).cast("long").alias("repositories"))
+    counted = F.transform("spans", lambda s: F.struct(
+        s.alias("span"), F.coalesce(F.element_at("holders", s["value_hash"]), once).alias("held")
+    ))
     kinds = F.array(*[F.lit(kind) for kind in KINDS])
-    judged = F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), F.get(kinds, s["kind_no"]).alias("kind"), s["end"].alias("end"),
-        s["value_start"].alias("value_start"),
-        F.coalesce(F.array_contains("examples", s["value_hash"]), F.lit(False)).alias("shared"),
+    judged = F.transform(counted, lambda s: F.struct(
+        s["span"]["start"].alias("start"), F.get(kinds, s["span"]["kind_no"]).alias("kind"), s["span"]["end"].alias("end"),
+        s["span"]["value_start"].alias("value_start"), s["held"]["owners"].alias("owners"),
+        s["held"]["repositories"].alias("repositories"), (s["held"]["owners"] >= example_owners).alias("shared"),
     ))
     return found.join(of_row, "row_key", "left").select(
         "repository", "row_key",
@@ -170,18 +178,22 @@ def redact_secrets(docs: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> Dat
 
 
 def documents_secrets(spark, folder: str) -> DataFrame:
-    """Secret spans of every document, with counts per kind and of copied examples."""
+    """Secret spans of every document, with counts per kind and of copied examples.
+
+    ``holders`` gives ``owners:repositories`` for each of ``spans``, in their order.
+    """
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
 
-    def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def joined(spans: Column, *fields: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *[s[field] for field in fields])), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
         F.col("repository").alias("doc_id"), count("assign"), count("access"), count("hex"),
-        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "token")), 256).alias("base_sha256"),
-        joined(F.col("spans")).alias("spans"), count("token"),
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "token"), "kind", "start", "end"), 256).alias("base_sha256"),
+        joined(F.col("spans"), "kind", "start", "end").alias("spans"), count("token"),
         F.size(F.filter("spans", lambda s: s["shared"])).cast("long").alias("n_shared"),
+        joined(F.col("spans"), "owners", "repositories").alias("holders"),
     )
