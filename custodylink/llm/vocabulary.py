@@ -27,7 +27,12 @@ _MARKS = ".,;:!?"
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The text of a tokenizer file; its folder defaults to TOKENIZER_DIR. Read once, then sent along to the tasks."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+    return tokenizer_bytes(name, folder).decode()
+
+
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    """As ``tokenizer_file``, for files that are not text."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
