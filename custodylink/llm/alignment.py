@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,13 +29,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from custodylink.llm.byte_ranks import PATTERN
 from custodylink.llm.vocabulary import byte_symbols, tokenizer_bytes, tokenizer_file
 from custodylink.session import materialize, work_dir
 
@@ -45,9 +46,7 @@ PARTS = 256
 FAN_IN = 512
 # Both tokenizers start a new token at a single space between two words.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-GAP = re.compile(r"\s | \s|^ | $")
 BLOCK = 1 << 18
-KNOWN_WORDS = 200_000
 
 DOCUMENT = pa.struct([
     ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups_sha256", pa.string()),
@@ -73,75 +72,69 @@ class Aligner:
     """Tokens of a text by both vocabularies, side by side."""
 
     def __init__(self, byte_spec: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(byte_spec)
-        self.a.encode_special_tokens = True  # their strings are plain text here
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.b = SentencePieceProcessor(model_proto=piece_model)
         byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-        self.a_bytes = {
-            number: bytes(byte_of[symbol] for symbol in token)
-            for token, number in self.a.get_vocab(with_added_tokens=False).items() if set(token) <= byte_of.keys()
+        tokens = {
+            bytes(byte_of[symbol] for symbol in token): number
+            for token, number in json.loads(byte_spec)["model"]["vocab"].items() if set(token) <= byte_of.keys()
         }
-        self.b_bytes = [
+        # Ids follow the merges, so they serve as ranks.
+        self.a = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=piece_model)
+        pieces = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
-        self.known: dict[str, tuple[bytes, bytes, int, int] | None] = {}
-
-    def _word(self, word: str, a_ids: list[int], b_ids: list[int]) -> tuple[bytes, bytes, int, int] | None:
-        """Written groups, linked pairs and numbers of tokens of a word and the space before it.
-
-        None if a vocabulary doesn't give the word's bytes back.
+        self.a_bytes = [b""] * (max(tokens.values()) + 1)
+        for token, number in tokens.items():
+            self.a_bytes[number] = token
+        self.b_bytes = pieces
+        self.a_length, self.b_length = (np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes))
+        # Every id in writing, after each of the signs that can stand before it.
+        self.signs = max(len(self.a_bytes), len(self.b_bytes))
+        self.written = [b"%c%d" % (sign, number) for sign in b",|;" for number in range(self.signs)]
+
+    def _block(self, text: str) -> tuple[bytes, np.ndarray, int, int] | None:
+        """Written groups, the pair of every link and numbers of tokens of some words, with a space before them.
+
+        None if a vocabulary doesn't give the text's bytes back.
         """
-        data = f" {word}".encode()
-        if b"".join([self.a_bytes[i] for i in a_ids]) != data or b"".join([self.b_bytes[i] for i in b_ids]) != data:
+        a, b = self.a.encode_ordinary(f" {text}"), self.b.encode(text, num_threads=1)
+        data = f" {text}".encode()
+        if self.a.decode_bytes(a) != data or b"".join([self.b_bytes[i] for i in b]) != data:
             return None
-        groups, pairs, a_end, b_end, a_from, b_from, b_at = [], [], 0, 0, 0, 0, 0
-        for a_at, a in enumerate(a_ids, 1):
-            a_end += len(self.a_bytes[a])
-            while b_end < a_end:
-                b_end += len(self.b_bytes[b_ids[b_at]])
-                b_at += 1
-            if a_end == b_end:
-                b = b_ids[b_at - 1]
-                groups.append(f"{','.join(map(str, a_ids[a_from:a_at]))}|{','.join(map(str, b_ids[b_from:b_at]))}")
-                pairs.append(b % PARTS << 48 | b << 24 | a)
-                a_from, b_from = a_at, b_at
-        return ";".join(groups).encode(), np.array(pairs, "<i8").tobytes(), len(a_ids), len(b_ids)
-
-    def _words(self, text: str) -> Iterator[list[str]]:
-        """The words of a text, block by block."""
-        start = 0
-        while start is not None:
-            cut = CUT.search(text, start + BLOCK)
-            block = text[start:cut.start() if cut else len(text)]
-            yield block.split(" ") if GAP.search(block) is None else CUT.split(block)
-            start = cut.end() if cut else None
+        a, b = np.array(a), np.array(b)
+        a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        at = np.searchsorted(b_end, a_end)
+        last_a = np.flatnonzero(b_end[at] == a_end)
+        last_b = at[last_a]
+        # Groups in order: first the tokens of A, then those of B.
+        n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(last_b + 1 - n_b, n_a)] = a
+        order[np.arange(len(b)) + np.repeat(last_a + 1, n_b)] = b
+        starts = (last_a + 1 - n_a) + (last_b + 1 - n_b)
+        order[starts] += 2 * self.signs
+        order[starts + n_a] += self.signs
+        written = b"".join([self.written[i] for i in order.tolist()])
+        return written, b[last_b] % PARTS << 48 | b[last_b] << 24 | a[last_a], len(a), len(b)
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray]:
         """Numbers of tokens, hash of the written groups, and the pair of every link."""
-        n_a, n_b, written, pairs = 0, 0, hashlib.sha256(), []
-        for words in self._words(text) if text else ():
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            if new := list({word for word in words if word not in self.known}):
-                both = zip(new, self.a.encode_batch_fast([f" {word}" for word in new], add_special_tokens=False), self.b.encode(new, num_threads=1))
-                self.known.update((word, self._word(word, a.ids, b)) for word, a, b in both)
-            found = [self.known[word] for word in words]
-            if None in found:
-                return 0, 0, "", np.empty(0, "<i8")
-            written.update(b";" * bool(pairs) + b";".join([word[0] for word in found]))
-            pairs.append(b"".join([word[1] for word in found]))
-            n_a += sum([word[2] for word in found])
-            n_b += sum([word[3] for word in found])
-        return n_a, n_b, written.hexdigest() if pairs else "", np.frombuffer(b"".join(pairs), "<i8")
+        n_a, n_b, written, pairs, start = 0, 0, hashlib.sha256(), [], 0 if text else None
+        while start is not None:
+            cut = CUT.search(text, start + BLOCK)
+            block = self._block(text[start:cut.start() if cut else len(text)])
+            if block is None:
+                return 0, 0, "", np.empty(0, np.int64)
+            written.update(block[0] if pairs else block[0][1:])
+            pairs.append(block[1])
+            n_a, n_b, start = n_a + block[2], n_b + block[3], cut.end() if cut else None
+        return n_a, n_b, written.hexdigest() if pairs else "", np.concatenate([*pairs, np.empty(0, np.int64)])
 
 
 @lru_cache(maxsize=2)
 def aligner(byte_spec: str, piece_model: bytes) -> Aligner:
     """One aligner per worker process and pair of files."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     return Aligner(byte_spec, piece_model)
 
 

@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 from custodylink.llm import alignment
 from custodylink.llm.vocabulary import byte_symbols, tokenizer_bytes, tokenizer_file
@@ -22,10 +23,17 @@ def table():
     return alignment.Aligner(tokenizer_file("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model"))
 
 
-def whole(table, text):
+@pytest.fixture(scope="module")
+def library():
+    tokenizer = Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def whole(table, library, text):
     """Groups and links from whole encodings: byte ends that both sides share."""
     byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-    a = table.a.encode(" " + text, add_special_tokens=False)
+    a = library.encode(" " + text, add_special_tokens=False)
     b = table.b.encode(text)
     pieces = [table.b.id_to_piece(i) for i in b]
     sides = []
@@ -51,8 +59,8 @@ def whole(table, text):
     return len(sides[0]), len(sides[1]), ";".join(groups), links
 
 
-def brute_force(table, rows):
-    aligned = [whole(table, row.text or "") for row in rows]
+def brute_force(table, library, rows):
+    aligned = [whole(table, library, row.text or "") for row in rows]
     counts = Counter(link for one in aligned if one for link in one[3])
     highest = defaultdict(int)
     for (_, b), count in counts.items():
@@ -66,13 +74,13 @@ def brute_force(table, rows):
                sum(counts[link] for link in links), hashlib.sha256(groups.encode()).hexdigest())
 
 
-def test_words_align_like_the_whole_text(table, monkeypatch):
+def test_words_align_like_the_whole_text(table, library, monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK", 20)
     pick = random.Random(4)
     texts = ODD + ["".join(pick.choices("aeZ9 's \n\t.,!日ひé²\xa0▁<>", k=60)) for _ in range(400)]
     for text in texts:
         n_a, n_b, written, pairs = table.align(text)
-        want = whole(table, text)
+        want = whole(table, library, text)
         if want is None:
             assert (n_a, n_b, written, len(pairs)) == (0, 0, "", 0)
         else:
@@ -80,9 +88,9 @@ def test_words_align_like_the_whole_text(table, monkeypatch):
             assert [(pair & 0xFFFFFF, pair >> 24 & 0xFFFFFF) for pair in pairs.tolist()] == want[3]
 
 
-def test_counts_over_the_corpus(spark, tmp_path, table):
+def test_counts_over_the_corpus(spark, tmp_path, table, library):
     docs = documents(spark, odd_texts() + ODD + [prose(40 + i, 80) for i in range(20)])
-    want = sorted(brute_force(table, docs.collect()), key=repr)
+    want = sorted(brute_force(table, library, docs.collect()), key=repr)
     assert sorted(map(tuple, alignment.documents_alignment(spark, as_folder(tmp_path, documents=docs)).collect()), key=repr) == want
     # With two runs to a merge, sums pass through several rounds.
     rounds = alignment.align_vocabularies(
