@@ -7,11 +7,9 @@ Attempts are the outcome rows of a processing pass, in this layout:
 
 from __future__ import annotations
 
-import time
-import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,41 +168,35 @@ def expire_ledger(ledger: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFr
     return ledger.filter(~F.coalesce(expired, F.lit(False))), ledger.filter(F.coalesce(expired, F.lit(False)))
 
 
-def _committed(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders matching ``pattern`` whose write committed (they have the ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    statuses = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(str(status.getPath().getParent().toString()) for status in statuses)
+# Admitted rows are version 0 of their message and exported rows version 1; every change is one more.
+ADMITTED, EXPORTED = 0, 1
 
 
-def _stamp() -> str:
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """One row per message from all its row versions (ledger columns, ``version`` and ``deleted``).
 
-
-def _name(folder: str) -> str:
-    return folder.rstrip("/").rsplit("/", 1)[-1]
-
-
-def append_rows(rows: DataFrame, root: str) -> str:
-    """Add new ledger rows under ``root`` without touching a snapshot; the next pass folds them in."""
-    target = f"{root.rstrip('/')}/added-{_stamp()}"
-    rows.write.mode("errorifexists").parquet(target)
-    return target
+    A deletion is final: neither a later admission nor the outcome of a run that
+    worked on the message meanwhile brings it back. Otherwise the highest version
+    holds. Runs that start from the same row write the same version; then a
+    finished outcome comes before an open one and equal ones are settled by their
+    values, so it doesn't matter which run ends first. Of repeated admissions
+    the earliest creation holds.
+    """
+    age = F.timestamp_diff("MICROSECOND", F.col("created_date"), ntz("2100-01-01 00:00:00"))
+    row = F.struct(*[c for c in versions.columns if c != "id"]).alias("row")
+    newest = F.max(F.struct("deleted", "version", "processed_date", age.alias("age"), row)).alias("newest")
+    return versions.groupBy("id").agg(newest).select("id", "newest.row.*").select(*versions.columns)
 
 
-def append_changes(changes: DataFrame, root: str, kind: str) -> None:
-    """Keep what a pass changed in a probation table, beside the ledger, for the passes after it."""
-    stamp = _stamp()
-    changes.withColumn("written", F.lit(stamp)).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{kind}-{stamp}")
+def admitted_versions(rows: DataFrame) -> DataFrame:
+    """New ledger rows as first versions of their messages."""
+    return rows.withColumns({"version": F.lit(ADMITTED), "deleted": F.lit(False)})
 
 
-def latest_changes(spark: SparkSession, root: str, kind: str, keys: list[str], value: str) -> DataFrame | None:
-    """The last ``value`` that any pass gave each key, or None before the first pass."""
-    folders = _committed(spark, f"{root.rstrip('/')}/{kind}-*")
-    if not folders:
-        return None
-    return spark.read.parquet(*folders).groupBy(*keys).agg(F.max_by(value, "written").alias(value))
+def pass_versions(upserts: DataFrame, superseded: DataFrame) -> DataFrame:
+    """What a pass changed in the ledger, as row versions. Both frames carry the ``version`` that the pass read."""
+    changed = upserts.withColumn("deleted", F.lit(False)).unionByName(superseded.withColumn("deleted", F.lit(True)))
+    return changed.withColumn("version", F.col("version") + 1)
 
 
 def message_fates(added: DataFrame, attempts: DataFrame, after: DataFrame) -> DataFrame:
@@ -224,47 +216,3 @@ def message_fates(added: DataFrame, attempts: DataFrame, after: DataFrame) -> Da
         F.when(waiting, F.col("status")).otherwise(F.col("_outcome.status")).alias("status"),
         F.col("_outcome.matching_crns").alias("matching_crns"),
     )
-
-
-def additions(spark: SparkSession, root: str) -> list[str]:
-    """Committed folders of rows added since the newest snapshot read the ledger.
-
-    Both kinds count: those of ``append_rows`` and the stream's micro-batches,
-    one folder for each batch id.
-    """
-    root = root.rstrip("/")
-    batches = {_name(folder).rsplit("-", 1)[0]: folder for folder in reversed(_committed(spark, f"{root}/batch-*"))}
-    latest = latest_snapshot(spark, root)
-    folded: set[str] = set()
-    if latest:
-        record = f"{root}/{_name(latest).replace('snapshot-', 'folded-')}"
-        folded = {row["value"] for row in spark.read.text(record).collect()} if _committed(spark, record) else set()
-    found = [*_committed(spark, f"{root}/added-*"), *sorted(batches.values())]
-    return [folder for folder in found if _name(folder) not in folded]
-
-
-def write_snapshot(ledger: DataFrame, root: str, folded: list[str] | None = None) -> str:
-    """Write a ledger snapshot to a new, versioned folder under ``root``.
-
-    ``folded`` names the additions the snapshot took in (``additions`` at the
-    time the ledger was read); rows added later stay for the next pass. Readers
-    take the newest committed folder, so the switch from the old snapshot to the
-    new one is atomic: a failed or running write is never seen. Old snapshots
-    are left for the retention process.
-    """
-    spark, stamp = ledger.sparkSession, _stamp()
-    before = {_name(folder) for folder in [*_committed(spark, f"{root.rstrip('/')}/added-*"), *_committed(spark, f"{root.rstrip('/')}/batch-*")]}
-    open_now = {_name(folder) for folder in additions(spark, root)}
-    # What earlier snapshots took in stays recorded. The record comes first, so
-    # a committed snapshot always has one.
-    names = sorted((before - open_now) | {_name(folder) for folder in folded or []})
-    spark.createDataFrame([(name,) for name in names], "value string").coalesce(1).write.text(f"{root.rstrip('/')}/folded-{stamp}")
-    target = f"{root.rstrip('/')}/snapshot-{stamp}"
-    ledger.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The newest committed snapshot folder under ``root``, or None."""
-    folders = _committed(spark, f"{root.rstrip('/')}/snapshot-*")
-    return folders[-1] if folders else None

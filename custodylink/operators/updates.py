@@ -57,20 +57,43 @@ def number_writes(results: DataFrame) -> DataFrame:
 
 
 def apply_conviction_changes(convictions: DataFrame, writes: DataFrame) -> DataFrame:
-    """``convictions`` with the booking numbers of ``writes`` on their custody records."""
+    """``convictions`` with the booking numbers of ``writes`` on their custody records.
+
+    With a column ``replaced``, as for ``apply_case_changes``.
+    """
     written = writes.withColumnRenamed("booking_number", "_new_number")
     number = F.col("custody").withField("booking_number", F.col("_new_number"))
+    changed = F.col("_written") & _still_stands(writes, F.col("custody.booking_number"))
     return lookup(convictions, written, ["crn", "conviction_index"], "_written").withColumn(
-        "custody", F.when(F.col("_written"), number).otherwise(F.col("custody"))
-    ).drop("_written", "_new_number")
+        "custody", F.when(changed, number).otherwise(F.col("custody"))
+    ).drop("_written", "_new_number", "replaced")
 
 
 def apply_case_changes(cases: DataFrame, changes: DataFrame) -> DataFrame:
-    """``cases`` with the offender numbers of ``changes`` (``crn``, ``noms_number``)."""
-    changed = changes.select("crn", F.col("noms_number").alias("_new"))
+    """``cases`` with the offender numbers of ``changes`` (``crn``, ``noms_number``).
+
+    Where ``changes`` says which numbers it ``replaced``, it holds only for cases
+    that still carry one of them: another number comes from a newer export.
+    """
+    changed = changes.withColumnRenamed("noms_number", "_new")
     return lookup(cases, changed, ["crn"], "_changed").withColumn(
-        "noms_number", F.when(F.col("_changed"), F.col("_new")).otherwise(F.col("noms_number"))
-    ).drop("_changed", "_new")
+        "noms_number", F.when(F.col("_changed") & _still_stands(changes, F.col("noms_number")), F.col("_new")).otherwise(F.col("noms_number"))
+    ).drop("_changed", "_new", "replaced")
+
+
+def _still_stands(changes: DataFrame, number: Column) -> Column:
+    return F.array_contains("replaced", F.coalesce(number, F.lit(""))) if "replaced" in changes.columns else F.lit(True)
+
+
+def latest_changes(changes: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The last ``value`` that runs gave each key, and all values that they ``replaced`` ('' for none).
+
+    ``changes`` has the keys, ``value``, the one ``replaced`` and ``changed_at``.
+    Of changes at the same time the greatest value holds, whichever run ended first.
+    """
+    return changes.groupBy(*keys).agg(
+        F.max(F.struct("changed_at", value))[value].alias(value), F.collect_set(F.coalesce("replaced", F.lit(""))).alias("replaced")
+    )
 
 
 def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: DataFrame,

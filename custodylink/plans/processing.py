@@ -375,8 +375,8 @@ def first_pass(ledger: DataFrame, refs: Refs, as_of: datetime, policy: Policy =
     rows = materialize(ledger.join(survivors.select("id"), "id", "left_semi"))
     out = process_rows(rows, refs, as_of, policy)
     out["attempts"] = materialize(out["attempts"])
-    upserts = apply_attempts(ledger, out["attempts"], policy, honour_retry_until=False)
-    out["ledger"] = merge_ledger(ledger, upserts, superseded.select("id"))
+    out["upserts"] = apply_attempts(ledger, out["attempts"], policy, honour_retry_until=False)
+    out["ledger"] = merge_ledger(ledger, out["upserts"], superseded.select("id"))
     out["order"] = co.processing_order(survivors, policy)
     out["superseded"] = superseded
     return out
@@ -388,6 +388,7 @@ def retry_pass(ledger: DataFrame, refs: Refs, tier: str, as_of: datetime, policy
     rows = materialize(retry_candidates(ledger, tier, policy).drop("tier"))
     out = process_rows(rows, refs, as_of, policy)
     out["attempts"] = materialize(out["attempts"])
-    upserts = apply_attempts(ledger, out["attempts"], policy, honour_retry_until=True)
-    out["ledger"] = merge_ledger(ledger, upserts, ledger.limit(0).select("id"))
+    out["upserts"] = apply_attempts(ledger, out["attempts"], policy, honour_retry_until=True)
+    out["superseded"] = ledger.limit(0)
+    out["ledger"] = merge_ledger(ledger, out["upserts"], out["superseded"].select("id"))
     return out

@@ -1,10 +1,11 @@
 """Scheduled runs that write their outputs.
 
-Each run reads a folder of tables, computes with the operators and writes
-every output under ``out`` in its own new folder, so a run never replaces
-or deletes what an earlier run wrote: ledger snapshots are versioned
-(``operators.ledger.write_snapshot``), dead letters, outbound events, audit
-rows and reports go to folders named after the run.
+Each run reads a folder of exported tables and writes its outputs (dead letters,
+attempts, audit rows, reports) under ``out`` in a new folder. What later runs
+need is appended to tables in the ledger folder (``sources.appended``): row
+versions of the ledger, the numbers that runs changed on the probation side, and
+events to publish. Runs may overlap: each adds its rows, and the newest version
+of every message counts.
 """
 
 from __future__ import annotations
@@ -17,19 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from custodylink.operators import admission, audit, ledger, reports
-from custodylink.operators.outbox import write_outbox
+from custodylink.functions.columns import ntz
+from custodylink.operators import admission, audit, ledger, reports, updates
+from custodylink.operators.coalesce import unfinished
+from custodylink.operators.outbox import OUTBOX_COLUMNS, OUTBOX_SCHEMA, unpublished_events, write_outbox
 from custodylink.plans import processing
 from custodylink.policy import Policy
 from custodylink.session import materialize
+from custodylink.sources.appended import append, read_appended
 from custodylink.sources.envelopes import decode_envelopes, decoded_messages
-from custodylink.sources.tables import SCHEMAS, Tables
+from custodylink.sources.tables import SCHEMAS, VERSIONS, Tables
 from custodylink.streaming.ingest import ingest_stream
 
 
 @dataclass
 class RunOutput:
-    """Where a run wrote its outputs."""
+    """Where a run wrote its outputs; ``ledger`` holds the row versions it added."""
 
     root: str
     ledger: str | None = None
@@ -42,40 +46,35 @@ def _run_root(out: str, kind: str) -> RunOutput:
     return RunOutput(f"{out.rstrip('/')}/{kind}-{uuid.uuid4().hex[:12]}")
 
 
-def read_ledger(spark: SparkSession, folder: str, ledger_root: str | None) -> tuple[DataFrame, list[str]]:
-    """The ledger as of now, and the additions it includes.
-
-    That is the newest snapshot under ``ledger_root`` (else the folder's exported
-    ledger) with every row that admission or the stream added since. An id that
-    is already there, or was added twice, counts once.
-    """
-    latest = ledger.latest_snapshot(spark, ledger_root) if ledger_root else None
-    base = spark.read.parquet(latest) if latest else Tables(spark, folder).ledger()
-    added = ledger.additions(spark, ledger_root) if ledger_root else []
-    if not added:
-        return base, []
-    rows = spark.read.schema(base.schema).parquet(*added).dropDuplicates(["id"])
-    return base.unionByName(rows.join(base.select("id"), "id", "left_anti").select(*base.columns)), added
+def known_messages(spark: SparkSession, folder: str, ledger_root: str | None) -> DataFrame:
+    """The newest version of every message ever tracked, deleted ones included."""
+    given = Tables(spark, folder).ledger().withColumns({"version": F.lit(ledger.EXPORTED), "deleted": F.lit(False)})
+    if ledger_root is None:
+        return given
+    return ledger.newest_versions(given.unionByName(read_appended(spark, f"{ledger_root}/ledger", VERSIONS)))
 
 
 def current_ledger(spark: SparkSession, folder: str, ledger_root: str | None) -> DataFrame:
-    return read_ledger(spark, folder, ledger_root)[0]
+    """The ledger as of now, each row with its ``version``."""
+    return known_messages(spark, folder, ledger_root).filter(~F.col("deleted")).drop("deleted")
+
+
+def _append_admitted(spark: SparkSession, folder: str, ledger_root: str, admitted: DataFrame) -> str:
+    fresh = admitted.join(known_messages(spark, folder, ledger_root).select("id"), "id", "left_anti")
+    return append(ledger.admitted_versions(fresh), f"{ledger_root}/ledger")
 
 
 def run_admission(spark: SparkSession, folder: str, out: str, ledger_root: str,
                   policy: Policy = Policy()) -> RunOutput:
     """Admit the folder's envelopes: dead letters (raw body, arrival time and
-    reason) to this run's folder; admitted rows are only appended, so a tick
-    that runs meanwhile loses none. A message id already in the ledger is
-    never added again."""
+    reason) to this run's folder, admitted rows to the ledger. A message that
+    the ledger holds or ever held is not added again."""
     t = Tables(spark, folder)
     run = _run_root(out, "admission")
     decoded = materialize(decode_envelopes(t.envelopes(), distinct=False))
     admission.quarantine_events(decoded, t.bookings(), t.sentence_details()).write.parquet(run.path("dead_letters"))
-    current = current_ledger(spark, folder, ledger_root)
     admitted = admission.admit(decoded_messages(decoded), t.bookings(), t.sentence_details(), t.booking_identifiers(), policy)
-    fresh = admitted.join(current.select("id"), "id", "left_anti").select(*current.columns)
-    run.ledger = ledger.append_rows(fresh, ledger_root)
+    run.ledger = _append_admitted(spark, folder, ledger_root, admitted)
     return run
 
 
@@ -90,57 +89,99 @@ def run_stream(spark: SparkSession, folder: str, source: str, out: str, ledger_r
     t = Tables(spark, folder)
     arriving = spark.readStream.schema(SCHEMAS["envelopes"]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     return ingest_stream(
-        arriving, t.bookings(), t.sentence_details(), t.booking_identifiers(), ledger_root,
-        f"{out.rstrip('/')}/streamed-dead-letters", f"{ledger_root.rstrip('/')}/stream-checkpoint", policy, available_now,
+        arriving, t.bookings(), t.sentence_details(), t.booking_identifiers(), f"{ledger_root}/ledger",
+        f"{out.rstrip('/')}/streamed-dead-letters", f"{ledger_root}/stream-checkpoint", policy, available_now,
     )
 
 
-# The probation columns a pass changes, by table: the row's key and the column.
-CHANGES = {"case-changes": (["crn"], "noms_number"), "conviction-changes": (["crn", "conviction_index"], "booking_number")}
+@dataclass(frozen=True)
+class NumberChanges:
+    """A probation column that passes change: where the changes are kept, the row's keys and the column."""
+
+    kept_in: str
+    keys: tuple[str, ...]
+    value: str
+
+    def read(self, spark: SparkSession, ledger_root: str) -> DataFrame:
+        keys = ", ".join(f"{key} STRING" for key in self.keys)
+        schema = f"{keys}, {self.value} STRING, replaced STRING, changed_at TIMESTAMP_NTZ"
+        return updates.latest_changes(read_appended(spark, f"{ledger_root}/{self.kept_in}", schema), list(self.keys), self.value)
+
+    def keep(self, changes: DataFrame, before: DataFrame, ledger_root: str, as_of: datetime) -> None:
+        """Append ``changes`` with the values they replaced, which ``before`` (keys and ``replaced``) holds."""
+        rows = changes.join(before, list(self.keys), "left").withColumn("changed_at", ntz(as_of))
+        append(rows.select(*self.keys, self.value, "replaced", "changed_at"), f"{ledger_root}/{self.kept_in}")
+
+
+CASE_NUMBERS = NumberChanges("case-numbers", ("crn",), "noms_number")
+CUSTODY_NUMBERS = NumberChanges("custody-numbers", ("crn", "conviction_index"), "booking_number")
 
 
 def read_refs(spark: SparkSession, folder: str, ledger_root: str) -> processing.Refs:
-    """The folder's tables with everything that earlier passes changed."""
+    """The folder's tables with what earlier passes changed. A number that a newer export corrected stays corrected."""
     refs = processing.Refs.read(Tables(spark, folder))
-    cases, convictions = (ledger.latest_changes(spark, ledger_root, kind, *CHANGES[kind]) for kind in CHANGES)
-    return refs if cases is None or convictions is None else refs.after(cases, convictions)
+    return refs.after(CASE_NUMBERS.read(spark, ledger_root), CUSTODY_NUMBERS.read(spark, ledger_root))
+
+
+@dataclass
+class TickInput:
+    """What a tick works on, as it was when the tick started: unfinished messages and the reference tables."""
+
+    ledger: DataFrame
+    refs: processing.Refs
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, ledger_root: str) -> TickInput:
+        return cls(materialize(unfinished(current_ledger(spark, folder, ledger_root))), read_refs(spark, folder, ledger_root))
 
 
 def run_tick(spark: SparkSession, folder: str, out: str, ledger_root: str, as_of: datetime,
-             tier: str | None = None, policy: Policy = Policy()) -> RunOutput:
-    """One processing tick: the first pass, or a retry pass when ``tier`` is
-    given. Writes the attempts, the changed numbers of probation cases and
-    convictions, the outbound events (by event type) and audit rows, then the
-    new ledger. Later ticks see the changed numbers, so a case is linked and
-    announced once."""
-    refs = read_refs(spark, folder, ledger_root)
-    current, added = read_ledger(spark, folder, ledger_root)
+             tier: str | None = None, policy: Policy = Policy(), given: TickInput | None = None) -> RunOutput:
+    """One processing tick: the first pass, or a retry pass when ``tier`` is given.
+
+    Writes the attempts and audit rows, and appends the changed numbers of
+    probation cases and convictions, the events to publish and, last, the changed
+    ledger rows. A tick that fails before that is simply run again: it finds the
+    cases linked. ``given`` is read when the tick starts; ticks that overlap lose
+    none of each other's outcomes.
+    """
+    given = given or TickInput.read(spark, folder, ledger_root)
     run = _run_root(out, "tick" if tier is None else f"retry-{tier}")
     result = (
-        processing.first_pass(current, refs, as_of, policy)
+        processing.first_pass(given.ledger, given.refs, as_of, policy)
         if tier is None
-        else processing.retry_pass(current, refs, tier, as_of, policy)
+        else processing.retry_pass(given.ledger, given.refs, tier, as_of, policy)
     )
     result["attempts"].write.parquet(run.path("attempts"))
-    result["case_changes"].write.parquet(run.path("case_changes"))
-    result["conviction_changes"].write.parquet(run.path("conviction_changes"))
-    write_outbox(result["outbox"], run.path("outbox"))
     status_audit = audit.audit_events(result["status_decisions"])
     booking_audit = audit.booking_change_audit(result["case_results"], as_of)
     status_audit.unionByName(booking_audit).write.parquet(run.path("audit"))
-    ledger.append_changes(result["case_changes"], ledger_root, "case-changes")
-    ledger.append_changes(result["conviction_changes"], ledger_root, "conviction-changes")
-    run.ledger = ledger.write_snapshot(result["ledger"], ledger_root, added)
+    CASE_NUMBERS.keep(
+        result["case_changes"], given.refs.probation_cases.select("crn", F.col("noms_number").alias("replaced")), ledger_root, as_of
+    )
+    CUSTODY_NUMBERS.keep(result["conviction_changes"], given.refs.convictions.groupBy("crn", "conviction_index").agg(
+        F.max("custody.booking_number").alias("replaced")), ledger_root, as_of)
+    append(result["outbox"].select(*OUTBOX_COLUMNS), f"{ledger_root}/events")
+    run.ledger = append(ledger.pass_versions(result["upserts"], result["superseded"]), f"{ledger_root}/ledger")
+    return run
+
+
+def run_publish(spark: SparkSession, out: str, ledger_root: str) -> RunOutput:
+    """Publish the events of all ticks since the last time, each once. Only one such run may work at a time."""
+    events, published = (read_appended(spark, f"{ledger_root}/{name}", OUTBOX_SCHEMA) for name in ("events", "published-events"))
+    run = _run_root(out, "publish")
+    fresh = materialize(unpublished_events(events, published))
+    write_outbox(fresh, run.path("outbox"))
+    append(fresh, f"{ledger_root}/published-events")
     return run
 
 
 def run_expiry(spark: SparkSession, folder: str, out: str, ledger_root: str, as_of: datetime) -> RunOutput:
-    """Retention: write the expired rows and a new ledger without them."""
-    current, added = read_ledger(spark, folder, ledger_root)
-    kept, expired = ledger.expire_ledger(current, as_of)
+    """Retention: write the expired rows and delete them from the ledger."""
+    _, expired = ledger.expire_ledger(current_ledger(spark, folder, ledger_root), as_of)
     run = _run_root(out, "expiry")
-    expired.write.parquet(run.path("expired"))
-    run.ledger = ledger.write_snapshot(kept, ledger_root, added)
+    expired.drop("version").write.parquet(run.path("expired"))
+    run.ledger = append(ledger.pass_versions(expired.limit(0), expired), f"{ledger_root}/ledger")
     return run
 
 
@@ -179,7 +220,5 @@ def run_replay(spark: SparkSession, folder: str, dead_letters: str, out: str, le
     outcomes.write.parquet(run.path("outcomes"))
     still_dead.write.parquet(run.path("dead_letters"))
     if not purge:
-        current = current_ledger(spark, folder, ledger_root)
-        fresh = admitted.join(current.select("id"), "id", "left_anti").select(*current.columns)
-        run.ledger = ledger.append_rows(fresh, ledger_root)
+        run.ledger = _append_admitted(spark, folder, ledger_root, admitted)
     return run

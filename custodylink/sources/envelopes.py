@@ -91,12 +91,16 @@ def decode_envelopes(raw: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
+def message_key() -> Column:
+    """The id of a decoded delivery's message; a body without one gets a hash of itself."""
+    return F.coalesce("message_id", F.sha2("body", 256))
+
+
 def decoded_messages(decoded: DataFrame) -> DataFrame:
     """One row per distinct message id of the decodable deliveries.
 
     Redeliveries carry the same message id; the message is taken from its
-    earliest delivery and ``created_date`` is that delivery's arrival time. A
-    body without a message id gets a hash of itself as its id.
+    earliest delivery and ``created_date`` is that delivery's arrival time.
     This is an aggregation, so a message delivered very many times is
     combined map-side before the shuffle.
     """
@@ -105,7 +109,7 @@ def decoded_messages(decoded: DataFrame) -> DataFrame:
         "status_seq", "movement_seq", "payload",
     )).alias("_first")
     return (
-        decoded.groupBy(F.coalesce("message_id", F.sha2("body", 256)).alias("message_id"))
+        decoded.groupBy(message_key().alias("message_id"))
         # Filtered after the grouping: a filter before it would be pushed below
         # the decoding and parse every body again.
         .agg(first, F.max("ok").alias("_ok"))

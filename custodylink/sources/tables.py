@@ -58,6 +58,9 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Row versions of the ledger.
+VERSIONS = f"{SCHEMAS['ledger']}, version INT, deleted BOOLEAN"
+
 # Tables whose rows that agree on these columns are copies of one another.
 # Operators that join on these keys keep one copy so lookups never fan out.
 COPY_KEYS: dict[str, tuple[str, ...]] = {

@@ -22,7 +22,7 @@ from custodylink.operators.metrics import AGE_EDGES, RETRY_EDGES
 from custodylink.operators.traffic import per_message_volume, volume_from_partials
 from custodylink.policy import ERROR, STATUS
 from custodylink.sources.envelopes import decode_envelopes
-from custodylink.streaming.sinks import read_batches, write_batch
+from custodylink.sources.appended import append_batch, read_batches
 
 VOLUME_PARTIAL_SCHEMA = "day DATE, event_type STRING, message_id STRING, n BIGINT"
 
@@ -60,7 +60,7 @@ def metrics_stream(attempts_stream: DataFrame, snapshot_root: str, checkpoint: s
     aggregated = metrics_aggregate(attempts_stream)
     writer = (
         aggregated.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, snapshot_root, batch_id))
+        .foreachBatch(lambda batch, batch_id: append_batch(batch, snapshot_root, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -68,11 +68,9 @@ def metrics_stream(attempts_stream: DataFrame, snapshot_root: str, checkpoint: s
 
 
 def latest_metrics(spark, snapshot_root: str) -> DataFrame:
-    """The newest committed metrics snapshot."""
-    from custodylink.streaming.sinks import committed_batches
-
-    batches = committed_batches(spark, snapshot_root)
-    return spark.read.parquet(batches[max(batches)])
+    """The metrics row after the last micro-batch."""
+    rows = spark.read.parquet(snapshot_root)
+    return rows.orderBy(F.desc("batch")).limit(1).drop("batch", "run")
 
 
 def daily_volume_stream(envelope_stream: DataFrame, partial_root: str, checkpoint: str,
@@ -81,7 +79,7 @@ def daily_volume_stream(envelope_stream: DataFrame, partial_root: str, checkpoin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partials = per_message_volume(decode_envelopes(batch, distinct=False))
-        write_batch(partials, partial_root, batch_id)
+        append_batch(partials, partial_root, batch_id)
 
     writer = envelope_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -89,5 +87,5 @@ def daily_volume_stream(envelope_stream: DataFrame, partial_root: str, checkpoin
 
 
 def daily_volume(spark, partial_root: str) -> DataFrame:
-    """(day, event_type, n, messages) over every committed micro-batch."""
-    return volume_from_partials(read_batches(spark, partial_root, VOLUME_PARTIAL_SCHEMA))
+    """(day, event_type, n, messages) over every micro-batch."""
+    return volume_from_partials(read_batches(spark, partial_root, VOLUME_PARTIAL_SCHEMA).drop("batch"))
