@@ -325,6 +325,8 @@ def linkage_statistics(bookings: DataFrame, prisoners: DataFrame, cases: DataFra
             known_candidates.select("booking_id", "matched_by", "crn"), "booking_id", "left"
         ).withColumn("matched_by", F.coalesce("matched_by", F.lit(NOTHING)))
     dates = latest_primary_sentence(terms)
+    if only_bookings is not None:
+        convictions = convictions.join(candidates.select("crn"), "crn", "left_semi")
     confirmed = sentence_date_matches(candidates, dates, custodial_sentence_dates(convictions), policy.tolerance_days)
     stats = match_statistics(candidates, confirmed)
     return {"requests": requests, "candidates": candidates, "dates": dates, "confirmed": confirmed, "stats": stats}

@@ -106,19 +106,20 @@ def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: D
     several DUPLICATES; one is INSERTED, ALREADY_SET or UPDATED by its previous
     booking number. Returns (updated convictions, one result per request).
     """
-    convictions = one_copy(convictions, "convictions")
     holders = cases.filter(F.col("noms_number").isNotNull()).select("crn", F.col("noms_number").alias("offender_no"))
-    custodial = convictions.filter(
-        F.col("custody").isNotNull() & F.coalesce(F.col("active"), F.lit(False)) & F.col("sentence.start_date").isNotNull()
+    dated = requests.filter(F.col("start_date").isNotNull() & F.col("offender_no").isNotNull())
+    held = dated.join(holders, "offender_no")
+    # Only the cases in question reach the shuffles below.
+    custodial = one_copy(
+        convictions.filter(
+            F.col("custody").isNotNull() & F.coalesce(F.col("active"), F.lit(False)) & F.col("sentence.start_date").isNotNull()
+        ).join(held.select("crn"), "crn", "left_semi"), "convictions",
     ).select(
         "crn", "conviction_index",
         F.col("sentence.start_date").alias("_conviction_date"),
         F.col("custody.booking_number").alias("previous"),
     )
-    dated = requests.filter(F.col("start_date").isNotNull() & F.col("offender_no").isNotNull())
-    targets = band_join(
-        dated.join(holders, "offender_no"), custodial, ["crn"], "start_date", "_conviction_date", tolerance_days
-    )
+    targets = band_join(held, custodial, ["crn"], "start_date", "_conviction_date", tolerance_days)
     per_request = targets.groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(F.struct("crn", "conviction_index", "previous")).alias("_one"),
@@ -139,7 +140,7 @@ def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: D
         F.when(single, F.col("_one.crn")).alias("crn"),
         F.when(single, F.col("_one.conviction_index")).alias("conviction_index"),
     )
-    return apply_conviction_changes(convictions, number_writes(results)), results
+    return apply_conviction_changes(one_copy(convictions, "convictions"), number_writes(results)), results
 
 
 def replace_offender_numbers(cases: DataFrame, pairs: DataFrame,

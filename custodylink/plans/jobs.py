@@ -19,7 +19,7 @@ from custodylink.operators import updates
 from custodylink.operators.outbox import OUTBOX_COLUMNS, identifier_added_events, identifier_updated_events
 from custodylink.plans import processing
 from custodylink.policy import STATUS, Policy
-from custodylink.session import checkpoint_root
+from custodylink.session import checkpoint_root, materialize
 from custodylink.sources.envelopes import DECODED_COLUMNS, decode_envelopes, decoded_messages
 from custodylink.sources.tables import Tables
 
@@ -491,7 +491,7 @@ def envelope_to_report_job(spark: SparkSession, folder: str) -> DataFrame:
             else processing.retry_pass(current, refs, tier, TICK, LIVE)
         )
         current = done["ledger"].checkpoint(eager=True)
-        refs = refs.after(done["case_changes"], done["conviction_changes"])
+        refs = refs.after(materialize(done["case_changes"]), materialize(done["conviction_changes"]))
     return reports.report_documents(current, TICK)
 
 

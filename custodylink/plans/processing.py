@@ -35,7 +35,6 @@ from custodylink.operators.linkage import (
     classify_matches,
     latest_primary_sentence,
     linkage_statistics,
-    match_requests,
 )
 from custodylink.operators.lookups import merged_identifiers
 from custodylink.operators.outbox import identifier_added_events, identifier_updated_events
@@ -107,9 +106,11 @@ class Refs:
         def of_due(table: DataFrame) -> DataFrame:
             return table.join(due, "booking_id", "left_semi")
 
+        bookings = of_due(self.bookings)
         return replace(
-            self, bookings=of_due(self.bookings), sentence_details=of_due(self.sentence_details),
-            sentence_terms=of_due(self.sentence_terms), booking_identifiers=of_due(self.booking_identifiers),
+            self, bookings=bookings, prisoners=self.prisoners.join(bookings.select("offender_no"), "offender_no", "left_semi"),
+            sentence_details=of_due(self.sentence_details), sentence_terms=of_due(self.sentence_terms),
+            booking_identifiers=of_due(self.booking_identifiers),
         )
 
     def after(self, case_changes: DataFrame, conviction_changes: DataFrame) -> Refs:
@@ -186,15 +187,14 @@ def process_status_changes(rows: DataFrame, refs: Refs, as_of: datetime, policy:
         "booking_id", F.col("start_date").alias("sentence_start_date")
     )
     staged = lookup(staged, dates, ["booking_id"], "_has_terms")
-    prisoner_found = match_requests(refs.bookings, refs.prisoners).select("booking_id", F.col("found").alias("_prisoner"))
-    staged = lookup(staged, prisoner_found, ["booking_id"], "_requested")
+    staged = lookup(staged, refs.prisoners.select(F.col("offender_no").alias("current_offender_no")).distinct(), ["current_offender_no"], "_prisoner")
     pre_rule = (
         F.when(~F.col("_good_message"), F.lit("bad_message"))
         .when(~F.col("status_seq").eqNullSafe(0), F.lit("1"))
         .when(~F.col("_booking_found"), F.lit(BOOKING_NOT_FOUND))
         .when(F.col("sentence_start_date").isNull(), F.lit("2"))
         .when(~F.coalesce(F.col("active_flag"), F.lit(False)), F.lit("3"))
-        .when(~F.coalesce(F.col("_prisoner"), F.lit(False)), F.lit("prisoner_not_found"))
+        .when(~F.col("_prisoner"), F.lit("prisoner_not_found"))
         .otherwise(F.lit("match"))
     )
     staged = materialize(staged.withColumn("_pre", pre_rule))
@@ -354,9 +354,9 @@ def process_rows(rows: DataFrame, refs: Refs, as_of: datetime, policy: Policy =
         "replace_results": booking["pair_results"],
         "case_results": booking["case_results"],
         "cases": booking["cases"].drop("linked", "changed", "previous_offender_no", "rekey_booking_id"),
-        "case_changes": materialize(changed),
+        "case_changes": changed,
         "convictions": status["convictions"],
-        "conviction_changes": materialize(number_writes(status["booking_results"])),
+        "conviction_changes": number_writes(status["booking_results"]),
         "outbox": status["outbox"].unionByName(booking["outbox"]),
     }
 
