@@ -17,17 +17,20 @@ UNDECODABLE = "undecodable"
 
 def duplicate_deliveries(decoded_rows: DataFrame) -> DataFrame:
     """Messages delivered more than once: copies, distinct deliveries and the
-    spread of arrival times. Every delivery row counts, exact repeats too."""
+    spread of arrival times. Every delivery row counts, exact repeats too; bodies
+    without a message id are left out."""
     return (
-        decoded_rows.filter("ok")
-        .groupBy("message_id")
+        decoded_rows.groupBy("message_id")
         .agg(
+            # Tested after the grouping: a filter before it would decode every body again.
+            F.bool_or(F.col("message_id").isNotNull()).alias("_named"),
             F.count(F.lit(1)).alias("deliveries"),
             F.countDistinct("delivery_id").alias("distinct_deliveries"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
-        .filter(F.col("deliveries") > 1)
+        .filter(F.col("_named") & (F.col("deliveries") > 1))
+        .drop("_named")
     )
 
 
@@ -53,12 +56,9 @@ def approx_bookings_per_day(decoded_rows: DataFrame, rsd: float = 0.02) -> DataF
     """Per arrival day: exact delivery count and approximate distinct bookings
     (HyperLogLog++, relative standard deviation ``rsd``)."""
     return (
-        decoded_rows.filter(F.col("ok") & F.col("booking_id").isNotNull())
-        .groupBy(F.to_date("received_at").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.approx_count_distinct("booking_id", rsd).alias("bookings"),
-        )
+        decoded_rows.groupBy(F.to_date("received_at").alias("day"))
+        .agg(F.count("booking_id").alias("events"), F.approx_count_distinct("booking_id", rsd).alias("bookings"))
+        .filter(F.col("events") > 0)
     )
 
 

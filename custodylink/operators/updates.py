@@ -96,34 +96,41 @@ def latest_changes(changes: DataFrame, keys: list[str], value: str) -> DataFrame
     )
 
 
-def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: DataFrame,
-                           tolerance_days: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Write the booking number onto the custody record it belongs to.
+def number_targets(requests: DataFrame, convictions: DataFrame, tolerance_days: int = 7) -> DataFrame:
+    """The custody records that a booking number could belong to: how many (``_n``) and the first (``_one``).
 
-    ``requests`` is (booking_id, offender_no, booking_no, start_date). Targets
-    are active custodial convictions, starting within the tolerance, of cases
-    whose number equals the offender number exactly. No target is NOT_FOUND,
-    several DUPLICATES; one is INSERTED, ALREADY_SET or UPDATED by its previous
-    booking number. Returns (updated convictions, one result per request).
+    ``requests`` has a row for each case of a booking: ``booking_id``,
+    ``start_date`` and ``crn``. Targets are the cases' active custodial
+    convictions that start within the tolerance. Bookings without one are left out.
     """
-    holders = cases.filter(F.col("noms_number").isNotNull()).select("crn", F.col("noms_number").alias("offender_no"))
-    dated = requests.filter(F.col("start_date").isNotNull() & F.col("offender_no").isNotNull())
-    held = dated.join(holders, "offender_no")
     # Only the cases in question reach the shuffles below.
     custodial = one_copy(
         convictions.filter(
             F.col("custody").isNotNull() & F.coalesce(F.col("active"), F.lit(False)) & F.col("sentence.start_date").isNotNull()
-        ).join(held.select("crn"), "crn", "left_semi"), "convictions",
+        ).join(requests.select("crn"), "crn", "left_semi"), "convictions",
     ).select(
         "crn", "conviction_index",
         F.col("sentence.start_date").alias("_conviction_date"),
         F.col("custody.booking_number").alias("previous"),
     )
-    targets = band_join(held, custodial, ["crn"], "start_date", "_conviction_date", tolerance_days)
-    per_request = targets.groupBy("booking_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.struct("crn", "conviction_index", "previous")).alias("_one"),
+    return band_join(requests, custodial, ["crn"], "start_date", "_conviction_date", tolerance_days).groupBy("booking_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct("crn", "conviction_index", "previous")).alias("_one")
     )
+
+
+def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: DataFrame,
+                           tolerance_days: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Write the booking number onto the custody record it belongs to.
+
+    ``requests`` is (booking_id, offender_no, booking_no, start_date). Targets
+    are active custodial convictions, starting within the tolerance, of cases
+    whose number equals the offender number exactly. No target is NOT_FOUND,
+    several DUPLICATES; one is INSERTED, ALREADY_SET or UPDATED by its previous
+    booking number. Returns (updated convictions, one result per request).
+    """
+    holders = cases.filter(F.col("noms_number").isNotNull()).select("crn", F.col("noms_number").alias("offender_no"))
+    dated = requests.filter(F.col("start_date").isNotNull() & F.col("offender_no").isNotNull())
+    per_request = number_targets(dated.join(holders, "offender_no"), convictions, tolerance_days)
     results = lookup(
         dated.select("booking_id", "booking_no"), per_request, ["booking_id"], "_has_target"
     )

@@ -14,12 +14,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodylink.operators import admission, audit, chains, coalesce, identifiers, ledger, linkage, lookups, metrics, reports, traffic
+from custodylink.operators import admission, audit, chains, coalesce, identifiers, ledger, linkage, lookups, metrics, reports, suggestions, traffic
 from custodylink.operators import updates
 from custodylink.operators.outbox import OUTBOX_COLUMNS, identifier_added_events, identifier_updated_events
-from custodylink.plans import processing
+from custodylink.plans import processing, runs
 from custodylink.policy import STATUS, Policy
-from custodylink.session import checkpoint_root, materialize
+from custodylink.session import checkpoint_root, materialize, work_dir
 from custodylink.sources.envelopes import DECODED_COLUMNS, decode_envelopes, decoded_messages
 from custodylink.sources.tables import Tables
 
@@ -242,6 +242,27 @@ def tolerance_effect_job(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.tolerance_effect(chain["candidates"], chain["dates"], linkage.custodial_sentence_dates(t.convictions()))
 
 
+def suggest_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases by similar name for bookings that no identifier matches."""
+    t = Tables(spark, folder)
+    chain = _chain(t)
+    return suggestions.suggest_matches(
+        t.bookings(), chain["candidates"], t.probation_cases(), chain["dates"], linkage.custodial_sentence_dates(t.convictions())
+    )
+
+
+def missed_bookings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings to synchronise that no pending message will repair; each gets a new message."""
+    root = work_dir(spark, "missed-bookings")
+    return spark.read.parquet(runs.run_resync(spark, folder, f"{root}/out", f"{root}/ledger", TICK).path("missed_bookings"))
+
+
+def sync_custody_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current prison and key dates onto probation custody records."""
+    root = work_dir(spark, "custody-records")
+    return spark.read.parquet(runs.run_custody_sync(spark, folder, f"{root}/out", f"{root}/ledger").path("results"))
+
+
 def shared_identifiers_job(spark: SparkSession, folder: str) -> DataFrame:
     """PNC and CRO numbers, such as placeholders, that make matching return too many candidates."""
     t = Tables(spark, folder)

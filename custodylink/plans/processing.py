@@ -137,6 +137,12 @@ def _parse_status_rows(rows: DataFrame) -> DataFrame:
     return staged.withColumn("_good_message", good).withColumn("status_seq", seq).drop("_m")
 
 
+def pending_status_changes(ledger: DataFrame) -> DataFrame:
+    """Bookings with an unfinished status change that a pass would act on (sequence 0)."""
+    rows = co.unfinished(ledger).filter(F.col("event_type") == STATUS)
+    return _parse_status_rows(rows).filter(F.col("status_seq") == 0).select("booking_id").distinct()
+
+
 def _outcome(rule_col: str = "rule") -> dict[str, F.Column]:
     rule = F.col(rule_col)
     done = rule.isin(1, 2, 3, 8, 10)

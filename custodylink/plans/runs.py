@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custodylink.functions.columns import ntz
-from custodylink.operators import admission, audit, ledger, reports, updates
+from custodylink.operators import admission, audit, custody, ledger, linkage, missed, reports, updates
 from custodylink.operators.coalesce import unfinished
 from custodylink.operators.outbox import OUTBOX_COLUMNS, OUTBOX_SCHEMA, unpublished_events, write_outbox
 from custodylink.plans import processing
@@ -185,6 +185,41 @@ def run_expiry(spark: SparkSession, folder: str, out: str, ledger_root: str, as_
     return run
 
 
+def run_resync(spark: SparkSession, folder: str, out: str, ledger_root: str, as_of: datetime,
+               policy: Policy = Policy()) -> RunOutput:
+    """Find bookings that no pending message will repair and queue a status change for each."""
+    refs, current = read_refs(spark, folder, ledger_root), current_ledger(spark, folder, ledger_root)
+    chain = linkage.linkage_statistics(
+        refs.bookings, refs.prisoners, refs.probation_cases, refs.sentence_terms, refs.convictions, policy
+    )
+    classified = linkage.classify_matches(
+        chain["stats"].join(refs.bookings.select("booking_id", "agency_id"), "booking_id"), policy, agency="agency_id"
+    )
+    found = missed.missed_bookings(
+        refs.bookings, classified, chain["dates"], refs.probation_cases, refs.convictions,
+        processing.pending_status_changes(current), policy.tolerance_days,
+    )
+    run = _run_root(out, "resync")
+    found.write.parquet(run.path("missed_bookings"))
+    queued = missed.resync_messages(spark.read.parquet(run.path("missed_bookings")), refs.bookings, as_of, policy)
+    run.ledger = _append_admitted(spark, folder, ledger_root, queued)
+    return run
+
+
+def run_custody_sync(spark: SparkSession, folder: str, out: str, ledger_root: str) -> RunOutput:
+    """Bring custody records up to date: write the convictions with their booking number, prison and key dates."""
+    refs = read_refs(spark, folder, ledger_root)
+    requests = refs.bookings.filter("active_flag").select("booking_id", "offender_no", "booking_no").join(
+        linkage.latest_primary_sentence(refs.sentence_terms), "booking_id"
+    )
+    numbered, _ = updates.assign_booking_numbers(refs.convictions, refs.probation_cases, requests)
+    convictions, results = custody.sync_custody_records(refs.bookings, refs.sentence_details, refs.probation_cases, materialize(numbered))
+    run = _run_root(out, "custody")
+    convictions.write.parquet(run.path("convictions"))
+    results.write.parquet(run.path("results"))
+    return run
+
+
 def run_reports(spark: SparkSession, folder: str, out: str, ledger_root: str | None, as_of: datetime,
                 sla_days: int = 7, days_old: int = 7, location_id: str | None = None, event_type: str | None = None,
                 processed_after: datetime | None = None, processed_before: datetime | None = None,

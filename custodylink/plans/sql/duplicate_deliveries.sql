@@ -11,4 +11,4 @@ raw AS (
 )
 SELECT message_id, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT delivery_id) AS BIGINT) AS distinct_deliveries,
     min(received_at) AS first_seen, max(received_at) AS last_seen
-FROM raw GROUP BY message_id HAVING count(*) > 1
+FROM raw WHERE message_id IS NOT NULL GROUP BY message_id HAVING count(*) > 1

@@ -53,6 +53,12 @@ def _integer(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
+def _booking_id(payload: Column, text: Column) -> Column:
+    """An integer token or a string of digits; a string with a sign is neither."""
+    written = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), "$.bookingId", "variant"))
+    return F.when(~text.startswith("-") | (written != "STRING"), _integer(text))
+
+
 def decode_envelopes(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per distinct (delivery_id, received_at, body), decoded; with
     ``distinct=False`` one row per delivery row, exact repeats included.
@@ -82,7 +88,7 @@ def decode_envelopes(raw: DataFrame, distinct: bool = True) -> DataFrame:
         "ok",
         keep(F.col("_env.MessageId")).alias("message_id"),
         keep(F.get_json_object("_env.MessageAttributes", "$.eventType.Value")).alias("event_type"),
-        keep(_integer(F.col("_msg.bookingId"))).alias("booking_id"),
+        keep(_booking_id(F.col("_env.Message"), F.col("_msg.bookingId"))).alias("booking_id"),
         keep(F.when(seq_text.isNull(), F.lit(0).cast("bigint")).otherwise(_integer(seq_text))).alias("status_seq"),
         keep(_integer(F.col("_msg.movementSeq"))).alias("movement_seq"),
         keep(F.col("_env.Message")).alias("payload"),

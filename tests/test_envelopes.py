@@ -34,3 +34,11 @@ def test_messages_without_an_id_stay_apart(spark):
     messages = decoded_messages(decode_envelopes(_raw(spark, *bodies, "{broken"))).collect()
     assert sorted(row.booking_id for row in messages) == [7, 8]
     assert len({row.message_id for row in messages}) == 2
+
+
+def test_a_signed_number_counts_only_without_quotes(spark):
+    rows = [("a", "-5"), ("b", '"-5"'), ("c", '"7"'), ("d", "7.5"), ("e", "null")]
+    bodies = [(name, json.dumps({"MessageId": name, "Message": f'{{"bookingId": {value}}}'})) for name, value in rows]
+    raw = spark.createDataFrame(bodies, "delivery_id string, body string").selectExpr("*", "timestamp_ntz'2024-01-01' received_at")
+    got = {r["message_id"]: r["booking_id"] for r in decode_envelopes(raw).collect()}
+    assert got == {"a": -5, "b": None, "c": 7, "d": None, "e": None}
