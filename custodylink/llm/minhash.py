@@ -1,9 +1,11 @@
 """Document fingerprints by one-permutation MinHash.
 
 Every shingle is hashed once. The top bits of the hash choose a bin, the lowest
-rest in each bin stands for it, and an empty bin copies a full one chosen by its
-own random sequence (optimal densification). Only a few low bits of each bin are
-stored; equal bits by chance are taken out of the likeness again.
+rest in each bin stands for it, and an empty bin takes from a full one chosen by
+its own random sequence (optimal densification). What it takes is mixed with its
+own number first, so that bins of a short text agree or differ one by one. Only a
+few low bits of each bin are stored; equal bits by chance are taken out of the
+likeness again.
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+# For each bin all bins in the order in which its random sequence first meets them.
+_NUMBERS = np.arange(BINS, dtype=np.uint64)
+SEQUENCES = np.argsort(_mix(_NUMBERS[:, None] << np.uint64(32) | _NUMBERS + np.uint64(1)), axis=1)
+
+
 def _shingles(data: bytes, width: int) -> np.ndarray:
     """One hash per run of ``width`` words, from one hash per word. Fewer words: one for all of them."""
     blocks = [np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) for words in word_blocks(data)]
@@ -47,13 +54,9 @@ def sketch(text: str | None, width: int = WIDTH) -> np.ndarray:
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     lowest, full = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
     lowest[bins[first]], full[bins[first]] = hashes[first], True
-    empty, attempt = np.flatnonzero(~full), 0
-    while len(empty):
-        attempt += 1
-        chosen = (_mix(empty.astype(np.uint64) * np.uint64(1 << 32) + np.uint64(attempt)) >> shift).astype(np.int64)
-        found = full[chosen]
-        lowest[empty[found]] = lowest[chosen[found]]
-        empty = empty[~found]
+    empty = np.flatnonzero(~full)
+    chosen = SEQUENCES[empty, full[SEQUENCES[empty]].argmax(axis=1)]
+    lowest[empty] = _mix(lowest[chosen] + (_NUMBERS[empty] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
     return (lowest & np.uint64((1 << STORED_BITS) - 1)).astype(np.uint8)
 
 

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from zlib import crc32
 
 import ahocorasick
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Digits, signs, Cyrillic and Greek letters that are read as a Latin letter.
-LOOKALIKES = dict(zip("013457@$абеорсухіјѕԁαεικνορτυχ", "oieastasaeopcyxijsdaeikvoptux"))
+LOOKALIKES = dict(zip("013457@$аеорсухіјѕԁαεικνορτυχ", "oieastasaeopcyxijsdaeikvoptux", strict=True))
 # Harmless phrases around words that are insults elsewhere.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clown car", "scum line", "idiot proof", "stupid question")
 STEMS = (4, 5, 6)
@@ -138,7 +140,10 @@ def toxicity(text: str | None, automaton: ahocorasick.Automaton) -> float:
             else:
                 # A word and its beginnings start at the same place and count once.
                 found[start] = max(found.get(start, 0.0), weight)
-    total = sum(w for start, w in found.items() if not any(a <= start < b for a, b in exempt))
+    # An exception covers a word if one that starts before it reaches beyond it.
+    exempt.sort()
+    starts, reach = [a for a, _ in exempt], [0, *accumulate((b for _, b in exempt), max)]
+    total = sum(w for start, w in found.items() if start >= reach[bisect_right(starts, start)])
     return 1 / (1 + math.exp(min(50.0, 5 - 2 * total / math.log10(10 + len(words)))))
 
 

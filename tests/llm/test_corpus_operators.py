@@ -212,6 +212,25 @@ def test_exception_phrases_do_not_count():
     assert toxicity.toxicity("put it in the trash can", automaton) < 0.1
 
 
+def test_every_lookalike_reads_as_its_letter():
+    pairs = "0o 1i 3e 4a 5s 7t @a $s аa еe оo рp сc уy хx іi јj ѕs ԁd αa εe ιi κk νv οo ρp τt υu χx".split()
+    assert {pair[0]: pair[1] for pair in pairs} == toxicity.LOOKALIKES
+    assert toxicity.fold("СОСО соса\u200b 5ҮЅ") == ["coco", "coca", "sүs"]
+
+
+def test_scores_match_a_search_at_every_place():
+    """Made-up words and exceptions that overlap, against one test of every pattern at every place."""
+    pick = random.Random(9)
+    lexicon, exceptions = ((" ab ", 2.0), (" abb", 1.5), (" ba ", 3.0), (" b ", 0.5)), ("ab ba", "ba b ab", "b b")
+    automaton = toxicity._automaton(lexicon, exceptions)
+    for _ in range(500):
+        line = f" {' '.join(pick.choices(['ab', 'ba', 'b', 'abba', 'a'], k=pick.randrange(12)))} "
+        covered = {i for phrase in exceptions for at in range(len(line)) if line.startswith(f" {phrase} ", at) for i in range(at, at + len(phrase) + 1)}
+        total = sum(max([w for term, w in lexicon if line.startswith(term, at)], default=0) for at in range(len(line)) if at not in covered)
+        want = 1 / (1 + np.exp(5 - 2 * total / np.log10(10 + len(line.split()))))
+        assert abs(toxicity.toxicity(line, automaton) - want) < 1e-9
+
+
 def test_simple8b_round_trip():
     pick = np.random.default_rng(1)
     for turn in range(60):
