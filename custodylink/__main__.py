@@ -3,6 +3,9 @@
     python -m custodylink admission --tables DIR --out DIR --ledger DIR
     python -m custodylink stream    --tables DIR --out DIR --ledger DIR --envelopes DIR
     python -m custodylink tick      --tables DIR --out DIR --ledger DIR --as-of 2024-04-01T00:00 [--tier short]
+    python -m custodylink publish   --tables DIR --out DIR --ledger DIR
+    python -m custodylink resync    --tables DIR --out DIR --ledger DIR --as-of 2024-04-01T00:00
+    python -m custodylink custody   --tables DIR --out DIR --ledger DIR
     python -m custodylink expiry    --tables DIR --out DIR --ledger DIR --as-of 2024-04-15T00:00
     python -m custodylink reports   --tables DIR --out DIR --ledger DIR --as-of 2024-04-01T00:00 [--prison MDI --created-after 2024-03-01]
     python -m custodylink replay    --tables DIR --out DIR --ledger DIR --dead-letters DIR [--purge]
@@ -26,10 +29,10 @@ BOUNDS = ("processed_after", "processed_before", "created_after", "created_befor
 
 def main(argv: list[str] | None = None) -> str:
     parser = argparse.ArgumentParser(prog="custodylink")
-    parser.add_argument("run", choices=["admission", "stream", "tick", "expiry", "reports", "replay"])
+    parser.add_argument("run", choices=["admission", "stream", "tick", "publish", "resync", "custody", "expiry", "reports", "replay"])
     parser.add_argument("--tables", required=True, help="folder of input tables")
     parser.add_argument("--out", required=True, help="folder for this run's outputs")
-    parser.add_argument("--ledger", required=True, help="folder of ledger snapshots")
+    parser.add_argument("--ledger", required=True, help="folder of the ledger and what else runs keep")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="tick time, zone-free")
     parser.add_argument("--tier", choices=["short", "medium", "long"], help="retry tier for a tick")
     parser.add_argument("--hold-back-minutes", type=int, default=60)
@@ -55,6 +58,12 @@ def main(argv: list[str] | None = None) -> str:
         return args.ledger
     elif args.run == "tick":
         result = runs.run_tick(spark, args.tables, args.out, args.ledger, args.as_of, args.tier, policy)
+    elif args.run == "publish":
+        result = runs.run_publish(spark, args.out, args.ledger)
+    elif args.run == "resync":
+        result = runs.run_resync(spark, args.tables, args.out, args.ledger, args.as_of, policy)
+    elif args.run == "custody":
+        result = runs.run_custody_sync(spark, args.tables, args.out, args.ledger)
     elif args.run == "expiry":
         result = runs.run_expiry(spark, args.tables, args.out, args.ledger, args.as_of)
     elif args.run == "reports":
