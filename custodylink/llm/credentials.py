@@ -9,6 +9,8 @@ lengths of the pieces between matches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +25,29 @@ HEX = r"[0-9a-f]{16,}+"
 RUN = r"[A-Za-z0-9+/_-]{20,}+"
 KINDS = ("assign", "access", "hex", "token")
 MIN_VALUE = 12
+# Matches that are placed together.
+BLOCK = 128
 # A value held by at least this many owners is a copied example.
 EXAMPLE_OWNERS = 3
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
     """Array of spans: ``start``, ``kind_no``, ``end``, ``value_start`` (0-based code points, end exclusive) and ``value``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else found
     # The text between matches: one piece more than there are matches.
     between = F.split(text, pattern, -1)
-    empty = F.expr(
-        "struct(0 as at, cast(array() as array<struct<start:int,kind_no:int,end:int,value_start:int,value:string>>) as spans)"
-    )
+    empty = F.expr("cast(array() as array<struct<start:int,kind_no:int,end:int,value_start:int,value:string>>)")
     steps = F.arrays_zip(between.alias("gap"), found.alias("hit"), values.alias("value"))
 
+    def length(step: Column) -> Column:
+        return F.length(step["gap"]) + F.coalesce(F.length(step["hit"]), F.lit(0))
+
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + F.length(step["gap"])
         end = start + F.length(step["hit"])
@@ -49,8 +59,20 @@ def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Colum
             F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
         )
 
-    spans = F.aggregate(steps, empty, add, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(empty["spans"])
+    def placed(blocks: Column) -> Column:
+        """Spans block by block: adding to a list copies it, so no list may grow with the text."""
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda at, step: at + length(step)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda ats, size: F.concat(ats, F.array(F.element_at(ats, -1) + size)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda block, start: F.aggregate(
+            block, F.struct(start.alias("at"), empty.alias("spans")), add, lambda state: state["spans"]
+        )))
+
+    def blocks(steps: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(steps, i * BLOCK + 1, BLOCK))
+
+    spans = _let(_let(steps, blocks), placed)
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(empty)
 
 
 def candidate_spans(text: Column) -> Column:
@@ -74,8 +96,7 @@ def candidate_spans(text: Column) -> Column:
         apart = F.filter(mixed, lambda s: ~F.exists(known, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
         return F.array_sort(F.concat(known, apart))
 
-    # transform over a one-element array evaluates the base spans once.
-    return F.element_at(F.transform(F.array(base), with_tokens), 1)
+    return _let(base, with_tokens)
 
 
 def _key(docs: DataFrame, *cols: str) -> Column:
