@@ -6,15 +6,15 @@ maximisation of a two-class model in which rules err independently. A document
 is kept by its posterior probability of being good, so one failing rule does
 not throw it away.
 
-The text is read once. Fitting works on the counts of the vote patterns (at
-most 3 ** rules rows); only a handful of sums per step reaches the driver.
+The text is read once. Fitting works on the counts of the vote patterns, at most
+3 ** rules rows, which the driver collects once.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,37 +141,33 @@ class VoteModel:
         prior = F.get(F.array(F.lit(math.log(self.good / (1 - self.good)))), F.lit(0))
         return 1 / (1 + F.exp(-F.aggregate(each, prior, lambda a, w: a + w)))
 
-    def fit(self, patterns: DataFrame, tolerance: float = 1e-5, steps: int = 1000) -> VoteModel:
+    def fit(self, patterns: DataFrame, tolerance: float = 1e-6) -> VoteModel:
         """Expectation maximisation over vote patterns and their counts ``n``. No rows: the starting model.
 
         Ends when neither the share nor any rate of either class changes by more
         than ``tolerance``: the share can stand still while the rates still move.
-        Votes without any pattern can keep the rates swinging for ever; a fit that
-        has not settled after ``steps`` gives a warning.
+        Votes without any pattern could keep the rates swinging for ever, so they
+        follow more and more slowly.
         """
-        for _ in range(steps):
-            sums = (
-                patterns.select("n", self.posterior().alias("p"), F.posexplode("votes").alias("rule", "vote"))
-                .groupBy("rule", "vote").agg(F.sum(F.col("n") * F.col("p")).alias("good"), F.sum(F.col("n") * (1 - F.col("p"))).alias("bad"))
-                .collect()  # at most three rows a rule
-            )
-            if not sums:
-                return self
-            counts = {(row["rule"], row["vote"], c): row[c] for row in sums for c in self.rates}
-            totals = {c: sum(counts.get((0, vote, c), 0) for vote in (-1, 0, 1)) for c in self.rates}
+        rows = patterns.select("votes", "n").collect()  # at most three votes to the power of the rules
+        if not rows:
+            return self
+        n = np.array([row["n"] for row in rows], float)
+        cast = np.array([row["votes"] for row in rows])[:, :, None] == np.array([-1, 0, 1])
+        rates, share = np.array([[self.rates[c][name] for name in self.names] for c in ("good", "bad")]), self.good
+        step, change = 0, np.inf
+        while change > tolerance:
+            weights = np.log(rates[0] / rates[1]) * [1, 0, 1]
+            good = 1 / (1 + np.exp(-(math.log(share / (1 - share)) + (cast * weights).sum((1, 2)))))
+            held = n * np.array([good, 1 - good])
             # One pseudo-document per vote keeps every rate above zero.
-            good = (totals["good"] + 1) / (totals["good"] + totals["bad"] + 2)
-            rates = {
-                c: {name: tuple((counts.get((i, v, c), 0) + 1) / (totals[c] + 3) for v in (-1, 0, 1)) for i, name in enumerate(self.names)}
-                for c in self.rates
-            }
-            change = max(abs(good - self.good), *(
-                abs(new - old) for c in rates for name in self.names for new, old in zip(rates[c][name], self.rates[c][name])
-            ))
-            self.good, self.rates = good, rates
-            if change <= tolerance:
-                return self
-        warnings.warn(f"the vote model still changes by {change:.2g} after {steps} steps", RuntimeWarning, stacklevel=2)
+            new_share = (held[0].sum() + 1) / (n.sum() + 2)
+            new_rates = (np.einsum("cp,prv->crv", held, cast) + 1) / (held.sum(1)[:, None, None] + 3)
+            pace = 0.5 ** (step // 1000)
+            change = pace * max(abs(new_share - share), np.abs(new_rates - rates).max())
+            share, rates, step = share + pace * (new_share - share), rates + pace * (new_rates - rates), step + 1
+        self.good = float(share)
+        self.rates = {c: dict(zip(self.names, map(tuple, own.tolist()))) for c, own in zip(("good", "bad"), rates)}
         return self
 
 
@@ -187,8 +183,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = materialize(
         text_statistics(docs, id_col, text_col).withColumns({"base_failed": base_failed(), "votes": F.array(*rules.values())})
     )
-    patterns = materialize(rows.where(~F.col("base_failed")).groupBy("votes").agg(F.count("*").alias("n")).coalesce(1))
-    model = VoteModel(list(rules)).fit(patterns)
+    model = VoteModel(list(rules)).fit(rows.where(~F.col("base_failed")).groupBy("votes").agg(F.count("*").alias("n")))
     return rows.withColumn("posterior", model.posterior()).withColumn(
         "kept", ~F.col("base_failed") & (F.col("posterior") >= keep_from)
     )
