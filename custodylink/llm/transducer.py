@@ -5,7 +5,9 @@ symbols. How far text to the right can still change a token follows from the
 merge list alone: a merge is only disturbed by an earlier merge that takes its
 last symbols away, and that one only by a still earlier one. The longest such
 chain is the sufficient lookahead. Tokens that end at least that far before the
-window's end are final and leave it.
+window's end are final and leave it. Before that, a word is cut wherever no
+token of the merge list holds the two neighbouring bytes, so scripts written
+without spaces fall into short runs.
 """
 
 from __future__ import annotations
@@ -62,6 +64,12 @@ class Transducer:
         self.lookahead = sufficient_lookahead(merges, self.suffix)
         self.longest = max(map(len, self.vocab))
         self.symbols = byte_symbols()
+        codes = {symbol: code for code, symbol in enumerate(self.symbols)}
+        # Pairs of neighbouring bytes that some token holds; between others no merge can happen.
+        self.neighbours = np.zeros((256, 256), bool)
+        for token in self.joined:
+            stem = [codes[symbol] for symbol in token.removesuffix(self.suffix)]
+            self.neighbours[stem[:-1], stem[1:]] = True
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -86,6 +94,14 @@ class Transducer:
     def _tokens(self, piece: str) -> Iterator[str]:
         """The tokens of one word, each as soon as it is final."""
         data = piece.encode()
+        codes = np.frombuffer(data, np.uint8)
+        cuts = np.flatnonzero(~self.neighbours[codes[:-1], codes[1:]]) + 1
+        start = 0
+        for end in [*cuts.tolist(), len(data)]:
+            yield from self._run_tokens(data[start:end], self.suffix if end == len(data) else "")
+            start = end
+
+    def _run_tokens(self, data: bytes, suffix: str) -> Iterator[str]:
         window = 2 * self.lookahead + self.longest
         held: list[str] = []
         at = 0
@@ -94,7 +110,7 @@ class Transducer:
             held += [self.symbols[byte] for byte in data[at:at + room]]
             at += room
             if at >= len(data):
-                held[-1] += self.suffix
+                held[-1] += suffix
                 yield from self._merge(held)
                 return
             done = 0
