@@ -1,12 +1,11 @@
 """Following pointer chains: merged offender numbers and consecutive terms.
 
-Each chain is walked breadth-first by repeated equi-joins of the still-open
-walks with the edge table: one join per step, over the open walks only, so
-the work shrinks as chains end. Whether an edge's target exists is joined to
-the edges once, before the walk, so a step is a single join. Each walk carries the nodes it has visited,
-which detects a cycle without ever looping; the visited list is bounded by
-the chain's own length. Lineage is cut with ``checkpoint()`` in the shared
-checkpoint folder at every step.
+Chains are followed by pointer doubling: every row knows how far it has come
+and joins the row of the place it has reached, which has come as far again. A
+chain of a thousand merges takes ten joins. Rows that lead into a cycle never
+end; once a round closes no row, only they are left, and the same doubling finds
+the cycles, their lengths and the ways into them. Lineage is cut with
+``checkpoint()`` in the shared checkpoint folder every round.
 """
 
 from __future__ import annotations
@@ -14,59 +13,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodylink.session import checkpoint_root
+from custodylink.session import materialize
 
 
-def walk_chains(starts: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Walk from each start node along ``edges`` until no edge, a missing
-    node, or a cycle.
+def _double(jumps: DataFrame, keys: list[str]) -> tuple[DataFrame, bool]:
+    """Double every open jump until all have ended or the rest runs in circles.
 
-    ``starts``: the key columns plus ``node`` (the start node).
-    ``edges``: the key columns plus ``node``, ``next`` (null when the node is
-    a chain end) — one row per existing node. Returns starts with ``last``
-    (the final node reached), ``steps`` (successful moves) and ``end``:
-    'root' (reached a node without a next), 'missing' (next node absent) or
-    'cycle' (next node already visited).
+    ``jumps`` has the keys, ``node``, the node ``at`` reached from it, the
+    ``steps`` taken, the ``least`` node met on the way and ``end``, null while
+    open. Every ``at`` is a node. Returns the jumps and whether any is circling;
+    those have gone at least once around their cycle.
     """
-    checkpoint_root(starts.sparkSession)
-    walks = starts.select(
-        *keys, "node",
-        F.col("node").alias("current"),
-        F.lit(0).alias("steps"),
-        F.array(F.col("node")).alias("visited"),
-    )
-    node_exists = edges.select(*keys, F.col("node").alias("next"), F.lit(True).alias("_next_exists"))
-    # Each edge learns once whether its target exists and is stored once, so
-    # every step is a single join of the open walks with the stored edges.
-    step_edges = (
-        edges.select(*keys, F.col("node").alias("current"), F.col("next"), F.lit(True).alias("_exists"))
-        .join(node_exists, [*keys, "next"], "left")
-        .checkpoint(eager=True)
-    )
-    finished = None
-    while True:
-        joined = walks.join(step_edges, [*keys, "current"], "left")
-        end = (
-            F.when(F.col("_exists").isNull(), F.lit("missing"))
-            .when(F.col("next").isNull(), F.lit("root"))
-            .when(F.col("_next_exists").isNull(), F.lit("missing"))
-            .when(F.array_contains(F.col("visited"), F.col("next")), F.lit("cycle"))
-        )
-        # Materialised once per step: both branches below read it, and the
-        # loop's lineage stays one step deep.
-        staged = joined.withColumn("end", end).checkpoint(eager=True)
-        done = staged.filter(F.col("end").isNotNull()).select(
-            *keys, "node", F.col("current").alias("last"), "steps", "end"
+    jumps = materialize(jumps)
+    still_open, before, reach = jumps.filter("end is null").count(), None, 1
+    # While an open chain has an end, a node further on reaches it in the next round. So a
+    # round that closes nothing leaves only cycles, none longer than the rows in them.
+    while still_open and (still_open != before or reach < still_open):
+        onward = jumps.select(*keys, F.col("node").alias("at"), F.struct("at", "steps", "least", "end").alias("onward"))
+        moved = jumps.filter("end is null").join(onward, [*keys, "at"]).select(
+            *keys, "node", "onward.at", (F.col("steps") + F.col("onward.steps")).alias("steps"),
+            F.least("least", "onward.least").alias("least"), "onward.end",
         )
-        finished = done if finished is None else finished.unionByName(done)
-        walks = staged.filter(F.col("end").isNull()).select(
-            *keys, "node",
-            F.col("next").alias("current"),
-            (F.col("steps") + 1).alias("steps"),
-            F.concat(F.col("visited"), F.array(F.col("next"))).alias("visited"),
-        )
-        if walks.isEmpty():
-            return finished
+        jumps = materialize(jumps.filter("end is not null").unionByName(moved))
+        before, still_open, reach = still_open, jumps.filter("end is null").count(), 2 * reach
+    return jumps, still_open > 0
+
+
+def _cycle_steps(edges: DataFrame, circling: DataFrame, keys: list[str]) -> DataFrame:
+    """``node`` and ``steps`` of nodes that lead into a cycle: the moves before one would be visited again."""
+    on_cycle = circling.select(*keys, F.col("at").alias("node")).distinct()
+    members = circling.join(on_cycle, [*keys, "node"]).select(*keys, "node", "least")
+    lengths = members.groupBy(*keys, "least").agg(F.count("*").alias("length"))
+    entries = materialize(members.join(lengths, [*keys, "least"]).select(*keys, F.col("node").alias("at"), "length"))
+    entered = F.col("length").isNotNull()
+    ways_in, _ = _double(
+        edges.join(circling.select(*keys, "node"), [*keys, "node"])
+        .join(entries.withColumnRenamed("at", "node"), [*keys, "node"], "left")
+        .select(
+            *keys, "node", F.when(entered, F.col("node")).otherwise(F.col("next")).alias("at"),
+            (~entered).cast("bigint").alias("steps"), F.col("node").alias("least"), F.when(entered, "cycle").alias("end"),
+        ), keys,
+    )
+    return ways_in.join(entries, [*keys, "at"]).select(*keys, "node", (F.col("steps") + F.col("length") - 1).alias("steps"))
+
+
+def follow_chains(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Where every node's chain ends.
+
+    ``edges``: the key columns plus ``node`` and ``next`` (null where a chain
+    ends), one row per node. Returns the keys and ``node`` with ``last`` (the
+    final node, null in a cycle), ``steps`` (moves made) and ``end``: 'root'
+    (a node without a next), 'missing' (the next node is absent) or 'cycle' (the
+    next node was already visited).
+    """
+    nodes = edges.select(*keys, F.col("node").alias("next"), F.lit(True).alias("exists"))
+    end = F.when(F.col("next").isNull(), "root").when(F.col("exists").isNull(), "missing")
+    jumps, circling = _double(edges.join(nodes, [*keys, "next"], "left").select(
+        *keys, "node", F.when(end.isNull(), F.col("next")).otherwise(F.col("node")).alias("at"),
+        end.isNull().cast("bigint").alias("steps"), F.col("node").alias("least"), end.alias("end"),
+    ), keys)
+    ended = jumps.filter("end is not null").select(*keys, "node", F.col("at").alias("last"), "steps", "end")
+    if not circling:
+        return ended
+    looped = _cycle_steps(edges, jumps.filter("end is null"), keys)
+    return ended.unionByName(looped.withColumn("end", F.lit("cycle")), allowMissingColumns=True)
 
 
 def resolve_merge_chains(pairs: DataFrame) -> DataFrame:
@@ -84,8 +94,7 @@ def resolve_merge_chains(pairs: DataFrame) -> DataFrame:
     # Every target is a node too; one with no edge of its own ends a chain.
     targets = edges.select(F.col("next").alias("node")).join(edges.select("node"), "node", "left_anti").distinct()
     all_nodes = edges.unionByName(targets.select("node", F.lit(None).cast("string").alias("next")))
-    walked = walk_chains(edges.select("node"), all_nodes, [])
-    return walked.select(
+    return follow_chains(all_nodes, []).join(edges.select("node"), "node", "left_semi").select(
         F.col("node").alias("old_offender_no"),
         F.when(F.col("end") == "root", F.col("last")).alias("final_offender_no"),
         F.col("steps").cast("int").alias("hops"),
@@ -100,8 +109,7 @@ def consecutive_term_chains(terms: DataFrame) -> DataFrame:
     nodes = terms.select(
         "booking_id", F.col("sentence_sequence").alias("node"), F.col("consecutive_to").alias("next")
     ).dropDuplicates(["booking_id", "node"])
-    walked = walk_chains(nodes.select("booking_id", "node"), nodes, ["booking_id"])
-    return walked.select(
+    return follow_chains(nodes, ["booking_id"]).select(
         "booking_id",
         F.col("node").alias("sentence_sequence"),
         F.when(F.col("end") == "root", F.col("last")).alias("root_sequence"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import csv
 import json
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -168,6 +169,17 @@ def test_merge_chains_follow_to_the_end_and_stop_at_cycles(spark):
     assert got == {old: brute_chain(edges, old) for old in edges}
 
 
+def test_long_chains_and_cycles(spark):
+    """A chain of 1,000 merges, a cycle of 37 with a way in of 50, and random pointers, against a walk."""
+    pick = random.Random(3)
+    edges = {f"a{i:04}": f"a{i + 1:04}" for i in range(1000)}
+    edges |= {f"c{i}": f"c{(i + 1) % 37}" for i in range(37)} | {f"t{i}": f"t{i + 1}" if i < 49 else "c5" for i in range(50)}
+    edges |= {f"r{i}": f"r{pick.randrange(330)}" for i in range(300)}
+    frame = spark.createDataFrame([(1, *edge) for edge in edges.items()], "booking_id BIGINT, old_offender_no STRING, new_offender_no STRING")
+    got = {r["old_offender_no"]: (r["final_offender_no"], r["hops"]) for r in chains.resolve_merge_chains(frame).collect()}
+    assert got == {old: brute_chain(edges, old) for old in edges}
+
+
 def test_consecutive_chains_report_missing_and_cyclic_pointers(spark):
     terms = spark.createDataFrame(
         [(1, 1, None, None, None), (1, 2, None, None, 1), (1, 3, None, None, 2), (1, 4, None, None, 9),
