@@ -4,8 +4,8 @@ Text is folded first: look-alike letters and digits become the letters they
 stand for, invisible characters go, everything else separates words. The
 lexicon holds words and word beginnings that are far more frequent in documents
 labelled toxic, each weighted by its log-odds. An Aho-Corasick automaton finds
-all of them in one pass. Words inside an exception phrase do not count, and a
-document's sum is set against its length.
+all of them in one pass. Words inside an exception phrase, given or learned from
+clean documents, do not count, and a document's sum is set against its length.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 # Digits, signs, Cyrillic and Greek letters that are read as a Latin letter.
 LOOKALIKES = dict(zip("013457@$аеорсухіјѕԁαεικνορτυχ", "oieastasaeopcyxijsdaeikvoptux", strict=True))
-# Harmless phrases around words that are insults elsewhere.
+# Harmless phrases around words that are insults elsewhere; more are learned.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clown car", "scum line", "idiot proof", "stupid question")
 STEMS = (4, 5, 6)
 THRESHOLD = 0.7
@@ -84,22 +84,26 @@ def count_terms(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts"))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, train_rows: int = 20_000, min_contexts: int = 3,
-                  min_share: float = 0.005) -> dict[str, float]:
-    """Weights of patterns, learned from at most ``train_rows`` labelled documents.
+def labelled_texts(docs: DataFrame, labels: DataFrame, train_rows: int = 20_000) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``train_rows`` labelled documents, those with the smallest hashes of their id.
 
-    The labelled documents with the smallest hashes of their id are taken, so
-    they fit every task. A pattern must occur in ``min_share`` of the toxic ones,
-    which bounds the lexicon, in ``min_contexts`` different contexts, and at
-    least fifty times as often as in the clean ones. Null labels and ids are
-    ignored; of contradicting labels the toxic one holds. Without toxic or clean
-    documents the lexicon is empty.
+    Null labels and ids are ignored; of contradicting labels the toxic one holds.
     """
     sample = (
         labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
     )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+
+
+def learn_lexicon(labelled: DataFrame, min_contexts: int = 3, min_share: float = 0.005) -> dict[str, float]:
+    """Weights of patterns, learned from ``text`` and ``toxic``.
+
+    A pattern must occur in ``min_share`` of the toxic documents, which bounds
+    the lexicon, in ``min_contexts`` different contexts, and at least fifty times
+    as often as in the clean ones. Without toxic or clean documents the lexicon
+    is empty.
+    """
     counts = count_terms(labelled).persist()
     total = counts.where("pattern = ''").first()
     if total is None or not total["toxic"] or not total["clean"]:
@@ -115,6 +119,37 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, train_rows: int = 20_000,
     return {row["pattern"]: row["weight"] for row in rows}
 
 
+def learn_exceptions(labelled: DataFrame, lexicon: dict[str, float], min_contexts: int = 3) -> tuple[str, ...]:
+    """Harmless phrases of two words, at least one of them in the lexicon.
+
+    No toxic document has such a phrase, and clean ones have it between
+    ``min_contexts`` different pairs of words, so copies of one passage don't
+    count as several. Words of the lexicon are rare in clean documents, so the
+    phrases are few.
+    """
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[tuple[str, int], int] = {}
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = fold(text)
+                listed = {word for word in set(words) if any(pattern in lexicon for pattern in _patterns(word))}
+                for at, pair in enumerate(zip(words, words[1:])):
+                    if not listed.isdisjoint(pair):
+                        around = " ".join(words[max(0, at - 1):at] + ["-"] + words[at + 2:at + 3])
+                        key = (" ".join(pair), int(toxic))
+                        found[key] = found.get(key, 0) | 1 << crc32(around.encode()) % 63
+            yield pa.RecordBatch.from_pylist(
+                [{"phrase": phrase, "toxic": toxic, "contexts": bits} for (phrase, toxic), bits in found.items()],
+                pa.schema([("phrase", pa.string()), ("toxic", pa.int64()), ("contexts", pa.int64())]),
+            )
+
+    found = labelled.select("text", "toxic").mapInArrow(phrases, "phrase string, toxic long, contexts long")
+    clean = found.groupBy("phrase").agg(F.max("toxic").alias("toxic"), F.bit_or("contexts").alias("contexts"))
+    rows = clean.where((F.col("toxic") == 0) & (F.bit_count("contexts") >= min_contexts)).select("phrase").collect()
+    return tuple(sorted(row["phrase"] for row in rows))
+
+
 @lru_cache(maxsize=2)
 def _automaton(lexicon: tuple, exceptions: tuple) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -166,8 +201,12 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def document_score(docs: DataFrame, labels: DataFrame) -> Column:
-    """The toxicity of ``text``, by a lexicon learned from the labels that are not held out."""
-    return toxicity_score(F.col("text"), learn_lexicon(docs, labels.where(~held_out())))
+    """The toxicity of ``text``, by a lexicon and exceptions learned from the labels that are not held out."""
+    labelled = labelled_texts(docs, labels.where(~held_out())).persist()
+    lexicon = learn_lexicon(labelled)
+    exceptions = learn_exceptions(labelled, lexicon) if lexicon else ()
+    labelled.unpersist()
+    return toxicity_score(F.col("text"), lexicon, EXCEPTIONS + exceptions)
 
 
 def documents_toxicity(spark, folder: str) -> DataFrame:

@@ -206,6 +206,16 @@ def test_toxicity(spark, tmp_path):
     assert all(0 <= row.score <= 1 for row in got)
 
 
+def test_exceptions_are_learned_from_clean_documents(spark):
+    """A made-up insult that is harmless before one word, in many places; a single copied passage is no proof."""
+    rows = [(f"{prose(i, 5)} you zorgle {prose(i + 40, 5)}", 1) for i in range(20)]
+    rows += [(f"{prose(i, 5)} zorgle valve {prose(i + 70, 5)}", 0) for i in range(20)]
+    rows += [("the red zorgle hat fits", 0)] * 9 + [("", 0), (None, 0)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    assert toxicity.learn_exceptions(labelled, {" zorgle ": 5.0}) == ("zorgle valve",)
+    assert toxicity.learn_exceptions(labelled.limit(0), {" zorgle ": 5.0}) == ()
+
+
 def test_exception_phrases_do_not_count():
     automaton = toxicity._automaton(((" trash ", 8.0), (" tras", 7.0)), toxicity.EXCEPTIONS)
     assert toxicity.toxicity("you are tr4sh", automaton) > 0.7
