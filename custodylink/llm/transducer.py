@@ -28,6 +28,8 @@ from custodylink.llm.words import Remembered, word_blocks
 
 NO_RANK = 1 << 60
 MARKS = b".,;:!?"
+# Words up to this many bytes are merged at once: looking for cuts, which change no token, would take longer.
+SHORT = 64
 
 
 def sufficient_lookahead(merges: list[tuple[str, str]], suffix: str = "") -> int:
@@ -94,6 +96,9 @@ class Transducer:
     def _tokens(self, piece: str) -> Iterator[str]:
         """The tokens of one word, each as soon as it is final."""
         data = piece.encode()
+        if len(data) <= SHORT:
+            yield from self._run_tokens(data, self.suffix)
+            return
         codes = np.frombuffer(data, np.uint8)
         cuts = np.flatnonzero(~self.neighbours[codes[:-1], codes[1:]]) + 1
         start = 0
