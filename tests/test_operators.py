@@ -13,7 +13,7 @@ from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from custodylink.functions.ranking import sequence_rank
-from custodylink.operators import chains, coalesce, ledger, linkage, metrics, reports, updates
+from custodylink.operators import chains, coalesce, joins, ledger, linkage, metrics, reports, updates
 from custodylink.policy import BOOKING, MOVEMENT, STATUS
 from custodylink.sources.envelopes import decode_envelopes, decoded_messages
 from custodylink.sources.tables import SCHEMAS
@@ -528,3 +528,23 @@ def test_checkpoint_folder_must_be_shared_on_a_cluster():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(Session())
+
+
+@pytest.mark.parametrize("how", ["lookup", "band_join", "links", "re-keyed", "candidates"])
+def test_tables_are_never_copied_to_every_machine(spark, how):
+    """Made-up rows; they are so few that Spark, left to itself, would copy them."""
+    cases = spark.createDataFrame([("X1", "N1", "1")], "crn string, noms_number string, current_disposal string")
+    cases = spark.createDataFrame([], SCHEMAS["probation_cases"]).unionByName(cases, allowMissingColumns=True)
+    dated = spark.createDataFrame([(1, "X1", date(2024, 1, 1))], "booking_id long, crn string, a date")
+    requests = spark.createDataFrame([(1, "A", "B", date(1990, 1, 1), "N1", "P", "C")], "booking_id long, first_name string, "
+                                     "surname string, date_of_birth date, noms_number string, pnc_number string, cro_number string")
+    pairs = spark.createDataFrame([("N1", "N2", 1)], "old_offender_no string, new_offender_no string, booking_id long")
+    joined = {
+        "lookup": lambda: joins.lookup(dated, cases.select("crn"), ["crn"], "found"),
+        "band_join": lambda: joins.band_join(dated, dated.select("crn", F.col("a").alias("b")), ["crn"], "a", "b", 7),
+        "links": lambda: updates.link_offender_numbers(cases, dated.withColumn("offender_no", F.lit("N2"))),
+        "re-keyed": lambda: updates.replace_offender_numbers(cases, pairs)[2],
+        "candidates": lambda: linkage.match_candidates(requests, cases),
+    }[how]()
+    assert joined.count() == 1
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
