@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodylink.operators.joins import lookup
+from custodylink.operators.joins import keyed, lookup, spread
 from custodylink.operators.updates import ALREADY_SET, DUPLICATES, UPDATED
 
 OFFENDER_NOT_FOUND = "OFFENDER_NOT_FOUND"
@@ -40,12 +40,12 @@ def sync_custody_records(bookings: DataFrame, sentence_details: DataFrame, cases
         "crn", "conviction_index", F.col("custody.booking_number").alias("booking_no"),
         _location(F.col("custody.institution.description")).alias("named"),
     )
-    records = located.join(holders, "offender_no").join(custodial, ["crn", "booking_no"]).groupBy("booking_id").agg(
+    records = located.join(spread(holders), "offender_no").join(spread(custodial), ["crn", "booking_no"]).groupBy("booking_id").agg(
         F.count("*").alias("n"), F.min(F.struct("crn", "conviction_index", "named")).alias("record")
     )
     found = lookup(
         lookup(located, holders.select("offender_no").distinct(), ["offender_no"], "known"), records, ["booking_id"], "carried"
-    ).join(sentence_details.select("booking_id", F.struct(*KEY_DATES).alias("dates")), "booking_id", "left")
+    ).join(keyed(sentence_details.select("booking_id", F.struct(*KEY_DATES).alias("dates"))), "booking_id", "left")
     single = F.coalesce(F.col("n") == 1, F.lit(False))
     result = (
         F.when(~F.col("known"), OFFENDER_NOT_FOUND).when(~F.col("carried"), BOOKING_NUMBER_NOT_FOUND)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodylink.operators.joins import band_join, lookup
+from custodylink.operators.joins import band_join, keyed, lookup, spread
 from custodylink.sources.tables import one_copy
 
 INSERTED = "INSERTED"
@@ -107,7 +107,7 @@ def number_targets(requests: DataFrame, convictions: DataFrame, tolerance_days:
     custodial = one_copy(
         convictions.filter(
             F.col("custody").isNotNull() & F.coalesce(F.col("active"), F.lit(False)) & F.col("sentence.start_date").isNotNull()
-        ).join(requests.select("crn"), "crn", "left_semi"), "convictions",
+        ).join(spread(requests.select("crn")), "crn", "left_semi"), "convictions",
     ).select(
         "crn", "conviction_index",
         F.col("sentence.start_date").alias("_conviction_date"),
@@ -130,7 +130,7 @@ def assign_booking_numbers(convictions: DataFrame, cases: DataFrame, requests: D
     """
     holders = cases.filter(F.col("noms_number").isNotNull()).select("crn", F.col("noms_number").alias("offender_no"))
     dated = requests.filter(F.col("start_date").isNotNull() & F.col("offender_no").isNotNull())
-    per_request = number_targets(dated.join(holders, "offender_no"), convictions, tolerance_days)
+    per_request = number_targets(dated.join(spread(holders), "offender_no"), convictions, tolerance_days)
     results = lookup(
         dated.select("booking_id", "booking_no"), per_request, ["booking_id"], "_has_target"
     )
@@ -170,7 +170,7 @@ def replace_offender_numbers(cases: DataFrame, pairs: DataFrame,
     winners = pairs.withColumn("_claim", claim).groupBy("old_offender_no").agg(
         F.min(F.struct("_claim", *payload)).alias("_w")
     ).select("old_offender_no", *[F.col(f"_w.{c}").alias(c) for c in payload])
-    losers = pairs.join(winners, ["old_offender_no", *payload], "left_anti")
+    losers = pairs.join(keyed(winners), ["old_offender_no", *payload], "left_anti")
 
     held = cases.filter(F.col("noms_number").isNotNull())
     holders = held.groupBy(F.col("noms_number").alias("old_offender_no")).agg(F.count(F.lit(1)).alias("_holders"))
@@ -183,7 +183,7 @@ def replace_offender_numbers(cases: DataFrame, pairs: DataFrame,
         losers.select("old_offender_no", *payload, F.lit(NOT_FOUND).alias("result"))
     )
     per_case = held.select("crn", F.col("noms_number").alias("old_offender_no")).join(
-        pair_results.filter(F.col("result") != NOT_FOUND), "old_offender_no"
+        spread(pair_results.filter(F.col("result") != NOT_FOUND)), "old_offender_no"
     )
     case_results = per_case.unionByName(
         pair_results.filter(F.col("result") == NOT_FOUND).withColumn("crn", F.lit(None).cast("string"))
@@ -222,7 +222,7 @@ def stale_offender_numbers(cases: DataFrame, pairs: DataFrame, bookings: DataFra
             F.col("new_offender_no").alias("current_offender_no"),
         )
         .agg(F.count(F.lit(1)).alias("bookings"))
-        .join(in_use, "held_offender_no", "left_anti")
+        .join(spread(in_use), "held_offender_no", "left_anti")
     )
     held = cases.filter(F.col("noms_number").isNotNull()).select(
         "crn", F.col("noms_number").alias("held_offender_no")
@@ -230,7 +230,7 @@ def stale_offender_numbers(cases: DataFrame, pairs: DataFrame, bookings: DataFra
     holders = cases.filter(F.col("noms_number").isNotNull()).select(
         F.col("noms_number").alias("current_offender_no")
     ).distinct()
-    stale = held.join(replaced, "held_offender_no")
+    stale = held.join(spread(replaced), "held_offender_no")
     return lookup(stale, holders, ["current_offender_no"], "current_already_held").select(
         "crn", "held_offender_no", "current_offender_no", "bookings", "current_already_held"
     )
