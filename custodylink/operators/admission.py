@@ -161,8 +161,11 @@ def quarantine_events(decoded: DataFrame, bookings: DataFrame, sentence_details:
     """
     event_type = F.col("event_type")
     handled = event_type.isin(STATUS, BOOKING)
-    looked = lookup(decoded, bookings.select("booking_id"), ["booking_id"], "_booking_found")
-    looked = lookup(looked, sentence_details.select("booking_id"), ["booking_id"], "_detail_found")
+    # One lookup: Spark splits the busiest booking's deliveries over several tasks only if no second join follows.
+    known = bookings.select("booking_id", F.lit(True).alias("_booking_found"), F.lit(False).alias("_detail_found")).unionByName(
+        sentence_details.select("booking_id", F.lit(False).alias("_booking_found"), F.lit(True).alias("_detail_found"))
+    ).groupBy("booking_id").agg(F.max("_booking_found").alias("_booking_found"), F.max("_detail_found").alias("_detail_found"))
+    looked = lookup(decoded, known, ["booking_id"], "_known").fillna(False, ["_booking_found", "_detail_found"])
     reason = (
         F.when(~F.col("ok"), F.lit(BAD_JSON))
         .when(event_type.isNull(), F.lit(NO_TYPE))
@@ -219,9 +222,10 @@ def admit(messages: DataFrame, bookings: DataFrame, sentence_details: DataFrame,
     ``validate_booking_changes``.
     """
     handled = messages.filter(F.col("event_type").isin(STATUS, BOOKING))
-    judged = lookup(handled, _booking_snapshot(bookings), ["booking_id"], "_booking_found")
-    judged = lookup(judged, sentence_details.select("booking_id", "sentence_start_date"), ["booking_id"], "_detail_found")
-    judged = lookup(judged, merged_bookings(identifiers), ["booking_id"], "_has_merged")
+    # The bookings are put together first, so that the messages are joined and moved once.
+    known = lookup(_booking_snapshot(bookings), sentence_details.select("booking_id", "sentence_start_date"), ["booking_id"], "_detail_found")
+    known = lookup(known, merged_bookings(identifiers), ["booking_id"], "_has_merged")
+    judged = lookup(handled, known, ["booking_id"], "_booking_found")
     is_status = F.col("event_type") == STATUS
     status_ok = (
         F.col("status_seq").eqNullSafe(0)

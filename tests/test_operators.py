@@ -13,7 +13,7 @@ from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from custodylink.functions.ranking import sequence_rank
-from custodylink.operators import chains, coalesce, joins, ledger, linkage, metrics, reports, updates
+from custodylink.operators import admission, chains, coalesce, joins, ledger, linkage, metrics, reports, updates
 from custodylink.policy import BOOKING, MOVEMENT, STATUS
 from custodylink.sources.envelopes import decode_envelopes, decoded_messages
 from custodylink.sources.tables import SCHEMAS
@@ -548,3 +548,15 @@ def test_tables_are_never_copied_to_every_machine(spark, how):
     }[how]()
     assert joined.count() == 1
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quarantine_moves_the_deliveries_once_and_never_sorts_them(spark):
+    """Made-up deliveries: the booking of the first is unknown, that of the second has no sentence detail."""
+    decoded = spark.createDataFrame(
+        [("d1", 1, "first"), ("d2", 2, "second"), ("d3", 3, "third")], "delivery_id string, booking_id long, body string"
+    ).withColumns({"received_at": F.lit(AS_OF).cast("timestamp_ntz"), "ok": F.lit(True), "event_type": F.lit(STATUS), "status_seq": F.lit(0)})
+    bookings, details = (spark.createDataFrame([(i,) for i in ids], "booking_id long") for ids in ([2, 3], [1, 3]))
+    dead = admission.quarantine_events(decoded, bookings, details)
+    assert {(r["raw"], r["reason"]) for r in dead.collect()} == {("first", "booking_not_found"), ("second", "sentence_detail_not_found")}
+    plan = dead._jdf.queryExecution().sparkPlan().toString()
+    assert (plan.count("ShuffledHashJoin"), plan.count("Join ")) == (1, 1)
