@@ -150,22 +150,36 @@ def validate_booking_changes(messages: DataFrame, bookings: DataFrame, identifie
     )
 
 
+def needed_texts(decoded: DataFrame) -> DataFrame:
+    """Decoded deliveries without the texts that admission never reads.
+
+    Only a handled type can become a ledger row, and only a handled type, a
+    missing type or an unreadable body a dead letter; the other deliveries, such as
+    movements, go through joins and storage without their body and payload.
+    """
+    handled = F.col("event_type").isin(STATUS, BOOKING)
+    return decoded.withColumns({
+        # A body without a message id is identified by its hash.
+        "body": F.when(handled | F.col("event_type").isNull() | F.col("message_id").isNull(), F.col("body")),
+        "payload": F.when(handled, F.col("payload")),
+    })
+
+
 def quarantine_events(decoded: DataFrame, bookings: DataFrame, sentence_details: DataFrame) -> DataFrame:
     """Deliveries that cannot be admitted safely, with the first reason and raw text.
 
     Exact repeats of a delivery give one row. They are removed last, so only
-    the few failing bodies are shuffled for it.
+    the few failing bodies are shuffled for it, and found by the hash of the body, so
+    that no task keeps bodies that the caller doesn't read.
 
     Only status and booking-number types are looked up; any other type, a
     lower-case spelling included, is unhandled rather than failed.
     """
     event_type = F.col("event_type")
     handled = event_type.isin(STATUS, BOOKING)
-    # One lookup: Spark splits the busiest booking's deliveries over several tasks only if no second join follows.
-    known = bookings.select("booking_id", F.lit(True).alias("_booking_found"), F.lit(False).alias("_detail_found")).unionByName(
-        sentence_details.select("booking_id", F.lit(False).alias("_booking_found"), F.lit(True).alias("_detail_found"))
-    ).groupBy("booking_id").agg(F.max("_booking_found").alias("_booking_found"), F.max("_detail_found").alias("_detail_found"))
-    looked = lookup(decoded, known, ["booking_id"], "_known").fillna(False, ["_booking_found", "_detail_found"])
+    # The bookings are put together first, so that the deliveries are joined and moved once.
+    known = lookup(bookings.select("booking_id"), sentence_details.select("booking_id"), ["booking_id"], "_detail_found")
+    looked = lookup(needed_texts(decoded), known, ["booking_id"], "_booking_found").fillna(False, ["_detail_found"])
     reason = (
         F.when(~F.col("ok"), F.lit(BAD_JSON))
         .when(event_type.isNull(), F.lit(NO_TYPE))
@@ -179,8 +193,9 @@ def quarantine_events(decoded: DataFrame, bookings: DataFrame, sentence_details:
     return (
         looked.withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
-        .select("delivery_id", "received_at", "reason", F.col("body").alias("raw"))
-        .distinct()
+        .groupBy("delivery_id", "received_at", "reason", F.sha2("body", 256).alias("_body"))
+        .agg(F.first("body").alias("raw"))
+        .drop("_body")
     )
 
 

@@ -77,3 +77,11 @@ def test_quarantine_removes_repeats_last(spark, data_dir):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Aggregate [delivery_id")
     assert plan.count("Aggregate [delivery_id") == 1
+
+
+def test_reasons_of_dead_letters_need_no_bodies(spark, data_dir):
+    """A reader of the reasons alone keeps no body in memory to find repeats, and no task counts the bookings."""
+    df = jobs.quarantine_events_job(spark, os.path.join(data_dir, "sf0.001")).select("delivery_id", "received_at", "reason")
+    grouped = [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate [" in line]
+    assert len(grouped) == 1
+    assert "raw#" not in grouped[0] and "body#" not in grouped[0]
