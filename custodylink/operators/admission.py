@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from custodylink.functions.columns import epoch_seconds
 from custodylink.operators.joins import lookup
 from custodylink.policy import BOOKING, STATUS, VALIDATED, Policy
+from custodylink.session import materialize
 
 ROUTE_STATUS = "status"
 ROUTE_BOOKING = "booking"
@@ -280,7 +281,7 @@ def replay_dead_letters(dead: DataFrame, bookings: DataFrame, sentence_details:
         )
         nothing = decoded_messages(decode_envelopes(letters.limit(0)))
         return outcomes, admit(nothing, bookings, sentence_details, identifiers, policy), dead.limit(0)
-    decoded = decode_envelopes(letters)
+    decoded = materialize(needed_texts(decode_envelopes(letters)))
     still_dead = quarantine_events(decoded, bookings, sentence_details)
     ledger_rows = admit(decoded_messages(decoded), bookings, sentence_details, identifiers, policy)
     admitted_ids = ledger_rows.select(F.col("id").alias("message_id"), F.lit(True).alias("_admitted"))

@@ -8,7 +8,9 @@ import os
 
 import pytest
 
+from custodylink.operators.admission import replay_dead_letters
 from custodylink.plans import jobs
+from custodylink.sources.tables import SCHEMAS
 from tests.compare import as_multiset
 
 BATCH = [
@@ -85,3 +87,12 @@ def test_reasons_of_dead_letters_need_no_bodies(spark, data_dir):
     grouped = [line for line in df._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate [" in line]
     assert len(grouped) == 1
     assert "raw#" not in grouped[0] and "body#" not in grouped[0]
+
+
+def test_replay_reads_each_letter_once(spark):
+    """The three results of a replay share one decoding of the letters (made up for the test)."""
+    dead = spark.sql("SELECT 'd' AS delivery_id, TIMESTAMP_NTZ'2024-01-01 00:00:00' AS received_at, 'bad_json' AS reason, '{' AS raw")
+    tables = [spark.createDataFrame([], SCHEMAS[name]) for name in ("bookings", "sentence_details", "booking_identifiers")]
+    results = replay_dead_letters(dead, *tables)
+    assert not [df for df in results if "from_json" in df._jdf.queryExecution().optimizedPlan().toString()]
+    assert [tuple(r) for r in results[0].select("outcome", "message_id").collect()] == [("still_dead", None)]
