@@ -72,6 +72,7 @@ def find_messages(ledger: DataFrame, booking_id: int | None = None, event_type:
 def _attempted(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
     cols = attempts.select(
         "id",
+        F.col("done").alias("_done"),
         F.col("attempted_at").alias("_at"),
         F.col("status").alias("_status"),
         F.col("matching_crns").alias("_crns"),
@@ -80,6 +81,20 @@ def _attempted(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
     return ledger.join(keyed(cols), "id")
 
 
+def _record(attempted: DataFrame, policy: Policy) -> DataFrame:
+    """Ledger rows joined to their attempt, with its outcome: processed if it is done, else one more retry."""
+    at, done, until = F.col("_at"), F.col("_done"), F.col("_retry_until")
+    retry_until = F.unix_date(until).cast("bigint") * 86400 + epoch_seconds(at) % 86400
+    return attempted.withColumns({
+        "retry_count": F.when(done, F.col("retry_count")).otherwise(F.col("retry_count") + 1),
+        "processed_date": F.when(done, at).otherwise(F.col("processed_date")),
+        "status": F.col("_status"),
+        "matching_crns": F.coalesce(F.col("_crns"), F.col("matching_crns")),
+        "delete_by": F.when(done, epoch_seconds(at) + F.lit(policy.retention_days * 86400))
+        .when(until.isNotNull(), retry_until).otherwise(F.col("delete_by")),
+    }).drop("_done", "_at", "_status", "_crns", "_retry_until")
+
+
 def mark_retry(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
     """Ledger upserts for failed attempts.
 
@@ -87,37 +102,22 @@ def mark_retry(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
     supplies them ('' overwrites, null keeps). A retry-until date replaces the
     expiry with that date at the attempt's time of day.
     """
-    joined = _attempted(ledger, attempts)
-    seconds_of_day = epoch_seconds(F.col("_at")) % 86400
-    until = F.unix_date(F.col("_retry_until")).cast("bigint") * 86400 + seconds_of_day
-    return joined.withColumns({
-        "retry_count": F.col("retry_count") + 1,
-        "status": F.col("_status"),
-        "matching_crns": F.coalesce(F.col("_crns"), F.col("matching_crns")),
-        "delete_by": F.when(F.col("_retry_until").isNotNull(), until).otherwise(F.col("delete_by")),
-    }).drop("_at", "_status", "_crns", "_retry_until")
+    return _record(_attempted(ledger, attempts.withColumn("done", F.lit(False))), Policy())
 
 
 def mark_processed(ledger: DataFrame, attempts: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Ledger upserts for finished attempts: processed date, final state, and
     expiry reset to ``retention_days`` after processing; retry count unchanged."""
-    joined = _attempted(ledger, attempts)
-    return joined.withColumns({
-        "processed_date": F.col("_at"),
-        "status": F.col("_status"),
-        "matching_crns": F.coalesce(F.col("_crns"), F.col("matching_crns")),
-        "delete_by": epoch_seconds(F.col("_at")) + F.lit(policy.retention_days * 86400),
-    }).drop("_at", "_status", "_crns", "_retry_until")
+    return _record(_attempted(ledger, attempts.withColumn("done", F.lit(True))), policy)
 
 
 def apply_attempts(ledger: DataFrame, attempts: DataFrame, policy: Policy = Policy(),
                    honour_retry_until: bool = True) -> DataFrame:
-    """Upserts for a whole pass: processed rows for done attempts, retries otherwise."""
+    """Upserts for a whole pass, as ``mark_processed`` for done attempts and
+    ``mark_retry`` for the others, in one join with the ledger."""
     if not honour_retry_until:
         attempts = attempts.withColumn("retry_until", F.lit(None).cast("date"))
-    done = mark_processed(ledger, attempts.filter(F.col("done")), policy)
-    retried = mark_retry(ledger, attempts.filter(~F.col("done")))
-    return done.unionByName(retried)
+    return _record(_attempted(ledger, attempts.filter(F.col("done").isNotNull())), policy)
 
 
 def isolate_errors(rows: DataFrame, bookings: DataFrame) -> DataFrame:

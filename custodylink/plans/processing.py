@@ -77,6 +77,10 @@ ATTEMPT_COLUMNS = [
 ]
 
 
+# What a pass reads of the ledger rows it works on.
+_ROW_COLUMNS = ["id", "booking_id", "event_type", "created_date", "retry_count", "delete_by", "message"]
+
+
 @dataclass
 class Refs:
     """Reference tables a pass reads."""
@@ -183,7 +187,7 @@ def process_status_changes(rows: DataFrame, refs: Refs, as_of: datetime, policy:
     """
     rows = rows.filter(F.col("event_type") == STATUS)
     refs = refs.for_bookings(rows)
-    staged = _parse_status_rows(rows)
+    staged = _parse_status_rows(rows.select(*_ROW_COLUMNS)).drop("message")
     booking_cols = refs.bookings.select(
         "booking_id", "active_flag", "agency_id", F.col("offender_no").alias("current_offender_no"),
         F.col("booking_no").alias("current_booking_no"),
@@ -378,7 +382,7 @@ def first_pass(ledger: DataFrame, refs: Refs, as_of: datetime, policy: Policy =
     pending = co.pending_for_due_bookings(ledger, co.due_bookings(due))
     survivors = co.coalesce_latest(pending)
     superseded = co.superseded_messages(pending, survivors)
-    rows = materialize(ledger.join(keyed(survivors.select("id")), "id", "left_semi"))
+    rows = materialize(ledger.select(*_ROW_COLUMNS).join(keyed(survivors.select("id")), "id", "left_semi"))
     out = process_rows(rows, refs, as_of, policy)
     out["attempts"] = materialize(out["attempts"])
     out["upserts"] = apply_attempts(ledger, out["attempts"], policy, honour_retry_until=False)
@@ -391,7 +395,7 @@ def first_pass(ledger: DataFrame, refs: Refs, as_of: datetime, policy: Policy =
 def retry_pass(ledger: DataFrame, refs: Refs, tier: str, as_of: datetime, policy: Policy = Policy()) -> dict[str, DataFrame]:
     """A retry tick for one tier: no hold-back, coalescing or ordering; a
     retry-until date, when an outcome gives one, replaces the expiry."""
-    rows = materialize(retry_candidates(ledger, tier, policy).drop("tier"))
+    rows = materialize(retry_candidates(ledger, tier, policy).select(*_ROW_COLUMNS))
     out = process_rows(rows, refs, as_of, policy)
     out["attempts"] = materialize(out["attempts"])
     out["upserts"] = apply_attempts(ledger, out["attempts"], policy, honour_retry_until=True)

@@ -67,12 +67,14 @@ def _append_admitted(spark: SparkSession, folder: str, ledger_root: str, admitte
 
 def run_admission(spark: SparkSession, folder: str, out: str, ledger_root: str,
                   policy: Policy = Policy()) -> RunOutput:
-    """Admit the folder's envelopes: dead letters (raw body, arrival time and
-    reason) to this run's folder, admitted rows to the ledger. A message that
+    """Admit the folder's envelopes: decoded deliveries and dead letters (raw body, arrival
+    time and reason) to this run's folder, admitted rows to the ledger. A message that
     the ledger holds or ever held is not added again."""
     t = Tables(spark, folder)
     run = _run_root(out, "admission")
-    decoded = materialize(decode_envelopes(t.envelopes(), distinct=False))
+    # Both outputs read the decoded deliveries: as columns they take a fraction of the disk that whole rows would.
+    admission.needed_texts(decode_envelopes(t.envelopes(), distinct=False)).write.parquet(run.path("deliveries"))
+    decoded = spark.read.parquet(run.path("deliveries"))
     admission.quarantine_events(decoded, t.bookings(), t.sentence_details()).write.parquet(run.path("dead_letters"))
     admitted = admission.admit(decoded_messages(decoded), t.bookings(), t.sentence_details(), t.booking_identifiers(), policy)
     run.ledger = _append_admitted(spark, folder, ledger_root, admitted)

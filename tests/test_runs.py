@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from custodylink.operators.ledger import message_fates, newest_versions
 from custodylink.plans import runs
-from custodylink.policy import Policy
+from custodylink.policy import MOVEMENT, STATUS, Policy
+from custodylink.session import work_dir
 from custodylink.sources.tables import VERSIONS
 
 TICK = datetime(2024, 4, 1)
@@ -190,3 +191,15 @@ def test_ticks_process_streamed_messages_once_and_announce_each_link_once(spark,
     cases = [json.loads(line)["personReference"]["identifiers"][0]["value"] for line in added]
     assert cases and len(cases) == len(set(cases))
     assert all(json.loads(line)["description"] for line in added)
+
+
+def test_admission_stores_only_texts_it_reads(spark, sf001):
+    root = work_dir(spark, "texts")
+    run = runs.run_admission(spark, sf001, f"{root}/out", f"{root}/ledger")
+    stored = spark.read.parquet(run.path("deliveries")).filter("message_id IS NOT NULL").groupBy("event_type").agg(
+        F.count("body").alias("bodies"), F.count("payload").alias("payloads"), F.count("*").alias("n")
+    ).collect()
+    found = {r["event_type"]: (r["bodies"], r["payloads"]) for r in stored}
+    number = {r["event_type"]: r["n"] for r in stored}
+    assert found[MOVEMENT] == (0, 0)
+    assert found[STATUS] == (number[STATUS], number[STATUS])
