@@ -81,6 +81,11 @@ def apply_case_changes(cases: DataFrame, changes: DataFrame) -> DataFrame:
     ).drop("_changed", "_new", "replaced")
 
 
+def newest_changes(earlier: DataFrame | None, later: DataFrame, keys: list[str]) -> DataFrame:
+    """The changes of two passes as one: where both change a row, the later one holds."""
+    return later if earlier is None else later.unionByName(earlier.join(keyed(later.select(*keys)), keys, "left_anti"))
+
+
 def _still_stands(changes: DataFrame, number: Column) -> Column:
     return F.array_contains("replaced", F.coalesce(number, F.lit(""))) if "replaced" in changes.columns else F.lit(True)
 

@@ -9,8 +9,10 @@ import os
 import pytest
 
 from custodylink.operators.admission import replay_dead_letters
+from custodylink.operators.ledger import apply_attempts
+from custodylink.operators.updates import newest_changes
 from custodylink.plans import jobs
-from custodylink.sources.tables import SCHEMAS
+from custodylink.sources.tables import SCHEMAS, Tables
 from tests.compare import as_multiset
 
 BATCH = [
@@ -96,3 +98,19 @@ def test_replay_reads_each_letter_once(spark):
     results = replay_dead_letters(dead, *tables)
     assert not [df for df in results if "from_json" in df._jdf.queryExecution().optimizedPlan().toString()]
     assert [tuple(r) for r in results[0].select("outcome", "message_id").collect()] == [("still_dead", None)]
+
+
+def test_a_pass_is_recorded_in_one_join(spark, data_dir):
+    ledger = Tables(spark, os.path.join(data_dir, "sf0.001")).ledger()
+    attempts = spark.createDataFrame([], "id STRING, attempted_at TIMESTAMP_NTZ, done BOOLEAN, status STRING, matching_crns STRING, retry_until DATE")
+    recorded = apply_attempts(ledger, attempts.union(attempts.sparkSession.sql(
+        "SELECT 'x', TIMESTAMP_NTZ'2024-01-01 00:00:00', true, 'COMPLETED', CAST(NULL AS STRING), CAST(NULL AS DATE)"
+    )))
+    assert recorded._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+
+
+def test_later_changes_hold(spark):
+    schema = "crn STRING, noms_number STRING"
+    earlier = spark.createDataFrame([("a", "1"), ("b", "2")], schema)
+    later = spark.createDataFrame([("b", "3"), ("c", "4")], schema)
+    assert sorted(map(tuple, newest_changes(earlier, later, ["crn"]).collect())) == [("a", "1"), ("b", "3"), ("c", "4")]
